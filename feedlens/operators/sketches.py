@@ -1,0 +1,60 @@
+"""Frequent items in bounded memory, for token streams too large to count exactly.
+
+Each task summarizes its own tokens with a Misra-Gries summary of ``capacity``
+counters, counting each Arrow batch in C++ (``pyarrow.compute.value_counts``) and
+merging with the rule of Agarwal et al. ("Mergeable summaries", 2012). A word's count
+is under-estimated by at most N_task / (capacity + 1) per task, so by at most
+N / (capacity + 1) after the per-task summaries are added up. The shuffle moves at most
+``capacity`` rows per task instead of every distinct word.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+SUMMARY_SCHEMA = "word string, count long"
+
+
+def _summaries(capacity: int):
+    def summarize(batches):
+        summary = pd.Series(dtype="int64")
+        for batch in batches:
+            flat = pc.list_flatten(batch.column(0))
+            if len(flat) == 0:
+                continue
+            counted = pc.value_counts(flat)
+            part = pd.Series(
+                counted.field("counts").to_numpy(zero_copy_only=False).astype("int64"),
+                index=counted.field("values").to_pandas(),
+            )
+            summary = part if summary.empty else summary.add(part, fill_value=0).astype("int64")
+            if len(summary) > capacity:
+                cut = np.partition(summary.to_numpy(), len(summary) - capacity - 1)[len(summary) - capacity - 1]
+                summary = summary[summary > cut] - cut
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(summary.index.to_list(), type=pa.string()), pa.array(summary.to_numpy(), type=pa.int64())],
+            names=["word", "count"],
+        )
+
+    return summarize
+
+
+def frequent_words(df: DataFrame, words: str = "filtered_words", k: int = 100, capacity: int = 5000) -> DataFrame:
+    """At most ``k`` (word, count) pairs with the largest estimated counts.
+
+    Every estimate is at most N / (capacity + 1) below the exact count, N being the
+    number of tokens; with the default capacity that is under 0.02 % of N, so every word
+    holding at least 1 % of the tokens is found.
+    """
+    merged = (
+        df.select(words)
+        .mapInArrow(_summaries(capacity), SUMMARY_SCHEMA)
+        .groupBy("word")
+        .agg(F.sum("count").alias("count"))
+    )
+    return merged.orderBy(F.desc("count"), "word").limit(k)
