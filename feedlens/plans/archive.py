@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.plans.common import CURRENT_POSTS_SQL, write_table
+from feedlens.plans.ingest import FLAT_POSTS_SQL
 from feedlens.session import run_folder
 from feedlens.sources import snapshots as S
 from feedlens.sources.responses import flatten_posts
@@ -94,3 +95,16 @@ LATE_SNAPSHOT_ROWS_SQL = """
 SELECT DISTINCT snapshot_id, post_id, fetched_at,
        CAST(floor((epoch_us(landed_at) - epoch_us(fetched_at)) / 1000000) AS BIGINT) AS delay_seconds
 FROM post_snapshots WHERE epoch_us(landed_at) - epoch_us(fetched_at) > CAST(86400 AS BIGINT) * 1000000"""
+
+# DuckDB: the snapshot posts and the response posts, one row per post_id by the upsert rule.
+MERGE_FEED_POSTS_SQL = FLAT_POSTS_SQL + "," + CURRENT_POSTS_SQL + """,
+candidates AS (
+  SELECT post_id, account_id, fetched_at, created_time, message, description, link, comment_count,
+         'snapshot' AS source, CAST(NULL AS VARCHAR) AS response_id FROM posts
+  UNION ALL
+  SELECT post_id, account_id, fetched_at, created_time, message, description, link, comment_count,
+         'response', response_id FROM flat)
+SELECT post_id, account_id, fetched_at, created_time, message, description, link, comment_count, source
+FROM candidates
+QUALIFY row_number() OVER (PARTITION BY post_id
+                           ORDER BY fetched_at DESC, (source = 'response') DESC, response_id DESC NULLS LAST) = 1"""

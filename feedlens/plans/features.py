@@ -136,7 +136,7 @@ def _feature_job(corpus: DataFrame, folder: str, seed: int) -> DataFrame:
     return write_table(scaled, folder, "scaled_features")
 
 
-_VOCAB = """
+_VOCAB = """{extra}
 counts AS (SELECT word, count(*) AS count FROM (SELECT unnest(filtered_words) AS word FROM corpus) GROUP BY word),
 vocab AS (
   SELECT CAST(row_number() OVER (ORDER BY count DESC, word) - 1 AS INTEGER) AS term_index, word AS term, count
@@ -152,7 +152,12 @@ grid AS (
 
 
 def _with_vocab(sql: str, seed: int = FEATURE_SEED) -> str:
-    return _over_corpus(sql, extra_ctes=_VOCAB.format(seed=seed))
+    return _over_corpus(sql, extra_ctes=_VOCAB.format(seed=seed, extra=""))
+
+
+def vocabulary_ctes(seed: int = FEATURE_SEED) -> str:
+    """DuckDB CTEs ``counts``, ``vocab``, ``cells`` and ``grid`` over a ``corpus`` CTE keyed by post_id."""
+    return _VOCAB.format(seed=seed, extra="")
 
 
 FIT_VOCABULARY_SQL = _with_vocab("SELECT term_index, term, count FROM vocab")
@@ -165,6 +170,10 @@ DOCUMENT_TERM_MATRIX_SHAPE_SQL = _with_vocab(
     "SELECT (SELECT count(*) FROM corpus) AS n_rows, CAST((SELECT count(*) FROM vocab) AS INTEGER) AS n_features"
 )
 
+ASSEMBLED_FEATURES_SQL = _with_vocab(
+    "SELECT post_id, list(x ORDER BY term_index) AS features FROM grid GROUP BY post_id"
+)
+
 VECTOR_CELLS_SQL = _with_vocab("SELECT post_id, term_index, x AS value FROM grid")
 
 TRAIN_TEST_SPLIT_SQL = _over_corpus("""

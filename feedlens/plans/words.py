@@ -81,23 +81,28 @@ _CLEAN = "lower(regexp_replace({c}, '[^a-zA-Z\\x{{0623}}-\\x{{064A}}\\x{{1F60A}}
 _STOP = sql_string_list(ENGLISH_STOP_WORDS)
 
 
-def _tokens_sql(column: str) -> str:
+def tokens_sql(column: str, source: str = "posts", keys: str = "post_id, account_id") -> str:
+    """DuckDB CTEs ``tok`` (cleaned text and tokens) and ``corpus`` (plus filtered_words) over ``source``."""
     cleaned = _CLEAN.format(c=column)
     return f"""
 tok AS (
-  SELECT post_id, account_id, cleaned,
+  SELECT {keys}, cleaned,
          CASE WHEN rtrim(cleaned, ' ') = '' THEN []::VARCHAR[] ELSE string_split(rtrim(cleaned, ' '), ' ') END AS words
-  FROM (SELECT post_id, account_id, {cleaned} AS cleaned FROM posts WHERE {column} IS NOT NULL AND {column} <> '')),
+  FROM (SELECT {keys}, {cleaned} AS cleaned FROM {source} WHERE {column} IS NOT NULL AND {column} <> '')),
 corpus AS (
   SELECT *, list_filter(words, lambda w: NOT list_contains({_STOP}, w)) AS filtered_words FROM tok)"""
 
 
 def _over_corpus(sql: str, column: str = "description", extra_ctes: str = "") -> str:
     """A query over the tokenized ``column`` of the current posts (CTEs ``tok`` and ``corpus``)."""
-    ctes = CURRENT_POSTS_SQL + "," + _tokens_sql(column) + ("," + extra_ctes if extra_ctes else "")
+    ctes = CURRENT_POSTS_SQL + "," + tokens_sql(column) + ("," + extra_ctes if extra_ctes else "")
     return f"WITH {ctes}\n{sql}"
 
 
+WORD_CLOUD_RECORDS_SQL = _over_corpus("""
+SELECT CAST(json_object('text', word, 'value', count) AS VARCHAR) AS record FROM (
+  SELECT word, count(*) AS count FROM (SELECT unnest(filtered_words) AS word FROM corpus) GROUP BY word)""")
+
 WORD_COUNTS_SQL = _over_corpus("SELECT word, count(*) AS count FROM (SELECT unnest(filtered_words) AS word FROM corpus) GROUP BY word")
 
 RANKED_WORDS_SQL = _over_corpus("""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -10,11 +11,13 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder of the session, making it the context's folder.
+    """Return the session's checkpoint folder, making it the SparkContext's checkpoint folder.
 
     The folder comes from ``spark.checkpoint.dir`` (or one already set on the
-    SparkContext). It must be storage that every executor can reach, because
-    checkpoints and job outputs written there outlive lost executors.
+    SparkContext) and must be storage every executor can reach: checkpoints and job
+    outputs written there outlive lost executors. Only a local-mode session (one
+    machine) without the setting gets a folder of its own; on a cluster the setting is
+    required.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -22,15 +25,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
     if not configured:
-        raise ValueError(
-            f"{CHECKPOINT_CONF} is not set: point it at a folder shared by the cluster "
-            "(for example an HDFS or object-store path)"
-        )
+        if not sc.master.startswith("local"):
+            raise ValueError(
+                f"{CHECKPOINT_CONF} is not set: point it at a folder shared by the cluster "
+                "(for example an HDFS or object-store path)"
+            )
+        configured = tempfile.mkdtemp(prefix="feedlens-checkpoint-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
 
 def run_folder(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one run of a job, under the shared checkpoint folder."""
+    """A fresh folder for one run of a job, under the checkpoint folder."""
     base = checkpoint_dir(spark).rstrip("/")
     return f"{base}/feedlens-{name}-{uuid.uuid4().hex[:12]}"
