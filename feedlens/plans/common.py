@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,8 +30,25 @@ def write_json_lines(df: DataFrame, folder: str, name: str) -> str:
     return path
 
 
-def write_tables(parts: dict[str, DataFrame], folder: str) -> dict[str, DataFrame]:
-    return {name: write_table(df, folder, name) for name, df in parts.items()}
+def write_tables(parts: dict[str, DataFrame], folder: str, parallelism: int = 4) -> dict[str, DataFrame]:
+    """Write independent DataFrames side by side and read each back.
+
+    The writes are separate Spark jobs submitted from a few driver threads, so small
+    outputs share the cluster instead of waiting for each other.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(parts)))) as pool:
+        futures = {name: pool.submit(write_table, df, folder, name) for name, df in parts.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
+def materialized_posts(spark: SparkSession, tables_dir: str, folder: str) -> DataFrame:
+    """Write the current posts to ``folder/posts`` and return the written table.
+
+    Jobs with several outputs read this table instead of collapsing the archive once per
+    output; writing it also cuts the lineage, so a lost executor never sends the job
+    back to the raw archive.
+    """
+    return write_table(posts(spark, tables_dir), folder, "posts")
 
 
 # DuckDB: the current posts of the archive, shared by the reference SQL of the queries.

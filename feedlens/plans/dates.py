@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feedlens.operators import dates as D
-from feedlens.plans.common import POST_DATE_SQL, posts, with_posts, write_tables
+from feedlens.plans.common import POST_DATE_SQL, materialized_posts, posts, with_posts, write_tables
 from feedlens.session import run_folder
 
 
@@ -20,7 +20,8 @@ def posting_date_parts(p: DataFrame) -> dict[str, DataFrame]:
 def posting_date_report(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write posts per date, per exact created_time and per month; return posts per date."""
     folder = output_dir or run_folder(spark, "posting-dates")
-    return write_tables(posting_date_parts(posts(spark, tables_dir)), folder)["posts_by_date"]
+    p = materialized_posts(spark, tables_dir, folder)
+    return write_tables(posting_date_parts(p), folder)["posts_by_date"]
 
 
 def posts_per_created_time(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedlens.functions.columns import DEFAULT_PERMALINK_BASE
 from feedlens.operators import engagement as E
-from feedlens.plans.common import posts, with_posts, write_tables
+from feedlens.plans.common import materialized_posts, posts, with_posts, write_tables
 from feedlens.session import run_folder
 from feedlens.sources.snapshots import comment_count_history as _history
 from feedlens.sources.tables import read_accounts, read_snapshots
@@ -34,7 +34,8 @@ def comment_activity_report(spark: SparkSession, tables_dir: str, output_dir: st
     session's checkpoint folder.
     """
     folder = output_dir or run_folder(spark, "comment-activity")
-    return write_tables(comment_activity_parts(posts(spark, tables_dir)), folder)["comment_shares"]
+    p = materialized_posts(spark, tables_dir, folder)
+    return write_tables(comment_activity_parts(p), folder)["comment_shares"]
 
 
 def total_comments(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ same tables.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -54,6 +55,12 @@ class _Steps:
             build().write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
 
+    def parquet_many(self, builds: dict, parallelism: int = 4) -> dict[str, DataFrame]:
+        """Run independent steps side by side from a few driver threads."""
+        with ThreadPoolExecutor(max_workers=parallelism) as pool:
+            futures = {name: pool.submit(self.parquet, name, build) for name, build in builds.items()}
+            return {name: f.result() for name, f in futures.items()}
+
     def text(self, name: str, build) -> None:
         path = os.path.join(self.folder, name)
         if not (self.resume and _committed(self.spark, path)):
@@ -71,8 +78,10 @@ def feed_analysis_run(
     steps = _Steps(spark, output_dir or run_folder(spark, "feed-analysis"), resume)
     responses = read_responses(spark, tables_dir)
 
-    steps.parquet("quarantine/invalid_responses", lambda: R.invalid_responses(responses))
-    steps.parquet("quarantine/invalid_posts", lambda: R.invalid_posts(responses))
+    steps.parquet_many({
+        "quarantine/invalid_responses": lambda: R.invalid_responses(responses),
+        "quarantine/invalid_posts": lambda: R.invalid_posts(responses),
+    })
     posts = steps.parquet("posts", lambda: R.ingest_posts(responses))
 
     table = posts.select(*POST_COLUMNS)
@@ -91,8 +100,7 @@ def feed_analysis_run(
     }
     reports.update({f"comments/{k}": v for k, v in comment_activity_parts(posts).items()})
     reports.update({f"dates/{k}": v for k, v in posting_date_parts(posts).items()})
-    for name, df in reports.items():
-        steps.parquet(f"reports/{name}", lambda df=df: df)
+    steps.parquet_many({f"reports/{name}": (lambda df=df: df) for name, df in reports.items()})
 
     corpus = W.corpus(posts, "description").select("response_id", "position", "post_id", "filtered_words")
     corpus = corpus.persist(StorageLevel.MEMORY_AND_DISK)

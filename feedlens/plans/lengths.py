@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedlens.operators import lengths as L
 from feedlens.operators.distributions import approx_length_quantiles
-from feedlens.plans.common import posts, with_posts, write_tables
+from feedlens.plans.common import materialized_posts, posts, with_posts, write_tables
 from feedlens.session import run_folder
 from feedlens.sources.snapshots import first_posts_in_arrival_order
 from feedlens.sources.tables import read_snapshots
@@ -22,8 +22,9 @@ def text_length_report(spark: SparkSession, tables_dir: str, output_dir: str | N
     Also written: the longest non-null description length, the posts that reach it, the
     histogram of lengths and the tenth post's description with both of its lengths.
     """
+    folder = output_dir or run_folder(spark, "text-lengths")
     snapshots = read_snapshots(spark, tables_dir)
-    p = posts(spark, tables_dir)
+    p = materialized_posts(spark, tables_dir, folder)
     parts = {
         "length_stats": L.length_stats(p, "description"),
         "max_length": L.max_text_length(p, "description"),
@@ -31,7 +32,6 @@ def text_length_report(spark: SparkSession, tables_dir: str, output_dir: str | N
         "length_histogram": L.length_histogram(p, "description"),
         "tenth_post": tenth_post(snapshots),
     }
-    folder = output_dir or run_folder(spark, "text-lengths")
     return write_tables(parts, folder)["length_stats"]
 
 

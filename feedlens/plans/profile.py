@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.operators import profile as P
-from feedlens.plans.common import posts, with_posts, write_tables
+from feedlens.plans.common import posts, with_posts, write_table, write_tables
 from feedlens.session import run_folder
 from feedlens.sources.snapshots import POST_COLUMNS, first_posts_in_arrival_order, post_table
 from feedlens.sources.tables import read_snapshots
@@ -18,7 +18,8 @@ def post_profile_report(spark: SparkSession, tables_dir: str, output_dir: str |
     Also written: shape before and after dropping rows with any null, and the rows with a
     null message with their count.
     """
-    table = post_table(read_snapshots(spark, tables_dir))
+    folder = output_dir or run_folder(spark, "post-profile")
+    table = write_table(post_table(read_snapshots(spark, tables_dir)), folder, "post_table")
     missing = P.missing_rows(table, "message")
     parts = {
         "column_profile": P.column_profile(table),
@@ -27,7 +28,6 @@ def post_profile_report(spark: SparkSession, tables_dir: str, output_dir: str |
         "missing_message_rows": missing,
         "missing_message_count": missing.agg(F.count(F.lit(1)).alias("n_rows")),
     }
-    folder = output_dir or run_folder(spark, "post-profile")
     return write_tables(parts, folder)["column_profile"]
 
 
