@@ -12,6 +12,16 @@ from pyspark.sql import functions as F
 from feedlens.functions.columns import DEFAULT_PERMALINK_BASE, permalink
 
 
+def flag_commented(posts: DataFrame, name: str = "has_comments") -> DataFrame:
+    """Add a boolean that is false only when comment_count is exactly 0."""
+    return posts.withColumn(name, F.when(F.col("comment_count") == 0, False).otherwise(True))
+
+
+def with_permalink(posts: DataFrame, base_url: str = DEFAULT_PERMALINK_BASE, name: str = "permalink") -> DataFrame:
+    """Add the post's permalink (base URL + post_id); the post's own ``link`` is kept."""
+    return posts.withColumn(name, permalink("post_id", base_url))
+
+
 def total_comments(posts: DataFrame) -> DataFrame:
     """One row: the sum of comment_count over all posts (0 for no posts)."""
     return posts.agg(F.coalesce(F.sum("comment_count"), F.lit(0)).cast("long").alias("total_comments"))
@@ -77,7 +87,8 @@ def top_posts(posts: DataFrame, k: int = 5, base_url: str = DEFAULT_PERMALINK_BA
 
 def commented_links(posts: DataFrame, base_url: str = DEFAULT_PERMALINK_BASE) -> DataFrame:
     """Permalinks of every post with at least one comment (the post's own link is not used)."""
-    return posts.filter(F.col("comment_count") != 0).select("post_id", permalink("post_id", base_url).alias("permalink"))
+    commented = flag_commented(posts).filter(F.col("has_comments"))
+    return with_permalink(commented, base_url).select("post_id", "permalink")
 
 
 def top_posts_per_account(posts: DataFrame, k: int = 5) -> DataFrame:

@@ -75,11 +75,34 @@ def with_split(df: DataFrame, seed: int, key: str = "post_id", train: float = TR
     return df.withColumn(name, F.when(is_train(key, seed, train), "train").otherwise("test"))
 
 
-def train_test_split(df: DataFrame, seed: int, key: str = "post_id", train: float = TRAIN_FRACTION) -> tuple[DataFrame, DataFrame]:
+def train_test_split(
+    df: DataFrame, seed: int, key: str | None = "post_id", train: float = TRAIN_FRACTION
+) -> tuple[DataFrame, DataFrame]:
+    """Split into (train, test).
+
+    With a ``key`` the split is the hash rule of :func:`with_split`: exact, and the same
+    on any partitioning. With ``key=None`` it is Spark's ``randomSplit``, whose sizes are
+    approximate and whose membership depends on how the input is partitioned.
+    """
+    if key is None:
+        first, second = df.randomSplit([train, 1.0 - train], seed)
+        return first, second
     flagged = is_train(key, seed, train)
     return df.filter(flagged), df.filter(~flagged)
 
 
+def vector_cells(df: DataFrame, column: str = "bag_of_words", key: str = "post_id", keep_zeros: bool = True) -> DataFrame:
+    """One row per (key, term_index) cell of a vector column.
+
+    With ``keep_zeros=True`` every cell is emitted (rows x vector size); with False only
+    the stored non-zero cells, which is the form to use at scale.
+    """
+    cells = df.select(key, F.posexplode(as_array(column)).alias("term_index", "value"))
+    if not keep_zeros:
+        cells = cells.filter(F.col("value") != 0.0)
+    return cells.select(key, F.col("term_index").cast("int"), "value")
+
+
 def matrix_shape(vectors: DataFrame, n_features: int) -> DataFrame:
     """Rows of the document-term matrix and its number of features."""
     return vectors.agg(F.count(F.lit(1)).alias("n_rows")).withColumn("n_features", F.lit(n_features).cast("int"))

@@ -56,8 +56,8 @@ def longest_text(posts: DataFrame, column: str = "description") -> DataFrame:
 
 
 def length_histogram(posts: DataFrame, column: str = "description") -> DataFrame:
-    """Posts per exact length (null counted as 0)."""
-    return posts.groupBy(text_length(column).alias("length")).agg(F.count(F.lit(1)).alias("posts"))
+    """Posts per exact length (null counted as 0), in ascending order of length."""
+    return posts.groupBy(text_length(column).alias("length")).agg(F.count(F.lit(1)).alias("posts")).orderBy("length")
 
 
 def mean_length(posts: DataFrame, column: str, by: str | None = None) -> DataFrame:

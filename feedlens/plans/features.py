@@ -74,10 +74,7 @@ def train_test_split(spark: SparkSession, tables_dir: str, seeds=SPLIT_SEEDS) ->
 
 def vector_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per corpus post and term index, zeros included (rows x vocabulary size)."""
-    bow = _bag(spark, tables_dir)
-    return bow.vectors.select("post_id", F.posexplode(M.as_array("bag_of_words")).alias("term_index", "value")).select(
-        "post_id", F.col("term_index").cast("int"), "value"
-    )
+    return M.vector_cells(_bag(spark, tables_dir).vectors, keep_zeros=True)
 
 
 def split_max_feature(spark: SparkSession, tables_dir: str, seed: int = FEATURE_SEED) -> DataFrame:

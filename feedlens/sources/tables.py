@@ -82,6 +82,28 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
+def read_response_files(spark: SparkSession, path: str) -> DataFrame:
+    """Landed response pages stored as one JSON file each, in the shape of ``feed_responses``.
+
+    Each file becomes one row (``wholetext``) whose response_id is its path; the page's
+    account id comes from the body's top-level ``id`` and fetched_at/landed_at from the
+    file's modification time. Files on disk carry no HTTP status, so it is 200.
+    """
+    from pyspark.sql import functions as F
+
+    files = spark.read.option("wholetext", True).text(path)
+    stamp = F.col("_metadata.file_modification_time")
+    return files.select(
+        F.col("_metadata.file_path").alias("response_id"),
+        F.get_json_object("value", "$.id").try_cast("bigint").alias("account_id"),
+        F.lit(None).cast("int").alias("page_number"),
+        stamp.alias("fetched_at"),
+        stamp.alias("landed_at"),
+        F.lit(200).alias("http_status"),
+        F.col("value").alias("body"),
+    )
+
+
 def read_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "post_snapshots")
 

@@ -148,3 +148,32 @@ def test_vocabulary_ties_do_not_depend_on_partitioning(spark, partitions):
     df = spark.createDataFrame([([w],) for w in "hgfedcba"], "filtered_words array<string>").repartition(partitions)
     vocab = [r["term"] for r in M.vocabulary(df, 3).orderBy("term_index").collect()]
     assert vocab == ["a", "b", "c"]
+
+
+def test_response_files_round_trip(spark, scratch):
+    import os
+
+    from tests.edge_case import EDGE_POSTS
+
+    folder = os.path.join(scratch, "landed")
+    os.makedirs(folder)
+    for i in range(3):
+        with open(os.path.join(folder, f"p{i:03d}.json"), "w", encoding="utf-8") as f:
+            json.dump({"id": "42", "posts": {"data": EDGE_POSTS[i * 4:(i + 1) * 4]}}, f, ensure_ascii=False)
+    from feedlens.sources.tables import read_response_files
+
+    posts = R.ingest_posts(read_response_files(spark, folder)).orderBy("post_number").collect()
+    assert [r["post_id"] for r in posts] == [p["id"] for p in EDGE_POSTS]
+    assert [r["post_number"] for r in posts] == list(range(1, 13))
+    assert {r["account_id"] for r in posts} == {42}
+
+
+def test_random_split_and_sparse_cells(spark):
+    from pyspark.ml.linalg import Vectors as V2
+
+    df = spark.createDataFrame([(str(i), V2.sparse(3, {i % 3: 1.0})) for i in range(30)], ["post_id", "bag_of_words"])
+    train, test = M.train_test_split(df, 5, key=None)
+    assert train.count() + test.count() == 30
+    assert train.join(test, "post_id").count() == 0
+    assert M.vector_cells(df).count() == 90
+    assert M.vector_cells(df, keep_zeros=False).count() == 30
