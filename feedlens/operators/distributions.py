@@ -25,15 +25,18 @@ def value_shares(df: DataFrame, column: str, denominator: str) -> DataFrame:
     the column) or 'rows' (number of rows, giving true shares). The null group is kept
     whatever the denominator, so shares need not add up to 100. A zero denominator
     gives a null percentage.
+
+    Every denominator is computed from the grouped table (one row per distinct value),
+    not from a second pass over ``df``; the resulting one-row total is broadcast.
     """
     counts = value_counts(df, column)
     if denominator == "distinct":
         # The number of distinct non-null values is the number of non-null groups.
         total = counts.agg(F.count(column).alias("_d"))
     elif denominator == "sum":
-        total = df.agg(F.sum(column).alias("_d"))
+        total = counts.agg(F.sum(F.col(column) * F.col("posts")).alias("_d"))
     elif denominator == "rows":
-        total = df.agg(F.count(F.lit(1)).alias("_d"))
+        total = counts.agg(F.sum("posts").alias("_d"))
     else:
         raise ValueError("denominator must be 'distinct', 'sum' or 'rows'")
     return counts.crossJoin(F.broadcast(total)).select(

@@ -44,16 +44,13 @@ def comment_count_shares(posts: DataFrame) -> DataFrame:
     """Posts per comment count, as a percentage of the total number of comments.
 
     The denominator is the number of comments, not of posts, so the percentages need not
-    add up to 100; it is null when there are no comments. The total comes from a
-    one-row aggregate joined back (a broadcast of one row), not from a driver round trip.
+    add up to 100; it is null when there are no comments. The total is derived from the
+    grouped table itself (the sum of count x posts over the groups), so the posts are
+    aggregated once; the one-row total is joined back as a broadcast.
     """
-    per_count = posts.groupBy("comment_count").agg(F.count(F.lit(1)).alias("posts"))
-    total = posts.agg(F.sum("comment_count").alias("_total"))
-    return per_count.crossJoin(F.broadcast(total)).select(
-        "comment_count",
-        "posts",
-        F.try_divide(F.col("posts") * 100.0, F.nullif(F.col("_total"), F.lit(0)).cast("double")).alias("percentage"),
-    )
+    from feedlens.operators.distributions import value_shares
+
+    return value_shares(posts, "comment_count", denominator="sum")
 
 
 def rank_by_comments(posts: DataFrame) -> DataFrame:
