@@ -31,6 +31,10 @@ def late_snapshot_rows(spark: SparkSession, tables_dir: str, max_delay_seconds:
     return S.late_snapshot_rows(read_snapshots(spark, tables_dir), max_delay_seconds)
 
 
+def description_edits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return S.description_edits(read_snapshots(spark, tables_dir))
+
+
 def upsert_posts(existing: DataFrame, incoming: DataFrame) -> DataFrame:
     """Upsert ``incoming`` posts into ``existing`` by post_id: the latest fetched_at wins.
 
@@ -108,3 +112,16 @@ SELECT post_id, account_id, fetched_at, created_time, message, description, link
 FROM candidates
 QUALIFY row_number() OVER (PARTITION BY post_id
                            ORDER BY fetched_at DESC, (source = 'response') DESC, response_id DESC NULLS LAST) = 1"""
+
+DESCRIPTION_EDITS_SQL = """
+WITH obs AS (SELECT DISTINCT ON (snapshot_id) post_id, snapshot_id, fetched_at, description FROM post_snapshots),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY post_id ORDER BY fetched_at, snapshot_id) AS r_first,
+            row_number() OVER (PARTITION BY post_id ORDER BY fetched_at DESC, snapshot_id DESC) AS r_last,
+            count(*) OVER (PARTITION BY post_id) AS snapshots
+  FROM obs)
+SELECT f.post_id, f.snapshots, f.fetched_at AS first_fetched_at, l.fetched_at AS last_fetched_at,
+       CAST(length(f.description) AS INTEGER) AS first_length, CAST(length(l.description) AS INTEGER) AS last_length,
+       COALESCE(suffix(l.description, ' (edited)'), false) AS marked_edited
+FROM ranked f JOIN ranked l ON f.post_id = l.post_id AND f.r_first = 1 AND l.r_last = 1
+WHERE f.description IS DISTINCT FROM l.description"""

@@ -54,6 +54,13 @@ def posts_with_several_comments(spark: SparkSession, tables_dir: str, above: int
     return E.posts_with_comments(posts(spark, tables_dir), above=above).select("post_id", "comment_count")
 
 
+def comment_count_true_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Posts per comment count as a percentage of all posts (shares add up to 100)."""
+    from feedlens.operators.distributions import value_shares
+
+    return value_shares(posts(spark, tables_dir), "comment_count", denominator="rows")
+
+
 def posts_by_comments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return E.rank_by_comments(posts(spark, tables_dir))
 
@@ -83,6 +90,10 @@ SELECT comment_count, count(*) AS posts,
        count(*) * 100.0 / NULLIF((SELECT sum(comment_count) FROM posts), 0) AS percentage
 FROM posts GROUP BY comment_count""")
 
+COMMENT_COUNT_TRUE_SHARES_SQL = with_posts("""
+SELECT comment_count, count(*) AS posts, count(*) * 100.0 / NULLIF((SELECT count(*) FROM posts), 0) AS percentage
+FROM posts GROUP BY comment_count""")
+
 TOTAL_COMMENTS_SQL = with_posts("SELECT CAST(COALESCE(sum(comment_count), 0) AS BIGINT) AS total_comments FROM posts")
 
 POSTS_WITHOUT_COMMENTS_SQL = with_posts("SELECT post_id, created_time FROM posts WHERE comment_count = 0")

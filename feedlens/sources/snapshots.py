@@ -118,3 +118,30 @@ def comment_count_history(snapshots: DataFrame) -> DataFrame:
         F.col("last.count").alias("last_count"),
         (F.col("last.count").cast("long") - F.col("first.count").cast("long")).alias("growth"),
     )
+
+
+def description_edits(snapshots: DataFrame) -> DataFrame:
+    """Posts whose description changed between their first and last observation.
+
+    Copies are removed first; each post's first and latest description (by fetched_at,
+    then snapshot_id) come from one partially-aggregated pass keyed by post_id. Only the
+    description lengths and a flag for an appended " (edited)" mark are reported, so the
+    long texts travel through the shuffle once, inside the min/max structs.
+    """
+    observations = snapshots.select("post_id", "snapshot_id", "fetched_at", "description").dropDuplicates(["snapshot_id"])
+    order = ["fetched_at", "snapshot_id"]
+    per_post = observations.groupBy("post_id").agg(
+        F.count(F.lit(1)).alias("snapshots"),
+        F.min(F.struct(*order, "description")).alias("first"),
+        F.max(F.struct(*order, "description")).alias("last"),
+    )
+    changed = ~F.col("first.description").eqNullSafe(F.col("last.description"))
+    return per_post.filter(changed).select(
+        "post_id",
+        "snapshots",
+        F.col("first.fetched_at").alias("first_fetched_at"),
+        F.col("last.fetched_at").alias("last_fetched_at"),
+        F.length(F.col("first.description")).cast("int").alias("first_length"),
+        F.length(F.col("last.description")).cast("int").alias("last_length"),
+        F.coalesce(F.col("last.description").endswith(" (edited)"), F.lit(False)).alias("marked_edited"),
+    )
