@@ -7,6 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedlens.sinks import write_once
 from feedlens.sources.snapshots import current_posts
 from feedlens.sources.tables import read_snapshots
 
@@ -17,16 +18,19 @@ def posts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_table(df: DataFrame, folder: str, name: str) -> DataFrame:
-    """Write ``df`` as Parquet to ``folder/name`` (replacing an earlier run) and read it back."""
+    """Write ``df`` as Parquet to ``folder/name`` once and read it back.
+
+    An output already committed there by an earlier run is reused, not replaced.
+    """
     path = os.path.join(folder, name)
-    df.write.mode("overwrite").parquet(path)
+    write_once(df, path)
     return df.sparkSession.read.parquet(path)
 
 
 def write_json_lines(df: DataFrame, folder: str, name: str) -> str:
-    """Write a one-string-column DataFrame as JSON Lines text to ``folder/name``."""
+    """Write a one-string-column DataFrame as JSON Lines text to ``folder/name`` once."""
     path = os.path.join(folder, name)
-    df.write.mode("overwrite").text(path)
+    write_once(df, path, fmt="text")
     return path
 
 

@@ -9,10 +9,10 @@ Steps, each written to its own folder under the output folder:
 5. features: bag-of-words vectors of descriptions, split by a hash of the post id and
    min-max scaled with training ranges.
 
-A step whose output is already committed (it has a ``_SUCCESS`` marker) is skipped
-when ``resume=True``, so a rerun after a stop continues where the last run ended. Every
-step's output depends only on the input, so resuming or running from scratch gives the
-same tables.
+A step whose output is already committed in the output folder is skipped, so a rerun
+after a stop continues where the last run ended; outputs are written once and never
+replaced (:mod:`feedlens.sinks`). Every step's output depends only on the input, so
+resuming or running from scratch gives the same tables.
 """
 
 from __future__ import annotations
@@ -34,25 +34,22 @@ from feedlens.plans.features import FEATURE_SEED, fit_bag_of_words
 from feedlens.plans.ingest import FLAT_POSTS_SQL
 from feedlens.plans.words import tokens_sql, word_cloud_records
 from feedlens.session import run_folder
+from feedlens.sinks import committed, write_once
 from feedlens.sources import responses as R
 from feedlens.sources.snapshots import POST_COLUMNS
 from feedlens.sources.tables import read_responses
 
 
-def _committed(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    marker = jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")
-    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
-
-
 class _Steps:
-    def __init__(self, spark: SparkSession, folder: str, resume: bool):
-        self.spark, self.folder, self.resume = spark, folder, resume
+    """Steps of one run; a step whose output is already committed is not run again."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark, self.folder = spark, folder
 
     def parquet(self, name: str, build) -> DataFrame:
         path = os.path.join(self.folder, name)
-        if not (self.resume and _committed(self.spark, path)):
-            build().write.mode("overwrite").parquet(path)
+        if not committed(self.spark, path):
+            write_once(build(), path)
         return self.spark.read.parquet(path)
 
     def parquet_many(self, builds: dict, parallelism: int = 4) -> dict[str, DataFrame]:
@@ -63,19 +60,18 @@ class _Steps:
 
     def text(self, name: str, build) -> None:
         path = os.path.join(self.folder, name)
-        if not (self.resume and _committed(self.spark, path)):
-            build().write.mode("overwrite").text(path)
+        if not committed(self.spark, path):
+            write_once(build(), path, fmt="text")
 
 
 def feed_analysis_run(
     spark: SparkSession,
     tables_dir: str,
     output_dir: str | None = None,
-    resume: bool = True,
     seed: int = FEATURE_SEED,
 ) -> DataFrame:
     """Run every step over ``feed_responses`` of ``tables_dir``; return the scaled feature table."""
-    steps = _Steps(spark, output_dir or run_folder(spark, "feed-analysis"), resume)
+    steps = _Steps(spark, output_dir or run_folder(spark, "feed-analysis"))
     responses = read_responses(spark, tables_dir)
 
     steps.parquet_many({

@@ -38,14 +38,14 @@ def current_posts(snapshots: DataFrame) -> DataFrame:
 
 
 def posts_with_first_fetch(snapshots: DataFrame) -> DataFrame:
-    """Current posts plus ``first_fetched_at``, the earliest fetch over all snapshots of the post."""
-    everything = Window.partitionBy("post_id")
-    return (
-        snapshots.withColumn("first_fetched_at", F.min("fetched_at").over(everything))
-        .withColumn("_rank", F.row_number().over(_latest_first()))
-        .filter(F.col("_rank") == 1)
-        .select(*CURRENT_POST_COLUMNS[:-1], comment_count("comments").alias("comment_count"), "first_fetched_at")
-    )
+    """Current posts plus ``first_fetched_at``, the earliest fetch over all snapshots of the post.
+
+    The earliest fetch is a partially-aggregated minimum per post and the current row a
+    per-post top-1, so neither moves more than one row per post and task; the two
+    one-row-per-post sides are then joined on post_id.
+    """
+    first = snapshots.groupBy("post_id").agg(F.min("fetched_at").alias("first_fetched_at"))
+    return current_posts(snapshots).join(first, "post_id")
 
 
 ARRIVAL_ORDER = ["first_fetched_at", "post_id"]

@@ -2,6 +2,6 @@
 
 Every job keeps its progress in a checkpoint folder, so a restart resumes where the
 last committed micro-batch ended. Sinks are written per micro-batch to folders named
-after the batch id, so replaying a batch after a failure rewrites the same output
-instead of adding to it.
+after the batch id, once (:mod:`feedlens.sinks`), so a batch replayed after a failure
+finds its output already committed instead of adding to it.
 """
