@@ -69,5 +69,5 @@ def has_arabic_letter(word: str | Column) -> Column:
 
 
 def sql_string_list(values: list[str]) -> str:
-    """Values as a SQL list literal, for reference SQL that embeds a word list."""
+    """Values as a SQL list literal, for oracle SQL that embeds a word list."""
     return "[" + ", ".join("'" + v.replace("'", "''") + "'" for v in values) + "]"

@@ -55,7 +55,7 @@ def materialized_posts(spark: SparkSession, tables_dir: str, folder: str) -> Dat
     return write_table(posts(spark, tables_dir), folder, "posts")
 
 
-# DuckDB: the current posts of the archive, shared by the reference SQL of the queries.
+# DuckDB: the current posts of the archive, shared by the oracle SQL of the queries.
 CURRENT_POSTS_SQL = """
 posts AS (
   SELECT post_id, snapshot_id, account_id, fetched_at, created_time, message, description, link,

@@ -1,8 +1,8 @@
 """Bag-of-words feature queries and the feature job over post descriptions.
 
-The vocabulary is fitted on the whole corpus before splitting, as the analysis this
-library reproduces does; :mod:`feedlens.operators.features` has separate fit and
-transform steps for users who want to fit on training rows only.
+The vocabulary is fitted on the whole corpus before splitting, so test rows shape the
+vocabulary; :mod:`feedlens.operators.features` has separate fit and transform steps for
+users who want to fit on training rows only.
 """
 
 from __future__ import annotations

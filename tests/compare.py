@@ -1,4 +1,4 @@
-"""Helpers for comparing a Spark result with a DuckDB result of the reference SQL."""
+"""Helpers for comparing a Spark result with a DuckDB result of the oracle SQL."""
 
 from __future__ import annotations
 
