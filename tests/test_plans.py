@@ -55,3 +55,18 @@ def test_text_work_stays_in_the_jvm(spark, tables):
 def test_word_counts_pre_aggregate(spark, tables):
     text = plan(words.message_word_counts(spark, tables))
     assert "partial_count" in text
+
+
+def test_each_response_body_is_parsed_once(spark, tables):
+    from feedlens.sources.responses import flatten_posts, invalid_posts
+    from feedlens.sources.tables import read_responses
+
+    for df in [flatten_posts(read_responses(spark, tables)), invalid_posts(read_responses(spark, tables))]:
+        assert plan(df).count("parseJson") == 1
+
+
+def test_distinct_estimates_use_sketches(spark, tables):
+    from feedlens.plans import distributions
+
+    text = plan(distributions.approx_distinct_text_counts(spark, tables))
+    assert "hll_sketch_agg" in text and "ObjectHashAggregate" in text
