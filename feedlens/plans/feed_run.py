@@ -96,14 +96,23 @@ def feed_analysis_run(
     }
     reports.update({f"comments/{k}": v for k, v in comment_activity_parts(posts).items()})
     reports.update({f"dates/{k}": v for k, v in posting_date_parts(posts).items()})
-    steps.parquet_many({f"reports/{name}": (lambda df=df: df) for name, df in reports.items()})
-
     corpus = W.corpus(posts, "description").select("response_id", "position", "post_id", "filtered_words")
     corpus = corpus.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
+
+    def words_step() -> None:
         counts = steps.parquet("words/word_counts", lambda: W.word_counts(corpus))
         steps.text("words/word_cloud", lambda: word_cloud_records(counts))
-        return steps.parquet("features/scaled_features", lambda: _scaled(corpus, seed))
+
+    try:
+        # Reports, word counts and features depend only on the written post table, so their
+        # Spark jobs run side by side.
+        with ThreadPoolExecutor(max_workers=6) as pool:
+            pending = [pool.submit(steps.parquet, f"reports/{name}", (lambda df=df: df)) for name, df in reports.items()]
+            pending.append(pool.submit(words_step))
+            scaled = pool.submit(steps.parquet, "features/scaled_features", lambda: _scaled(corpus, seed))
+            for job in pending:
+                job.result()
+            return scaled.result()
     finally:
         corpus.unpersist()
 
