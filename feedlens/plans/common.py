@@ -8,7 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 
 from feedlens.sinks import write_once
-from feedlens.sources.snapshots import current_posts
+from feedlens.sources.snapshots import current_posts, posts_with_first_fetch
 from feedlens.sources.tables import read_snapshots
 
 
@@ -46,13 +46,13 @@ def write_tables(parts: dict[str, DataFrame], folder: str, parallelism: int = 4)
 
 
 def materialized_posts(spark: SparkSession, tables_dir: str, folder: str) -> DataFrame:
-    """Write the current posts to ``folder/posts`` and return the written table.
+    """Write the current posts, with each post's earliest fetch, to ``folder/posts``.
 
     Jobs with several outputs read this table instead of collapsing the archive once per
     output; writing it also cuts the lineage, so a lost executor never sends the job
     back to the raw archive.
     """
-    return write_table(posts(spark, tables_dir), folder, "posts")
+    return write_table(posts_with_first_fetch(read_snapshots(spark, tables_dir)), folder, "posts")
 
 
 # DuckDB: the current posts of the archive, shared by the oracle SQL of the queries.

@@ -8,7 +8,7 @@ from feedlens.operators import lengths as L
 from feedlens.operators.distributions import approx_length_quantiles
 from feedlens.plans.common import materialized_posts, posts, with_posts, write_tables
 from feedlens.session import run_folder
-from feedlens.sources.snapshots import first_posts_in_arrival_order
+from feedlens.sources.snapshots import first_in_arrival_order, first_posts_in_arrival_order
 from feedlens.sources.tables import read_snapshots
 
 
@@ -23,14 +23,13 @@ def text_length_report(spark: SparkSession, tables_dir: str, output_dir: str | N
     histogram of lengths and the tenth post's description with both of its lengths.
     """
     folder = output_dir or run_folder(spark, "text-lengths")
-    snapshots = read_snapshots(spark, tables_dir)
     p = materialized_posts(spark, tables_dir, folder)
     parts = {
         "length_stats": L.length_stats(p, "description"),
         "max_length": L.max_text_length(p, "description"),
         "longest_posts": L.longest_text(p, "description"),
         "length_histogram": L.length_histogram(p, "description"),
-        "tenth_post": tenth_post(snapshots),
+        "tenth_post": L.nth_post_description(first_in_arrival_order(p, 10), 10),
     }
     return write_tables(parts, folder)["length_stats"]
 

@@ -57,16 +57,21 @@ def post_table(snapshots: DataFrame) -> DataFrame:
     return numbered.select(*POST_COLUMNS)
 
 
-def first_posts_in_arrival_order(snapshots: DataFrame, n: int) -> DataFrame:
-    """The first ``n`` posts in arrival order with their post_number, without numbering every post.
+def first_in_arrival_order(posts: DataFrame, n: int) -> DataFrame:
+    """The first ``n`` of posts that carry ``first_fetched_at``, with their post_number.
 
     ``orderBy(...).limit(n)`` is planned as a top-n (each task keeps n rows), so only
     n rows per task are shuffled; the final numbering runs over those n rows.
     """
-    head = posts_with_first_fetch(snapshots).orderBy(*ARRIVAL_ORDER).limit(n)
+    head = posts.orderBy(*ARRIVAL_ORDER).limit(n)
     return head.withColumn("post_number", F.row_number().over(Window.orderBy(*ARRIVAL_ORDER)).cast("long"))
 
 
+def first_posts_in_arrival_order(snapshots: DataFrame, n: int) -> DataFrame:
+    """The first ``n`` posts of the archive in arrival order, without numbering every post."""
+    return first_in_arrival_order(posts_with_first_fetch(snapshots), n)
+
+
 def distinct_snapshots(snapshots: DataFrame) -> DataFrame:
     """One row per snapshot_id: re-landed copies removed."""
     return snapshots.dropDuplicates(["snapshot_id"])
