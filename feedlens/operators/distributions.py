@@ -27,7 +27,7 @@ def value_shares(df: DataFrame, column: str, denominator: str) -> DataFrame:
     gives a null percentage.
 
     Every denominator is computed from the grouped table (one row per distinct value),
-    not from a second pass over ``df``; the resulting one-row total is broadcast.
+    not from a second pass over ``df``, and enters as an uncorrelated scalar subquery.
     """
     counts = value_counts(df, column)
     if denominator == "distinct":
@@ -39,10 +39,10 @@ def value_shares(df: DataFrame, column: str, denominator: str) -> DataFrame:
         total = counts.agg(F.sum("posts").alias("_d"))
     else:
         raise ValueError("denominator must be 'distinct', 'sum' or 'rows'")
-    return counts.crossJoin(F.broadcast(total)).select(
+    return counts.select(
         column,
         "posts",
-        F.try_divide(F.col("posts") * 100.0, F.nullif(F.col("_d"), F.lit(0)).cast("double")).alias("percentage"),
+        F.try_divide(F.col("posts") * 100.0, F.nullif(total.scalar(), F.lit(0)).cast("double")).alias("percentage"),
     )
 
 

@@ -48,7 +48,7 @@ def comment_count_shares(posts: DataFrame) -> DataFrame:
     The denominator is the number of comments, not of posts, so the percentages need not
     add up to 100; it is null when there are no comments. The total is derived from the
     grouped table itself (the sum of count x posts over the groups), so the posts are
-    aggregated once; the one-row total is joined back as a broadcast.
+    aggregated once.
     """
     return value_shares(posts, "comment_count", denominator="sum")
 

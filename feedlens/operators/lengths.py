@@ -43,15 +43,13 @@ def max_text_length(posts: DataFrame, column: str = "description") -> DataFrame:
 def longest_text(posts: DataFrame, column: str = "description") -> DataFrame:
     """Every post tied for the longest non-null text.
 
-    The maximum is a one-row aggregate joined back as a broadcast (one row, known size),
-    so the filter runs in the same distributed scan with no driver round trip.
+    The maximum enters the filter as an uncorrelated scalar subquery, so the filter runs
+    in the distributed scan with no driver round trip.
     """
     longest = max_text_length(posts, column)
     return (
         posts.select("post_id", F.length(column).cast("int").alias("length"))
-        .filter(F.col("length").isNotNull())
-        .join(F.broadcast(longest), F.col("length") == F.col("max_length"))
-        .select("post_id", "length")
+        .filter(F.col("length").isNotNull() & (F.col("length") == longest.scalar()))
     )
 
 
