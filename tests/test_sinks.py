@@ -57,3 +57,12 @@ def test_feed_run_resumes_after_a_partial_run(spark, data_root, scratch):
     ok, msg = same_rows(reference, resumed)
     assert ok, msg
     assert committed(spark, os.path.join(partial, "reports", "profile", "column_profile"))
+
+
+def test_command_line_job(spark, data_root, scratch):
+    from feedlens.__main__ import main
+
+    out = os.path.join(scratch, "cli")
+    main(["comment-report", "--tables", os.path.join(data_root, "sf0.001"), "--output", out])
+    assert committed(spark, os.path.join(out, "comment_shares"))
+    assert committed(spark, os.path.join(out, "top_posts"))
