@@ -65,3 +65,11 @@ def latest_version(spark: SparkSession, table: str, prefix: str = "v=") -> str |
         if committed(spark, candidate):
             return candidate
     return None
+
+
+def has_committed_batch(spark: SparkSession, checkpoint: str) -> bool:
+    """True when a streaming checkpoint has committed at least one micro-batch."""
+    fs, commits = _path(spark, os.path.join(checkpoint, "commits"))
+    if not fs.exists(commits):
+        return False
+    return any(not s.getPath().getName().startswith(".") for s in fs.listStatus(commits))
