@@ -142,10 +142,15 @@ cells AS (
   SELECT c.post_id, v.term_index, count(*) AS n
   FROM (SELECT post_id, unnest(filtered_words) AS w FROM corpus) c JOIN vocab v ON v.term = c.w
   GROUP BY c.post_id, v.term_index),
-grid AS (
-  SELECT c.post_id, v.term_index, CAST(COALESCE(cells.n, 0) AS DOUBLE) AS x,
+vectors AS (
+  SELECT c.post_id,
+         list_transform(range(0, (SELECT count(*) FROM vocab)), lambda i: CAST(COALESCE(m.counts[i], 0) AS DOUBLE)) AS v,
          CASE WHEN ('0x' || substr(md5('{seed}:' || c.post_id), 1, 8))::UBIGINT < 3435973836 THEN 'train' ELSE 'test' END AS split
-  FROM corpus c CROSS JOIN vocab v LEFT JOIN cells ON cells.post_id = c.post_id AND cells.term_index = v.term_index)"""
+  FROM corpus c
+  LEFT JOIN (SELECT post_id, map(list(CAST(term_index AS BIGINT)), list(n)) AS counts FROM cells GROUP BY post_id) m
+    ON m.post_id = c.post_id),
+grid AS (
+  SELECT post_id, split, unnest(v) AS x, CAST(unnest(range(0, len(v))) AS INTEGER) AS term_index FROM vectors)"""
 
 
 def _with_vocab(sql: str, seed: int = FEATURE_SEED) -> str:
@@ -176,7 +181,7 @@ VECTOR_CELLS_SQL = _with_vocab("SELECT post_id, term_index, x AS value FROM grid
 TRAIN_TEST_SPLIT_SQL = _over_corpus("""
 SELECT post_id, seed, CASE WHEN ('0x' || substr(md5(CAST(seed AS VARCHAR) || ':' || post_id), 1, 8))::UBIGINT < 3435973836
                            THEN 'train' ELSE 'test' END AS split
-FROM corpus CROSS JOIN (VALUES (12345), (123)) AS s(seed)""")
+FROM (SELECT post_id, 12345 AS seed FROM corpus UNION ALL SELECT post_id, 123 AS seed FROM corpus)""")
 
 SPLIT_MAX_FEATURE_SQL = _with_vocab("""
 SELECT s.split, m.max_value FROM (VALUES ('train'), ('test')) AS s(split)

@@ -136,12 +136,18 @@ cells AS (
   SELECT c.response_id, c.position, v.term_index, count(*) AS n
   FROM (SELECT response_id, position, unnest(filtered_words) AS w FROM corpus) c JOIN vocab v ON v.term = c.w
   GROUP BY c.response_id, c.position, v.term_index),
-grid AS (
-  SELECT c.response_id, c.position, c.post_id, v.term_index, CAST(COALESCE(cells.n, 0) AS DOUBLE) AS x,
+vectors AS (
+  SELECT c.response_id, c.position, c.post_id,
+         list_transform(range(0, (SELECT count(*) FROM vocab)), lambda i: CAST(COALESCE(m.counts[i], 0) AS DOUBLE)) AS v,
          CASE WHEN ('0x' || substr(md5('{FEATURE_SEED}:' || c.post_id), 1, 8))::UBIGINT < 3435973836
               THEN 'train' ELSE 'test' END AS split
-  FROM corpus c CROSS JOIN vocab v
-  LEFT JOIN cells ON cells.response_id = c.response_id AND cells.position = c.position AND cells.term_index = v.term_index),
+  FROM corpus c
+  LEFT JOIN (SELECT response_id, position, map(list(CAST(term_index AS BIGINT)), list(n)) AS counts
+             FROM cells GROUP BY response_id, position) m
+    ON m.response_id = c.response_id AND m.position = c.position),
+grid AS (
+  SELECT response_id, position, post_id, split, unnest(v) AS x, CAST(unnest(range(0, len(v))) AS INTEGER) AS term_index
+  FROM vectors),
 ranges AS (SELECT term_index, min(x) AS lo, max(x) AS hi FROM grid WHERE split = 'train' GROUP BY term_index)
 SELECT g.response_id, g.position, g.post_id, g.split,
        list(CASE WHEN r.hi = r.lo THEN 0.5 ELSE (g.x - r.lo) / (r.hi - r.lo) END ORDER BY g.term_index) AS scaled_features
