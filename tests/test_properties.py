@@ -67,3 +67,24 @@ def test_split_matches_md5_rule(spark):
     got = {r["post_id"]: r["t"] for r in df.select("post_id", is_train("post_id", 12345).alias("t")).collect()}
     for k in keys:
         assert got[k] == (int(hashlib.md5(f"12345:{k}".encode()).hexdigest()[:8], 16) < 3435973836)
+
+
+def test_archive_operators_do_not_depend_on_partitioning(spark, data_root):
+    import os
+
+    from feedlens.operators.engagement import rank_by_comments, top_posts_per_account
+    from feedlens.sources.snapshots import comment_count_history, current_posts, post_table
+    from feedlens.sources.tables import read_snapshots
+    from tests.compare import rows_of_spark, same_rows
+
+    snapshots = read_snapshots(spark, os.path.join(data_root, "odd"))
+    shuffled = snapshots.repartition(5, F.rand(3))
+    for build in [
+        current_posts,
+        comment_count_history,
+        lambda s: top_posts_per_account(current_posts(s)),
+        lambda s: rank_by_comments(current_posts(s)),
+        post_table,
+    ]:
+        ok, msg = same_rows(rows_of_spark(build(snapshots)), rows_of_spark(build(shuffled)))
+        assert ok, msg
