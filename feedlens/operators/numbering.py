@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,12 +26,18 @@ def number_rows(df: DataFrame, order_by: Sequence[str | Column], name: str = "ro
     """Add ``name`` = 1..N following ``order_by`` (which should be a unique key for a stable result)."""
     checkpoint_dir(df.sparkSession)
     keys = [F.col(c) if isinstance(c, str) else c for c in order_by]
-    staged = (
-        df.repartitionByRange(*keys)
-        .sortWithinPartitions(*keys)
-        .withColumn("_part", F.spark_partition_id())
-        .withColumn("_pos", F.monotonically_increasing_id())
-    ).checkpoint(eager=True)
+    # The range exchange samples its input in a job of its own before shuffling it; the
+    # input is kept while the checkpoint is written so both read one computation of it.
+    source = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        staged = (
+            source.repartitionByRange(*keys)
+            .sortWithinPartitions(*keys)
+            .withColumn("_part", F.spark_partition_id())
+            .withColumn("_pos", F.monotonically_increasing_id())
+        ).checkpoint(eager=True)
+    finally:
+        source.unpersist()
     sizes = staged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
