@@ -74,11 +74,15 @@ def feed_analysis_run(
     steps = _Steps(spark, output_dir or run_folder(spark, "feed-analysis"))
     responses = read_responses(spark, tables_dir)
 
-    steps.parquet_many({
-        "quarantine/invalid_responses": lambda: R.invalid_responses(responses),
-        "quarantine/invalid_posts": lambda: R.invalid_posts(responses),
-    })
-    posts = steps.parquet("posts", lambda: R.ingest_posts(responses))
+    checked = R.checked_responses(responses).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        steps.parquet_many({
+            "quarantine/invalid_responses": lambda: R.invalid_responses_of(checked),
+            "quarantine/invalid_posts": lambda: R.invalid_posts_of(checked),
+        })
+        posts = steps.parquet("posts", lambda: R.number_posts(R.flatten_checked(checked)))
+    finally:
+        checked.unpersist()
 
     table = posts.select(*POST_COLUMNS)
     missing = P.missing_rows(table, "message")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from feedlens.plans.common import write_table
@@ -14,15 +15,19 @@ def ingest_feed_responses(spark: SparkSession, tables_dir: str, output_dir: str
     """Validate landed responses, quarantine the invalid ones and write the numbered post table.
 
     Written to ``output_dir`` (by default a new folder under the checkpoint folder):
-    ``posts``, ``invalid_responses`` and ``invalid_posts``. Every output is replaced on a
+    ``posts``, ``invalid_responses`` and ``invalid_posts``, all from one persisted pass that
+    deduplicates and parses the responses. Every output is replaced on a
     rerun and its content depends only on the input, so a rerun writes the same tables.
     Returns the post table as written.
     """
     folder = output_dir or run_folder(spark, "ingest")
-    responses = read_responses(spark, tables_dir)
-    write_table(R.invalid_responses(responses), folder, "invalid_responses")
-    write_table(R.invalid_posts(responses), folder, "invalid_posts")
-    return write_table(R.ingest_posts(responses), folder, "posts")
+    checked = R.checked_responses(read_responses(spark, tables_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_table(R.invalid_responses_of(checked), folder, "invalid_responses")
+        write_table(R.invalid_posts_of(checked), folder, "invalid_posts")
+        return write_table(R.number_posts(R.flatten_checked(checked)), folder, "posts")
+    finally:
+        checked.unpersist()
 
 
 def quarantine_invalid_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
