@@ -53,8 +53,11 @@ def bag_of_words_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def document_term_matrix_shape(spark: SparkSession, tables_dir: str) -> DataFrame:
-    bow = _bag(spark, tables_dir)
-    return M.matrix_shape(bow.vectors, len(bow.terms))
+    """Rows of the matrix (corpus posts) and its features (vocabulary size), computed lazily:
+    the vocabulary size enters as a scalar subquery instead of a collected list."""
+    corpus = description_corpus_of(spark, tables_dir)
+    n_features = M.vocabulary(corpus).agg(F.count(F.lit(1))).scalar()
+    return corpus.agg(F.count(F.lit(1)).alias("n_rows")).select("n_rows", n_features.cast("int").alias("n_features"))
 
 
 def assemble_feature_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
