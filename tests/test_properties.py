@@ -88,3 +88,19 @@ def test_archive_operators_do_not_depend_on_partitioning(spark, data_root):
     ]:
         ok, msg = same_rows(rows_of_spark(build(snapshots)), rows_of_spark(build(shuffled)))
         assert ok, msg
+
+
+def test_upsert_is_idempotent(spark, data_root):
+    import os
+
+    from feedlens.plans.archive import MERGED_POST_COLUMNS, response_candidates, snapshot_candidates, upsert_posts
+    from feedlens.sources.tables import read_responses, read_snapshots
+    from tests.compare import rows_of_spark, same_rows
+
+    tables = os.path.join(data_root, "odd")
+    incoming = response_candidates(read_responses(spark, tables))
+    once = upsert_posts(snapshot_candidates(read_snapshots(spark, tables)), incoming)
+    twice = upsert_posts(once, incoming)
+    ok, msg = same_rows(rows_of_spark(once.select(*MERGED_POST_COLUMNS)), rows_of_spark(twice.select(*MERGED_POST_COLUMNS)))
+    assert ok, msg
+    assert once.groupBy("post_id").count().filter("count > 1").count() == 0
