@@ -8,8 +8,6 @@ posts into vectors needs no shuffle.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.ml.feature import CountVectorizerModel, MinMaxScaler, MinMaxScalerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.stat import Summarizer
@@ -129,12 +127,6 @@ def feature_ranges(train: DataFrame, column: str = "bag_of_words") -> DataFrame:
     )
 
 
-@dataclass
-class ScalingResult:
-    model: MinMaxScalerModel
-    scaled: DataFrame
-
-
 def fit_min_max(train: DataFrame, column: str = "bag_of_words", output: str = "scaled_features") -> MinMaxScalerModel:
     """Learn each feature's range from the training rows only."""
     if train.isEmpty():

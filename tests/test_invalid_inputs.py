@@ -13,7 +13,6 @@ from feedlens.operators import features as M
 from feedlens.operators import lengths as L
 from feedlens.operators import words as W
 from feedlens.sources import responses as R
-from feedlens.sources.snapshots import POST_COLUMNS
 from tests.edge_case import RESPONSE_COLUMNS, response_row
 
 POST = {"id": "a", "created_time": "2024-01-05T10:00:00+0000"}
