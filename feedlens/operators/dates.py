@@ -44,6 +44,20 @@ def monthly_posts_by_account(posts: DataFrame) -> DataFrame:
     )
 
 
+def mean_comments_by_month_and_page(posts: DataFrame) -> DataFrame:
+    """Per page, year and month: posts, mean and largest comment count; undated posts left out."""
+    dated = with_date(posts).filter(F.col("date").isNotNull())
+    return dated.groupBy(
+        "account_id",
+        F.year("date").cast("int").alias("year"),
+        F.month("date").cast("int").alias("month"),
+    ).agg(
+        F.count(F.lit(1)).alias("posts"),
+        F.avg("comment_count").alias("mean_comments"),
+        F.max("comment_count").cast("int").alias("max_comments"),
+    )
+
+
 def daily_comment_totals(posts: DataFrame) -> DataFrame:
     """Per creation date (null included): posts, their total and largest comment count."""
     return with_date(posts).groupBy("date").agg(

@@ -36,6 +36,10 @@ def monthly_posts_by_account(spark: SparkSession, tables_dir: str) -> DataFrame:
     return D.monthly_posts_by_account(posts(spark, tables_dir))
 
 
+def mean_comments_by_month_and_page(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return D.mean_comments_by_month_and_page(posts(spark, tables_dir))
+
+
 def daily_comment_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return D.daily_comment_totals(posts(spark, tables_dir))
 
@@ -61,6 +65,11 @@ SELECT account_id, CAST(year(d) AS INTEGER) AS year, CAST(month(d) AS INTEGER) A
        count(*) AS posts, CAST(sum(comment_count) AS BIGINT) AS total_comments
 FROM (SELECT *, {POST_DATE_SQL} AS d FROM posts) WHERE d IS NOT NULL GROUP BY 1, 2, 3""")
 
+MEAN_COMMENTS_BY_MONTH_AND_PAGE_SQL = with_posts(f"""
+SELECT account_id, CAST(year(d) AS INTEGER) AS year, CAST(month(d) AS INTEGER) AS month,
+       count(*) AS posts, avg(comment_count) AS mean_comments, max(comment_count) AS max_comments
+FROM (SELECT *, {POST_DATE_SQL} AS d FROM posts) WHERE d IS NOT NULL GROUP BY 1, 2, 3""")
+
 DAILY_COMMENT_TOTALS_SQL = with_posts(f"""
 SELECT {POST_DATE_SQL} AS date, count(*) AS posts, CAST(sum(comment_count) AS BIGINT) AS total_comments,
        max(comment_count) AS max_comments
