@@ -12,6 +12,7 @@ The phrases travel to every task. They are bounded: a benchmark of more than
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from itertools import repeat
 
@@ -24,6 +25,7 @@ from pyspark.sql import types as T
 from feedlens.llm.texts import add_columns, plain_words, texts_of
 
 SPAN = T.StructType([T.StructField("start", T.LongType()), T.StructField("end", T.LongType())])
+_WORD = re.compile("[^\\x00-\\x2f\\x3a-\\x40\\x5b-\\x60\\x7b-\\x7f]+")  # as in plain_words, in any case
 _END, _BREAK, _FIRST_WORD = 0, 1, 2  # symbols: end of the index text, break between runs, words
 
 
@@ -240,6 +242,33 @@ def find_benchmark_passages(
     return found
 
 
+def remove_benchmark_passages(documents: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
+    """``documents`` without the passages they share with ``benchmark``, each cut to one space.
+
+    Documents without hits stay as they are, empty ones included. A document of which no word
+    is left is dropped.
+    """
+    kept = documents.columns
+
+    def start():
+        def compute(batch: pa.RecordBatch) -> list:
+            texts = []
+            for text, spans in zip(batch.column("text").to_pylist(), batch.column("hit_spans").to_pylist()):
+                if spans:
+                    words = [m.span() for m in _WORD.finditer(text)]
+                    starts = [0, *(words[s["end"] - 1][1] for s in spans)]
+                    ends = [*(words[s["start"]][0] for s in spans), len(text)]
+                    text = " ".join(text[a:b] for a, b in zip(starts, ends))
+                texts.append(text)
+            return [texts]
+
+        return compute
+
+    found = find_benchmark_passages(documents, benchmark, window)
+    left = found.where((F.size("hit_spans") == 0) | (hit_words("hit_spans") < F.col("n_words")))
+    return add_columns(left, [T.StructField("text", T.StringType())], start).select(*kept)
+
+
 def merged_spans(spans):
     """Sorted, non-touching ranges that cover the same words as an array of ranges."""
     return F.aggregate(
