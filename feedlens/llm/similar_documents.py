@@ -23,11 +23,13 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.llm.components import connected_components
-from feedlens.llm.texts import spaced_words, texts_of, window_hashes, word_hashes
+from feedlens.llm.id_filter import split_by_ids
+from feedlens.llm.texts import blocks, spaced_words, texts_of, window_hashes, word_hashes
 from feedlens.session import checkpoint_dir
 
 #: A pair's sets are cut into this many ranges of the global order to count their overlap.
@@ -40,94 +42,102 @@ def shingle_set(text: bytes | None, width: int) -> np.ndarray:
     return np.unique(window_hashes(word_hashes(words), max(1, min(width, len(words)))))
 
 
-def _fragments(batch: pa.RecordBatch, width: int, fragments: int) -> Iterator[tuple]:
-    """One row per fragment of the global order with the shingles of a batch of documents.
+def _record(values: tuple, types: dict[str, pa.DataType]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(values, types.values(), strict=True)], list(types))
 
-    A shingle that several documents of the batch hold is known to be shared: it is credited
-    here and travels once, for the other batches. Only the others need an answer.
+
+_INTS, _LONGS = pa.list_(pa.int32()), pa.list_(pa.int64())
+#: The documents of a block (a batch of a task), by their place in it; ``ids`` and ``sizes`` are filled once per block.
+_BLOCK = {"block": pa.int64(), "documents": pa.int32(), "ids": _LONGS, "sizes": _INTS, "places": _INTS, "counts": _INTS}
+_PIECE = {"fragment": pa.int32(), **_BLOCK, "codes": pa.binary(), "known": pa.binary()}
+_BLOCK_SQL = "block bigint, documents int, ids array<bigint>, sizes array<int>, places array<int>, counts array<int>"
+
+
+def _fragments(batch: pa.RecordBatch, block: int, width: int, fragments: int) -> Iterator[pa.RecordBatch]:
+    """One row per fragment of the global order with the shingles of a block of documents.
+
+    A shingle that several documents of the block hold is known to be shared: it is credited
+    here and travels once, for the other blocks. Only the others need an answer.
     """
     sets = [shingle_set(text, width) for text in texts_of(batch)]
+    values = np.concatenate([np.zeros(0, np.uint64), *sets])
     sizes = np.array([len(s) for s in sets], np.int64)
-    values = np.concatenate(sets) if sets else np.zeros(0, np.uint64)
     document = np.repeat(np.arange(len(sets)), sizes)
     order = np.argsort(values, kind="stable")
-    new = np.concatenate([[True], np.diff(values[order]) > 0]) if len(order) else np.zeros(0, bool)
+    new = np.diff(values[order], prepend=values[order[:1]] + np.uint64(1)) != 0
     single = np.zeros(len(values), bool)
     single[order] = new & np.append(new[1:], True)[: len(new)]
-    credit = np.bincount(document[~single], minlength=len(sets))
-    known = np.unique(values[~single])
 
     def cut(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The fragment by the upper half of a hash; its lower half tells shingles apart there."""
         return ((hashes >> np.uint64(32)) * np.uint64(fragments) >> np.uint64(32)).astype(np.int64), hashes.astype("<u4")
 
     part, code = cut(values[single])
-    owner = document[single]
     order = np.argsort(part, kind="stable")
-    part, code, owner = part[order], code[order], owner[order]
-    known_part, known_code = cut(known)
+    part, code, owner = part[order], code[order], document[single][order]
+    known_part, known_code = cut(np.unique(values[~single]))
     edges, known_edges = (np.searchsorted(p, np.arange(fragments + 1)) for p in (part, known_part))
-    ids = batch.column("doc_id").to_pylist()
     for f in range(fragments):
-        here = slice(edges[f], edges[f + 1])
-        holders, counts = np.unique(owner[here], return_counts=True)
-        yield (
-            f, [ids[i] for i in holders], counts, code[here].tobytes(),
-            known_code[known_edges[f] : known_edges[f + 1]].tobytes(), [], [], [],
-        )
-    yield int(xxhash.xxh3_64_intdigest(str(ids[:1]))) % fragments, [], [], b"", b"", ids, sizes, credit
+        here, also = slice(*edges[f : f + 2]), slice(*known_edges[f : f + 2])
+        places, counts = np.unique(owner[here], return_counts=True)
+        yield _record((f, block, len(sets), None, None, places, counts, code[here].tobytes(), known_code[also].tobytes()), _PIECE)
+    credit = np.bincount(document[~single], minlength=len(sets))
+    ids = batch.column("doc_id").to_pylist()
+    yield _record((block % fragments, block, len(sets), ids, sizes, np.arange(len(sets)), credit, None, None), _PIECE)
 
 
 def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each document in one fragment, how many of its shingles occur in other documents."""
-    ids, counts, codes, known = [], [], [], []
-
-    def result(doc, rows, size, shared):
-        columns = [pa.array(doc, pa.int64()), *(pa.array(x, pa.int64()) for x in (rows, size, shared))]
-        return pa.RecordBatch.from_arrays(columns, ["doc_id", "rows", "size", "shared"])
-
+    """For each block in one fragment, how many shingles its documents share with others."""
+    pieces = []
+    for batch in batches:
+        for row in range(batch.num_rows):
+            if batch.column("ids")[row].is_valid:
+                yield batch.slice(row, 1).select(list(_BLOCK))
+            else:
+                places, counts = (batch.column(c)[row].values.to_numpy() for c in ("places", "counts"))
+                codes, known = (np.frombuffer(batch.column(c)[row].as_py(), "<u4") for c in ("codes", "known"))
+                pieces.append((batch.column("block")[row].as_py(), batch.column("documents")[row].as_py(), places, counts, codes, known))
+    if pieces:
+        ordered = np.sort(np.concatenate([p[4] for p in pieces]))
+        twice = np.unique(np.concatenate([ordered[1:][ordered[1:] == ordered[:-1]], *(p[5] for p in pieces)]))
+        for block, documents, places, counts, codes, _ in pieces:
+            at = np.searchsorted(twice, codes)
+            found = np.append(twice, 0)[at] == codes
+            found &= at < len(twice)
+            shared = np.bincount(np.repeat(places, counts)[found], minlength=documents)
+            some = np.flatnonzero(shared)
+            yield _record((block, documents, None, None, some, shared[some]), _BLOCK)
+
+
+def _summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per document: the fragments' counts of its block, added up."""
+    totals: dict[int, np.ndarray] = {}
+    known = {}
     for batch in batches:
-        for row in batch.to_pylist():
-            if row["ids"]:
-                yield result(row["ids"], [1] * len(row["ids"]), row["sizes"], row["credit"])
-            ids += row["holders"]
-            counts += row["counts"]
-            codes.append(np.frombuffer(row["codes"], "<u4"))
-            known.append(np.frombuffer(row["known"], "<u4"))
-    if ids:
-        code, known = np.concatenate(codes), np.unique(np.concatenate(known))
-        ordered = np.sort(code)
-        twice = np.unique(np.concatenate([ordered[1:][ordered[1:] == ordered[:-1]], known]))
-        at = np.minimum(np.searchsorted(twice, code), max(0, len(twice) - 1))
-        found = (twice[at] == code) if len(twice) else np.zeros(len(code), bool)
-        owner = np.repeat(np.arange(len(ids)), counts)
-        shared = np.bincount(owner[found], minlength=len(ids))
-        some = np.flatnonzero(shared)
-        yield result([ids[i] for i in some], np.zeros(len(some), int), np.zeros(len(some), int), shared[some])
+        for row in range(batch.num_rows):
+            block = batch.column("block")[row].as_py()
+            total = totals.setdefault(block, np.zeros(batch.column("documents")[row].as_py(), np.int64))
+            total[batch.column("places")[row].values.to_numpy()] += batch.column("counts")[row].values.to_numpy()
+            if batch.column("ids")[row].is_valid:
+                known[block] = batch.column("ids")[row].values, batch.column("sizes")[row].values.cast(pa.int64())
+    for block, total in totals.items():
+        yield pa.RecordBatch.from_arrays([*known[block], pa.array(total)], ["doc_id", "size", "shared"])
 
 
 def shared_shingles(documents: DataFrame, width: int) -> DataFrame:
-    """Per ``doc_id``: its rows, set size, and an upper bound of its shingles that others hold."""
+    """Per document, the size of its set and an upper bound of its shingles that others hold."""
     fragments = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    names = ["fragment", "holders", "counts", "codes", "known", "ids", "sizes", "credit"]
-    long_list = pa.list_(pa.int64())
-    types = [pa.int32(), long_list, long_list, pa.binary(), pa.binary(), long_list, long_list, long_list]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in _fragments(batch, width, fragments):
-                yield pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, types)], names)
+        for number, batch in enumerate(blocks(batches)):
+            yield from _fragments(batch, (TaskContext.get().partitionId() << 32) + number, width, fragments)
 
     return (
-        documents.mapInArrow(
-            cut,
-            "fragment int, holders array<bigint>, counts array<bigint>, codes binary, known binary, "
-            "ids array<bigint>, sizes array<bigint>, credit array<bigint>",
-        )
+        documents.mapInArrow(cut, f"fragment int, {_BLOCK_SQL}, codes binary, known binary")
         .repartitionById(fragments, "fragment")
-        .mapInArrow(_shared, "doc_id bigint, rows bigint, size bigint, shared bigint")
-        .groupBy("doc_id")
-        .agg(F.sum("rows").alias("rows"), F.sum("size").alias("size"), F.sum("shared").alias("shared"))
+        .mapInArrow(_shared, _BLOCK_SQL)
+        .repartition("block")
+        .mapInArrow(_summed, "doc_id bigint, size bigint, shared bigint")
     )
 
 
@@ -155,8 +165,8 @@ def _early_shingles(sets: DataFrame, percent: int) -> DataFrame:
     marks the shorter prefix that is enough where the partner is no smaller.
     """
     rows = sets.select("node", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
-    frequency = rows.groupBy("shingle").agg(F.count(F.lit(1)).alias("frequency")).where("frequency > 1")
-    shared = rows.join(frequency, "shingle")
+    frequency = F.count(F.lit(1)).over(Window.partitionBy("shingle"))  # a set holds a shingle once, so no key is hot
+    shared = rows.withColumn("frequency", frequency).where("frequency > 1")
     by_node = Window.partitionBy("node")
     placed = shared.withColumn("place", F.row_number().over(by_node.orderBy("frequency", "shingle")) - 1)
     placed = placed.withColumn("place", F.col("size") - F.count(F.lit(1)).over(by_node) + F.col("place"))
@@ -236,11 +246,13 @@ def similar_document_components(documents: DataFrame, width: int = 5, percent: i
     checkpoint_dir(documents.sparkSession)
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     counted = shared_shingles(documents, width).checkpoint()
-    may_link = (F.col("rows") > 1) | ((F.col("size") > 0) & (100 * F.col("shared") >= percent * F.col("size")))
-    alone = counted.where(~may_link).select("doc_id", F.col("size").alias("n_shingles"), F.col("doc_id").alias("component_id"))
-    likely = counted.where(may_link).select(F.col("doc_id").alias("_likely"))
-    kept = documents.join(likely.hint("shuffle_hash"), F.col("doc_id").eqNullSafe(F.col("_likely")), "left_semi")
-    members = _sets(kept, width).checkpoint()
+    may_link = (F.col("size") > 0) & (100 * F.col("shared") >= percent * F.col("size"))
+    likely, _ = split_by_ids(documents, counted.where(may_link).select("doc_id"))
+    members = _sets(likely, width).checkpoint()
+    compared = members.select(F.col("doc_id").alias("_compared")).distinct()
+    alone = counted.join(compared, F.col("doc_id").eqNullSafe(F.col("_compared")), "left_anti").select(
+        "doc_id", F.col("size").alias("n_shingles"), F.col("doc_id").alias("component_id")
+    )
     first = members.where(F.size("shingles") > 0).groupBy("node").agg(F.min("doc_id").alias("first_doc"), F.any_value("shingles").alias("shingles"))
     sets = first.checkpoint()
     groups = (

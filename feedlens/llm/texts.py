@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -48,6 +49,15 @@ def texts_of(batch: pa.RecordBatch, column: str = "text") -> list[bytes | None]:
     return batch.column(column).cast(pa.binary()).to_pylist()
 
 
+def blocks(batches: Iterator[pa.RecordBatch], most_bytes: int = 1 << 23) -> Iterator[pa.RecordBatch]:
+    """Arrow batches cut where their texts add up to about ``most_bytes``, to bound a task's memory."""
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+        edges = np.flatnonzero(np.diff(np.cumsum(sizes) // most_bytes)) + 1
+        for start, end in zip([0, *edges.tolist()], [*edges.tolist(), batch.num_rows]):
+            yield batch.slice(start, end - start)
+
+
 def add_columns(
     df: DataFrame, fields: list[T.StructField], start: Callable[[], Callable[[pa.RecordBatch], list]]
 ) -> DataFrame:
