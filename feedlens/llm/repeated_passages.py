@@ -21,7 +21,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedlens.llm.decontamination import SPAN, merged_spans
+from feedlens.llm.id_filter import split_by_ids
 from feedlens.llm.texts import add_columns, spaced_words, texts_of, word_hashes
+from feedlens.session import checkpoint_dir
 
 _PACKED = "bucket int, docs array<bigint>, starts array<int>, lengths array<int>, codes binary, known boolean"
 
@@ -152,8 +154,12 @@ def remove_repeated_passages(documents: DataFrame, width: int = 13) -> DataFrame
     text has no words and becomes empty; rows without a ``doc_id`` lose nothing. Rows that
     repeat a ``doc_id`` are taken to repeat its text. Other columns are kept.
     """
-    spans = repeated_spans(documents, width).select(F.col("doc_id").alias("_spans_of"), F.col("spans").alias("removed_spans"))
-    joined = documents.drop("removed_spans").join(spans, F.col("doc_id").cast("long") == F.col("_spans_of"), "left").drop("_spans_of")
+    checkpoint_dir(documents.sparkSession)
+    spans = repeated_spans(documents, width).checkpoint()
+    maybe, others = split_by_ids(documents.drop("removed_spans"), spans)
+    found = spans.select(F.col("doc_id").alias("_spans_of"), F.col("spans").alias("removed_spans"))
+    joined = maybe.join(found, F.col("doc_id").cast("long") == F.col("_spans_of"), "left").drop("_spans_of")
+    joined = joined.unionByName(others.withColumn("removed_spans", F.lit(None).cast(T.ArrayType(SPAN))))
 
     def start():
         def compute(batch: pa.RecordBatch) -> list:
