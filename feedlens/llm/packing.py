@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedlens.llm.texts import texts_of
+from feedlens.llm.texts import blocks, texts_of
 from feedlens.llm.token_ids import read_vocabulary, text_encoder
 from feedlens.session import checkpoint_dir
 
@@ -80,10 +80,10 @@ def token_pieces(documents: DataFrame, capacity: int, end_id: int, vocabulary: s
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, end = text_encoder(sent.value), end_id.to_bytes(4, "little")
-        for batch in batches:
+        for batch in blocks(batches):
             rows = []
-            for doc, text in zip(batch.column("doc_id").to_pylist(), texts_of(batch)):
-                ids = encode(text) + end
+            for doc, ids in zip(batch.column("doc_id").to_pylist(), encode(texts_of(batch))):
+                ids += end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at : at + 4 * capacity]
                     rows.append((doc, piece, at // 4, len(part) // 4, crc32(part)))

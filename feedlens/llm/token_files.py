@@ -31,7 +31,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedlens.llm.texts import texts_of
+from feedlens.llm.texts import blocks, texts_of
 from feedlens.llm.token_ids import read_vocabulary, text_encoder
 
 _SCHEMA = {
@@ -93,9 +93,9 @@ def write_token_files(documents: DataFrame, folder: str, end_id: int, vocabulary
             row = (part, start, len(whole), packed.itemsize, packed.tobytes(), docs, *EliasFano.encode(np.array(ends)))
             return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, _SCHEMA.values())], list(_SCHEMA))
 
-        for batch in batches:
-            for doc, text in zip(batch.column("doc_id").to_pylist(), texts_of(batch)):
-                coded = encode(text) + end
+        for batch in blocks(batches):
+            for doc, coded in zip(batch.column("doc_id").to_pylist(), encode(texts_of(batch))):
+                coded += end
                 if ids and ends[-1] + len(coded) // 4 > segment_ids:
                     yield segment()
                     start, docs, ids, ends = start + ends[-1], [], [], []

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import os
+import struct
 from functools import lru_cache
 
 from tokenizers import Tokenizer
 
+_PUNCTUATION = bytes(c for c in range(33, 127) if not chr(c).isalnum())
+
 
 def read_vocabulary(path: str | None = None, name: str = "word_bpe_49k.json") -> str:
     """A tokenizer file's text, to send to the workers; by default ``name`` in ``$TOKENIZER_DIR``."""
@@ -14,37 +17,56 @@ def read_vocabulary(path: str | None = None, name: str = "word_bpe_49k.json") ->
         return file.read()
 
 
-class _WordIds(dict):
-    """Little-endian 32-bit ids of each word seen; emptied when it holds ``limit`` words."""
-
-    def __init__(self, tokenizer: Tokenizer, limit: int = 1 << 20):
-        super().__init__()
-        self.tokenizer, self.limit = tokenizer, limit
-
-    def __missing__(self, word: bytes) -> bytes:
-        ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
-        packed = b"".join(i.to_bytes(4, "little") for i in ids)
-        if len(self) >= self.limit:
-            self.clear()
-        self[word] = packed
-        return packed
+def _pack(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 class TextEncoder:
     """Encodes UTF-8 texts to little-endian 32-bit ids.
 
-    Where white space only separates words, as in word vocabularies, a text's ids are those of
-    its words in order, and words repeat. Other vocabularies encode each text as a whole.
+    Where white space only separates words and case is ignored, as in word vocabularies, a text's
+    ids are those of its words in order. Words repeat, so their ids are kept, for ``limit`` words
+    at most. Other vocabularies encode each text as a whole.
     """
 
-    def __init__(self, vocabulary: str):
-        self.words = _WordIds(Tokenizer.from_str(vocabulary))
-        self.by_word = self.words[b" a\n\tb, "] == self.words[b"a"] + self.words[b"b,"] and not self.words[b" \r\n"]
-
-    def __call__(self, text: bytes | None) -> bytes:
-        if self.by_word:
-            return b"".join(map(self.words.__getitem__, (text or b"").split()))
-        return self.words.__missing__(text or b"")
+    def __init__(self, vocabulary: str, limit: int = 1 << 20):
+        self.tokenizer, self.limit, self.ids = Tokenizer.from_str(vocabulary), limit, {}
+        spaced, apart = self._encode(["A ab\n\tb, ", "a", "ab", "b", ",", " \r\n"]), slice(1, 5)
+        self.by_word = spaced[0] == b"".join(spaced[apart]) and not spaced[5]
+
+    def _encode(self, texts: list[str]) -> list[bytes]:
+        return [_pack(e.ids) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    @staticmethod
+    def _parts(word: bytes) -> tuple[bytes, bytes]:
+        """A word without its last punctuation, in lower case, and that punctuation: they never share a token.
+
+        Words with ``<`` stay whole, as they may hold a special token.
+        """
+        core = word.rstrip(_PUNCTUATION)
+        if b"<" in word or not core or not (core[-1:].isalnum() or core[-4:].decode(errors="ignore")[-1:].isalpha()):
+            return word, b""
+        return core.lower(), word[len(core) :]
+
+    def _learn(self, words: set[bytes]) -> None:
+        parts = {w: self._parts(w) for w in words}
+        new = list({p for pair in parts.values() for p in pair}.difference(self.ids))
+        self.ids.update(zip(new, self._encode([p.decode() for p in new])))
+        self.ids.update((w, self.ids[core] + self.ids[end]) for w, (core, end) in parts.items())
+
+    def __call__(self, texts: list[bytes | None]) -> list[bytes]:
+        if not self.by_word:
+            return self._encode([(t or b"").decode() for t in texts])
+        return [self._by_word(t or b"") for t in texts]
+
+    def _by_word(self, text: bytes) -> bytes:
+        if len(self.ids) > self.limit:
+            self.ids.clear()
+        words = text.split()
+        new = set(words).difference(self.ids)
+        if new:
+            self._learn(new)
+        return b"".join(map(self.ids.__getitem__, words))
 
 
 @lru_cache(maxsize=2)

@@ -1,5 +1,6 @@
 import os
 import random
+from functools import cache
 from zlib import crc32
 
 import numpy as np
@@ -22,20 +23,25 @@ def packed(ids):
     return np.array(ids, "<u4").tobytes()
 
 
-@settings(max_examples=300, deadline=None)
-@given(st.text(st.sampled_from("aAbé É\u0301\u00a0\u2003\n\t .,'s1<|endoftext|>ſK漢😀\x1c\x85\x00"), max_size=60))
+@cache
+def word_encoder():
+    return TextEncoder(read_vocabulary())
+
+
+@settings(max_examples=1500, deadline=None)
+@given(st.text(st.sampled_from("aAIbé É\u0301\u0307\u00a0\u2003\n\t .,'sS1²<|endoftext|>ſK漢😀…\x1c\x85\x00"), max_size=60))
 def test_words_encode_as_in_whole_texts(text):
-    encode = test_words_encode_as_in_whole_texts.__dict__.setdefault("encoder", TextEncoder(read_vocabulary()))
+    encode = word_encoder()
     assert encode.by_word
-    whole = encode.words.tokenizer.encode(text, add_special_tokens=False).ids
-    assert encode(text.encode()) == packed(whole)
+    whole = encode.tokenizer.encode(text, add_special_tokens=False).ids
+    assert encode([text.encode(), None]) == [packed(whole), b""]
 
 
 def test_vocabularies_with_spaces_encode_whole_texts():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
         encode = TextEncoder(file.read())
     assert not encode.by_word
-    assert encode(b"a  b ") == packed(encode.words.tokenizer.encode("a  b ", add_special_tokens=False).ids)
+    assert encode([b"a  b "]) == [packed(encode.tokenizer.encode("a  b ", add_special_tokens=False).ids)]
 
 
 @settings(max_examples=200, deadline=None)
