@@ -10,11 +10,14 @@ shuffled and no Python runs on the executors.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Phrases that are always reported, wherever their words stand one after the other.
 BASE_PHRASES = (("cc by", "cc-by"), ("general public license", "gpl"), ("all rights reserved", "reserved"))
+_BASE_KEYWORDS = {"cc", "general", "reserved"}
 
 _VERSION = "(?: version)? v? ?"
 _LATER = "(?: or(?: at your option)?(?: any)? later(?: version)?)"
@@ -28,10 +31,11 @@ SIGNATURES = (
     ("apache-2.0", 30, "apache", "apache 2(?: 0)?"),
     ("apache-2.0", 30, "apache", "apache org licenses license 2 0"),
     ("apache", 10, "apache", "apache(?: software)? licen[cs]e"),
-    ("mit", 30, "mit", "(?:the )?mit licen[cs]e"),
-    ("mit", 30, "mit", "licen[cs]ed? under(?: the)?(?: terms of)?(?: the)? mit"),
+    ("mit", 30, "license", "(?:the )?mit license"),
+    ("mit", 30, "licence", "(?:the )?mit licence"),
+    ("mit", 30, "licensed", "licensed under(?: the)?(?: terms of)?(?: the)? mit"),
     ("mit", 20, "permission", "permission is hereby granted free of charge to any person obtaining a copy"),
-    ("mit-0", 40, "mit", "mit no attribution(?: licen[cs]e)?"),
+    ("mit-0", 40, "attribution", "mit no attribution(?: licen[cs]e)?"),
     ("x11", 30, "x11", "x11 licen[cs]e"),
     ("isc", 30, "isc", "isc licen[cs]e"),
     ("isc", 20, "permission", "permission to use copy modify and or distribute this software for any purpose with or without fee"),
@@ -151,6 +155,11 @@ _WORD_IN_ANY_CASE = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once, however often and deep in lambdas it is used."""
+    return F.element_at(F.transform(F.array(value), lambda v: use(v)), 1)
+
+
 def _spaces(text: Column) -> Column:
     return F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit("")))
 
@@ -161,12 +170,15 @@ def _places(words: Column, signature: Column) -> Column:
     between = F.transform(F.split(words, pattern), _spaces)
     matched = F.transform(F.regexp_extract_all(words, pattern, F.lit(0)), _spaces)
 
-    def place(size: Column, i: Column) -> Column:
-        before = F.aggregate(F.slice(between, 1, i + 1), F.lit(0), lambda n, x: n + x)
-        start = F.aggregate(F.slice(matched, 1, i), before, lambda n, x: n + x)
-        return F.struct(start.cast("long").alias("start"), (start + size).cast("long").alias("end"))
+    def places(between: Column, matched: Column) -> Column:
+        def place(size: Column, i: Column) -> Column:
+            before = F.aggregate(F.slice(between, 1, i + 1), F.lit(0), lambda n, x: n + x)
+            start = F.aggregate(F.slice(matched, 1, i), before, lambda n, x: n + x)
+            return F.struct(start.cast("long").alias("start"), (start + size).cast("long").alias("end"))
+
+        return F.transform(matched, place)
 
-    return F.transform(matched, place)
+    return _with(between, lambda b: _with(matched, lambda m: places(b, m)))
 
 
 def _detections(words: Column, rules: Column) -> Column:
@@ -198,7 +210,7 @@ def scan_licenses(documents: DataFrame) -> DataFrame:
     Columns of these names are replaced.
     """
     text = F.coalesce("text", F.lit(""))
-    keywords = sorted({keyword for _, _, keyword, _ in SIGNATURES} | {phrase.split()[0] for phrase, _ in BASE_PHRASES})
+    keywords = sorted({keyword for _, _, keyword, _ in SIGNATURES} | _BASE_KEYWORDS)
     one_of = "|".join(keywords)
     plain = F.regexp_replace(F.translate(text, _UPPER, _LOWER), _BETWEEN_WORDS, " ")
     words = F.when(text.rlike(f"(?i)(?<![A-Za-z0-9])(?:{one_of})(?![A-Za-z0-9])"), F.concat(F.lit(" "), F.trim(plain), F.lit(" ")))
@@ -208,12 +220,12 @@ def scan_licenses(documents: DataFrame) -> DataFrame:
 
     def scan(words: Column) -> Column:
         held = F.array_distinct(F.regexp_extract_all(words, F.lit(f" ({one_of})(?= )"), F.lit(1)))
-        candidates = F.filter(rules, lambda rule: F.array_contains(held, rule["keyword"]))
-        return F.struct(_detections(words, phrases).alias("base"), _unsuppressed(_detections(words, candidates)).alias("licenses"))
+        candidates = _with(held, lambda held: F.filter(rules, lambda rule: F.array_contains(held, rule["keyword"])))
+        return F.struct(_detections(words, phrases).alias("base"), _with(_detections(words, candidates), _unsuppressed).alias("licenses"))
 
     nothing = F.array().cast("array<struct<label:string,priority:int,start:bigint,end:bigint>>")
-    scanned = documents.withColumns({"_words": words, "n_words": F.regexp_count(text, F.lit(_WORD_IN_ANY_CASE)).cast("long")})
-    scanned = scanned.withColumn("_found", F.when(F.col("_words").isNotNull(), scan(F.col("_words"))))
+    scanned = documents.withColumns({"n_words": F.regexp_count(text, F.lit(_WORD_IN_ANY_CASE)).cast("long")})
+    scanned = scanned.withColumn("_found", _with(words, lambda w: F.when(w.isNotNull(), scan(w))))
     return scanned.withColumns(
         {"base": F.coalesce("_found.base", nothing), "licenses": F.coalesce("_found.licenses", nothing)}
-    ).drop("_words", "_found")
+    ).drop("_found")

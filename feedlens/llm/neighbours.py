@@ -100,7 +100,7 @@ def nearest_neighbours(
     least: int = 2000,
     centroids: int = 64,
     sample_rows: int = 20_000,
-    block_rows: int = 4096,
+    block_rows: int = 16_384,
 ) -> DataFrame:
     """The ``k`` nearest vectors by inner product of every row whose ``vec_id`` is divisible by ``every``.
 
@@ -140,7 +140,7 @@ def nearest_neighbours(
     def with_radius(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             radius = [index.radius(q, max(least, int(share * count))) for q in _matrix(batch.column("query"))]
-            yield pa.RecordBatch.from_arrays([batch.column("query"), pa.array(radius, pa.float64())], ["query", "radius"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(radius, pa.float64())], ["point", "query", "radius"])
 
     def rank(probes: pa.Table, found: pa.Table) -> pa.Table:
         queries = probes.column("query").combine_chunks()
@@ -153,22 +153,25 @@ def nearest_neighbours(
                 rows.append(np.full(len(own[0]), row))
                 best.append(own[0])
                 scores.append(own[1])
-        return pa.table({"query": queries.take(pa.array(np.concatenate(rows))), "vec_id": np.concatenate(best), "score": np.concatenate(scores)})
+        points = probes.column("point").to_numpy()[np.concatenate(rows)]
+        return pa.table({"point": points, "vec_id": np.concatenate(best), "score": np.concatenate(scores)})
 
     queries = valid.where(F.col("vec_id") % every == 0).select(F.col("vec_id").alias("query_id"), F.col("embedding").alias("query"))
+    # Equal queries share a point, the smallest of their ids, and only that one is searched.
+    queries = queries.withColumn("point", F.min("query_id").over(Window.partitionBy("query"))).checkpoint()
     entry_blocks, query_blocks = 1 + count // block_rows, 1 + count // every // block_rows
     blocks = [F.explode(F.sequence(F.lit(0), F.lit(n - 1))) for n in (entry_blocks, query_blocks)]
-    probes = queries.select("query").distinct().mapInArrow(with_radius, f"query {kind}, radius double")
-    probes = probes.withColumn("query_block", F.pmod(F.xxhash64("query"), F.lit(query_blocks)).cast("int")).withColumn("entry_block", blocks[0])
+    probes = queries.where("query_id = point").select("point", "query").mapInArrow(with_radius, f"point bigint, query {kind}, radius double")
+    probes = probes.withColumn("query_block", F.pmod(F.xxhash64("point"), F.lit(query_blocks)).cast("int")).withColumn("entry_block", blocks[0])
     dealt = placed.withColumn("entry_block", F.pmod(F.xxhash64("vec_id"), F.lit(entry_blocks)).cast("int")).withColumn("query_block", blocks[1])
     found = (
         probes.groupBy("entry_block", "query_block")
         .cogroup(dealt.groupBy("entry_block", "query_block"))
-        .applyInArrow(rank, f"query {kind}, vec_id bigint, score double")
+        .applyInArrow(rank, "point bigint, vec_id bigint, score double")
     )
     nearest_first = (F.desc("score"), F.asc("vec_id"))
-    of_query = Window.partitionBy("query").orderBy(*nearest_first)
-    found = found.withColumn("nth", F.row_number().over(of_query)).where(F.col("nth") <= k + 1).drop("nth")
+    of_point = Window.partitionBy("point").orderBy(*nearest_first)
+    found = found.withColumn("nth", F.row_number().over(of_point)).where(F.col("nth") <= k + 1).drop("nth")
     of_row = Window.partitionBy("query_id").orderBy(*nearest_first)
-    ranked = queries.join(found, "query").where("vec_id != query_id").withColumn("rank", F.row_number().over(of_row))
+    ranked = queries.select("query_id", "point").join(found, "point").where("vec_id != query_id").withColumn("rank", F.row_number().over(of_row))
     return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
