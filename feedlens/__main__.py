@@ -4,8 +4,8 @@
     spark-submit feedlens/__main__.py ingest --tables s3://bucket/landed --output s3://bucket/out/ingest
 
 The session comes from the environment (master, spark.checkpoint.dir and other settings
-are passed to spark-submit as usual). Each job writes its outputs under --output once;
-running it again with the same --output reuses what is already committed.
+are passed to spark-submit as usual). Each run writes to a new folder in --output. To finish a
+run that was stopped, pass its folder as --output with --resume.
 """
 
 from __future__ import annotations
@@ -35,10 +35,11 @@ def main(argv: list[str] | None = None) -> str:
     parser.add_argument("job", choices=sorted(JOBS), help="; ".join(f"{k}: {v[1]}" for k, v in JOBS.items()))
     parser.add_argument("--tables", required=True, help="folder of <table>.parquet tables")
     parser.add_argument("--output", required=True, help="folder the job writes its outputs to")
+    parser.add_argument("--resume", action="store_true", help="finish the run whose folder is --output")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"feedlens-{args.job}").getOrCreate()
     job, _ = JOBS[args.job]
-    result = job(spark, args.tables, output_dir=args.output)
+    result = job(spark, args.tables, output_dir=args.output, resume=args.resume)
     print(f"{args.job}: {result.count()} rows written under {args.output}")
     return args.output
 

@@ -49,12 +49,13 @@ def value_shares(df: DataFrame, column: str, denominator: str) -> DataFrame:
 def approx_distinct_count(df: DataFrame, columns: list[str], lg_config_k: int = 16) -> DataFrame:
     """HyperLogLog estimates of distinct non-null values in one pass and fixed memory.
 
+    The sketch skips empty strings, so every value is counted with a letter before it.
     Uses Spark's DataSketches HLL aggregate: each task builds a sketch of 2^lg_config_k
     registers (32 KB at the default, relative error about 0.4 %) and sketches merge in
     the final aggregate. The same sketches could be stored and merged across runs.
     """
     return df.agg(
-        *[F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_config_k)).cast("long").alias(f"distinct_{c}s") for c in columns]
+        *[F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("v"), c), lg_config_k)).cast("long").alias(f"distinct_{c}s") for c in columns]
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from feedlens.plans.common import CURRENT_POSTS_SQL, write_table
 from feedlens.plans.ingest import FLAT_POSTS_SQL
-from feedlens.session import run_folder
+from feedlens.session import job_folder
 from feedlens.sources import snapshots as S
 from feedlens.sources.responses import flatten_posts
 from feedlens.sources.tables import read_responses, read_snapshots
@@ -18,9 +18,9 @@ MERGED_POST_COLUMNS = [
 ]
 
 
-def current_posts(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+def current_posts(spark: SparkSession, tables_dir: str, output_dir: str | None = None, resume: bool = False) -> DataFrame:
     """Write the current post table (latest snapshot per post) and return it as written."""
-    folder = output_dir or run_folder(spark, "current-posts")
+    folder = job_folder(spark, "current-posts", output_dir, resume)
     return write_table(S.current_posts(read_snapshots(spark, tables_dir)), folder, "current_posts")
 
 
@@ -75,13 +75,13 @@ def response_candidates(responses: DataFrame) -> DataFrame:
     )
 
 
-def merge_feed_posts(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+def merge_feed_posts(spark: SparkSession, tables_dir: str, output_dir: str | None = None, resume: bool = False) -> DataFrame:
     """Upsert the posts of the landed feed responses into the post table of the archive.
 
     The merged table is written to ``output_dir`` (by default a new folder under the
     checkpoint folder) and returned as written, without the helper ``response_id``.
     """
-    folder = output_dir or run_folder(spark, "merged-posts")
+    folder = job_folder(spark, "merged-posts", output_dir, resume)
     merged = upsert_posts(
         snapshot_candidates(read_snapshots(spark, tables_dir)),
         response_candidates(read_responses(spark, tables_dir)),

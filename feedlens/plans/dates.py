@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedlens.operators import dates as D
 from feedlens.plans.common import POST_DATE_SQL, materialized_posts, posts, with_posts, write_tables
-from feedlens.session import run_folder
+from feedlens.session import job_folder
 
 
 def posting_date_parts(p: DataFrame) -> dict[str, DataFrame]:
@@ -17,9 +17,9 @@ def posting_date_parts(p: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def posting_date_report(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+def posting_date_report(spark: SparkSession, tables_dir: str, output_dir: str | None = None, resume: bool = False) -> DataFrame:
     """Write posts per date, per exact created_time and per month; return posts per date."""
-    folder = output_dir or run_folder(spark, "posting-dates")
+    folder = job_folder(spark, "posting-dates", output_dir, resume)
     p = materialized_posts(spark, tables_dir, folder)
     return write_tables(posting_date_parts(p), folder)["posts_by_date"]
 

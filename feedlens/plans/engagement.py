@@ -8,7 +8,7 @@ from feedlens.functions.columns import DEFAULT_PERMALINK_BASE
 from feedlens.operators import engagement as E
 from feedlens.operators.distributions import value_shares
 from feedlens.plans.common import materialized_posts, posts, with_posts, write_tables
-from feedlens.session import run_folder
+from feedlens.session import job_folder
 from feedlens.sources.snapshots import comment_count_history as _history
 from feedlens.sources.tables import read_accounts, read_snapshots
 
@@ -26,7 +26,7 @@ def comment_activity_parts(p: DataFrame, k: int = 5, n: int = 10, base_url: str
     }
 
 
-def comment_activity_report(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+def comment_activity_report(spark: SparkSession, tables_dir: str, output_dir: str | None = None, resume: bool = False) -> DataFrame:
     """Write the comment report and return its main table, posts per comment count.
 
     The report (comment shares, total comments, posts with 0, with exactly 10 and with
@@ -34,7 +34,7 @@ def comment_activity_report(spark: SparkSession, tables_dir: str, output_dir: st
     commented posts) is written to ``output_dir``, by default a new folder under the
     session's checkpoint folder.
     """
-    folder = output_dir or run_folder(spark, "comment-activity")
+    folder = job_folder(spark, "comment-activity", output_dir, resume)
     p = materialized_posts(spark, tables_dir, folder)
     return write_tables(comment_activity_parts(p), folder)["comment_shares"]
 

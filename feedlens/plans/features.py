@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from feedlens.operators import features as M
 from feedlens.plans.common import write_table, write_tables
 from feedlens.plans.words import _over_corpus, description_corpus_of
-from feedlens.session import run_folder
+from feedlens.session import job_folder
 
 SPLIT_SEEDS = (12345, 123)
 FEATURE_SEED = 123
@@ -104,7 +104,7 @@ def bag_of_words_feature_job(
     largest raw cell per split. Raises ``ValueError`` on an empty corpus or an empty
     training split. Returns the scaled feature table as written.
     """
-    folder = output_dir or run_folder(spark, "bag-of-words")
+    folder = job_folder(spark, "bag-of-words", output_dir, resume)
     corpus = description_corpus_of(spark, tables_dir).select("post_id", "filtered_words")
     corpus = corpus.persist(StorageLevel.MEMORY_AND_DISK)
     try:

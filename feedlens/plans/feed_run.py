@@ -33,7 +33,7 @@ from feedlens.plans.engagement import comment_activity_parts
 from feedlens.plans.features import FEATURE_SEED, fit_bag_of_words
 from feedlens.plans.ingest import FLAT_POSTS_SQL
 from feedlens.plans.words import tokens_sql, word_cloud_records
-from feedlens.session import run_folder
+from feedlens.session import job_folder
 from feedlens.sinks import committed, write_once
 from feedlens.sources import responses as R
 from feedlens.sources.snapshots import POST_COLUMNS
@@ -68,10 +68,11 @@ def feed_analysis_run(
     spark: SparkSession,
     tables_dir: str,
     output_dir: str | None = None,
+    resume: bool = False,
     seed: int = FEATURE_SEED,
 ) -> DataFrame:
     """Run every step over ``feed_responses`` of ``tables_dir``; return the scaled feature table."""
-    steps = _Steps(spark, output_dir or run_folder(spark, "feed-analysis"))
+    steps = _Steps(spark, job_folder(spark, "feed-analysis", output_dir, resume))
     responses = read_responses(spark, tables_dir)
 
     checked = R.checked_responses(responses).persist(StorageLevel.MEMORY_AND_DISK)

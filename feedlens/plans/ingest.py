@@ -6,12 +6,12 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from feedlens.plans.common import write_table
-from feedlens.session import run_folder
+from feedlens.session import job_folder
 from feedlens.sources import responses as R
 from feedlens.sources.tables import read_responses
 
 
-def ingest_feed_responses(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+def ingest_feed_responses(spark: SparkSession, tables_dir: str, output_dir: str | None = None, resume: bool = False) -> DataFrame:
     """Validate landed responses, quarantine the invalid ones and write the numbered post table.
 
     Written to ``output_dir`` (by default a new folder under the checkpoint folder):
@@ -20,7 +20,7 @@ def ingest_feed_responses(spark: SparkSession, tables_dir: str, output_dir: str
     rerun and its content depends only on the input, so a rerun writes the same tables.
     Returns the post table as written.
     """
-    folder = output_dir or run_folder(spark, "ingest")
+    folder = job_folder(spark, "ingest", output_dir, resume)
     checked = R.checked_responses(read_responses(spark, tables_dir)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         write_table(R.invalid_responses_of(checked), folder, "invalid_responses")

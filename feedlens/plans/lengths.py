@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from feedlens.operators import lengths as L
 from feedlens.operators.distributions import approx_length_quantiles
 from feedlens.plans.common import materialized_posts, posts, with_posts, write_tables
-from feedlens.session import run_folder
+from feedlens.session import job_folder
 from feedlens.sources.snapshots import first_in_arrival_order, first_posts_in_arrival_order
 from feedlens.sources.tables import read_snapshots
 
@@ -16,13 +16,13 @@ def tenth_post(snapshots: DataFrame, n: int = 10) -> DataFrame:
     return L.nth_post_description(first_posts_in_arrival_order(snapshots, n), n)
 
 
-def text_length_report(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+def text_length_report(spark: SparkSession, tables_dir: str, output_dir: str | None = None, resume: bool = False) -> DataFrame:
     """Write the description-length report and return its summary statistics.
 
     Also written: the longest non-null description length, the posts that reach it, the
     histogram of lengths and the tenth post's description with both of its lengths.
     """
-    folder = output_dir or run_folder(spark, "text-lengths")
+    folder = job_folder(spark, "text-lengths", output_dir, resume)
     p = materialized_posts(spark, tables_dir, folder)
     parts = {
         "length_stats": L.length_stats(p, "description"),

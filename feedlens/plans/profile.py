@@ -7,18 +7,18 @@ from pyspark.sql import functions as F
 
 from feedlens.operators import profile as P
 from feedlens.plans.common import posts, with_posts, write_table, write_tables
-from feedlens.session import run_folder
+from feedlens.session import job_folder
 from feedlens.sources.snapshots import POST_COLUMNS, first_posts_in_arrival_order, post_table
 from feedlens.sources.tables import read_snapshots
 
 
-def post_profile_report(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+def post_profile_report(spark: SparkSession, tables_dir: str, output_dir: str | None = None, resume: bool = False) -> DataFrame:
     """Write the profile of the numbered post table and return the per-column profile.
 
     Also written: shape before and after dropping rows with any null, and the rows with a
     null message with their count.
     """
-    folder = output_dir or run_folder(spark, "post-profile")
+    folder = job_folder(spark, "post-profile", output_dir, resume)
     table = write_table(post_table(read_snapshots(spark, tables_dir)), folder, "post_table")
     missing = P.missing_rows(table, "message")
     parts = {
@@ -65,8 +65,7 @@ def first_posts(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
 
 
 def free_keyword_flags(spark: SparkSession, tables_dir: str, keyword: str = "free") -> DataFrame:
-    name = "is_free" if keyword == "free" else f"is_{keyword}"
-    return P.flag_keyword(posts(spark, tables_dir), "description", keyword, name).select("post_id", name)
+    return P.flag_keyword(posts(spark, tables_dir), "description", keyword, "is_free").select("post_id", "is_free")
 
 
 _NUMBERED_POSTS_SQL = """

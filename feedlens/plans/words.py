@@ -9,7 +9,7 @@ from feedlens.functions.text import ENGLISH_STOP_WORDS, sql_string_list
 from feedlens.operators import words as W
 from feedlens.operators.sketches import frequent_words
 from feedlens.plans.common import CURRENT_POSTS_SQL, posts, write_json_lines, write_table
-from feedlens.session import run_folder
+from feedlens.session import job_folder
 from feedlens.sources.tables import read_stop_words
 
 
@@ -23,18 +23,18 @@ def word_cloud_records(counts: DataFrame) -> DataFrame:
     return counts.select(F.to_json(F.struct(F.col("word").alias("text"), F.col("count").alias("value"))).alias("record"))
 
 
-def description_word_count_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+def description_word_count_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None, resume: bool = False) -> DataFrame:
     """Count every corpus word, write the counts and the word-cloud records (JSON Lines),
     and return the written counts."""
-    folder = output_dir or run_folder(spark, "description-word-counts")
+    folder = job_folder(spark, "description-word-counts", output_dir, resume)
     counts = write_table(W.word_counts(description_corpus_of(spark, tables_dir)), folder, "word_counts")
     write_json_lines(word_cloud_records(counts), folder, "word_cloud")
     return counts
 
 
-def export_word_cloud_records(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+def export_word_cloud_records(spark: SparkSession, tables_dir: str, output_dir: str | None = None, resume: bool = False) -> DataFrame:
     """Write the word-cloud records as JSON Lines and return them as read back from the files."""
-    folder = output_dir or run_folder(spark, "word-cloud")
+    folder = job_folder(spark, "word-cloud", output_dir, resume)
     records = word_cloud_records(W.word_counts(description_corpus_of(spark, tables_dir)))
     path = write_json_lines(records, folder, "word_cloud")
     return spark.read.text(path).withColumnRenamed("value", "record")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
@@ -39,3 +40,18 @@ def run_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a job, under the checkpoint folder."""
     base = checkpoint_dir(spark).rstrip("/")
     return f"{base}/feedlens-{name}-{uuid.uuid4().hex[:12]}"
+
+
+def job_folder(spark: SparkSession, name: str, output_dir: str | None = None, resume: bool = False) -> str:
+    """Where a run of a job writes: a new folder each time, so a run never returns another's output.
+
+    The folder lies in ``output_dir``, or under the checkpoint folder without one. To finish a
+    run that was stopped, pass its own folder as ``output_dir`` with ``resume``; what it had
+    committed is then reused.
+    """
+    if output_dir is None:
+        return run_folder(spark, name)
+    if resume:
+        return output_dir
+    started = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    return f"{output_dir.rstrip('/')}/run-{started}-{uuid.uuid4().hex[:6]}"

@@ -51,6 +51,17 @@ def write_once(df: DataFrame, path: str, fmt: str = "parquet") -> bool:
     return True
 
 
+def write_batch_once(batch: DataFrame, path: str) -> None:
+    """Write a streaming batch once; run a replayed one without writing, so that Spark saves its state."""
+    if not write_once(batch, path):
+        batch.write.format("noop").mode("overwrite").save()
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p = _path(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
 def latest_version(spark: SparkSession, table: str, prefix: str = "v=") -> str | None:
     """The committed ``<table>/v=<n>`` folder with the largest n, if any."""
     fs, root = _path(spark, table)

@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from feedlens.sinks import is_folder
+from feedlens.sources.tables import SCHEMAS, table_path
+
 
 def landing_stream(
     spark: SparkSession,
@@ -20,14 +25,9 @@ def landing_stream(
     return reader.parquet(folder)
 
 
-def run_until_caught_up(query, timeout_seconds: float | None = None) -> None:
-    """Block until the query has processed everything available, then stop it."""
-    try:
-        if timeout_seconds is None:
-            query.processAllAvailable()
-        else:
-            query.awaitTermination(timeout_seconds)
-    finally:
-        query.stop()
-    if query.exception() is not None:
-        raise query.exception()
+def table_stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Stream a landed table, whether it is one Parquet file or a folder of part files."""
+    path = table_path(tables_dir, name)
+    if is_folder(spark, path):
+        return landing_stream(spark, path, SCHEMAS[name])
+    return landing_stream(spark, tables_dir, SCHEMAS[name], os.path.basename(path))

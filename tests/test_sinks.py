@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from feedlens.plans import feed_run, ingest
+from feedlens.plans import archive, feed_run, ingest
 from feedlens.sinks import committed, latest_version, write_once
 from tests.compare import rows_of_spark, same_rows
 
@@ -37,8 +37,8 @@ def test_latest_version_skips_uncommitted(spark, scratch):
 
 def test_rerun_into_the_same_folder_gives_the_same_tables(spark, data_root, scratch):
     tables = os.path.join(data_root, "sf0.001")
-    first = rows_of_spark(ingest.ingest_feed_responses(spark, tables, output_dir=scratch))
-    again = rows_of_spark(ingest.ingest_feed_responses(spark, tables, output_dir=scratch))
+    first = rows_of_spark(ingest.ingest_feed_responses(spark, tables, output_dir=scratch, resume=True))
+    again = rows_of_spark(ingest.ingest_feed_responses(spark, tables, output_dir=scratch, resume=True))
     ok, msg = same_rows(first, again)
     assert ok, msg
 
@@ -48,12 +48,12 @@ def test_feed_run_resumes_after_a_partial_run(spark, data_root, scratch):
     reference = rows_of_spark(feed_run.feed_analysis_run(spark, tables, output_dir=os.path.join(scratch, "full")))
     # A stopped run that got as far as the post table: only those steps are committed.
     partial = os.path.join(scratch, "partial")
-    ingest.ingest_feed_responses(spark, tables, output_dir=os.path.join(partial, "unused"))
+    ingest.ingest_feed_responses(spark, tables, output_dir=os.path.join(partial, "unused"), resume=True)
     from feedlens.sources import responses as R
     from feedlens.sources.tables import read_responses
 
     write_once(R.ingest_posts(read_responses(spark, tables)), os.path.join(partial, "posts"))
-    resumed = rows_of_spark(feed_run.feed_analysis_run(spark, tables, output_dir=partial))
+    resumed = rows_of_spark(feed_run.feed_analysis_run(spark, tables, output_dir=partial, resume=True))
     ok, msg = same_rows(reference, resumed)
     assert ok, msg
     assert committed(spark, os.path.join(partial, "reports", "profile", "column_profile"))
@@ -64,5 +64,13 @@ def test_command_line_job(spark, data_root, scratch):
 
     out = os.path.join(scratch, "cli")
     main(["comment-report", "--tables", os.path.join(data_root, "sf0.001"), "--output", out])
-    assert committed(spark, os.path.join(out, "comment_shares"))
-    assert committed(spark, os.path.join(out, "top_posts"))
+    (run,) = os.listdir(out)
+    assert committed(spark, os.path.join(out, run, "comment_shares"))
+    assert committed(spark, os.path.join(out, run, "top_posts"))
+
+
+def test_a_second_run_sees_new_input(spark, data_root, scratch):
+    small, odd = (os.path.join(data_root, t) for t in ("sf0.001", "odd"))
+    first = archive.merge_feed_posts(spark, small, output_dir=scratch).count()
+    assert archive.merge_feed_posts(spark, odd, output_dir=scratch).count() > first
+    assert archive.merge_feed_posts(spark, small, output_dir=scratch).count() == first
