@@ -29,7 +29,7 @@ class TextEncoder:
     at most. Other vocabularies encode each text as a whole.
     """
 
-    def __init__(self, vocabulary: str, limit: int = 1 << 20):
+    def __init__(self, vocabulary: str, limit: int = 1 << 18):
         self.tokenizer, self.limit, self.ids = Tokenizer.from_str(vocabulary), limit, {}
         spaced, apart = self._encode(["A ab\n\tb, ", "a", "ab", "b", ",", " \r\n"]), slice(1, 5)
         self.by_word = spaced[0] == b"".join(spaced[apart]) and not spaced[5]
