@@ -96,7 +96,11 @@ def fit_min_max_ranges(spark: SparkSession, tables_dir: str, seed: int = FEATURE
 
 
 def bag_of_words_feature_job(
-    spark: SparkSession, tables_dir: str, output_dir: str | None = None, seed: int = FEATURE_SEED
+    spark: SparkSession,
+    tables_dir: str,
+    output_dir: str | None = None,
+    resume: bool = False,
+    seed: int = FEATURE_SEED,
 ) -> DataFrame:
     """Vectorize descriptions, split by seed, scale with training ranges and write it all.
 
