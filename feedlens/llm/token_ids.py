@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import struct
 from functools import lru_cache
 
+import numpy as np
 from tokenizers import Tokenizer
 
-_PUNCTUATION = bytes(c for c in range(33, 127) if not chr(c).isalnum())
+#: ASCII punctuation right after a letter or digit; the two never share a token.
+_MARK = re.compile(r"[!-/:-@\[-`{-~](?<=[^\W_].)")
 
 
 def read_vocabulary(path: str | None = None, name: str = "word_bpe_49k.json") -> str:
@@ -25,48 +29,63 @@ class TextEncoder:
     """Encodes UTF-8 texts to little-endian 32-bit ids.
 
     Where white space only separates words and case is ignored, as in word vocabularies, a text's
-    ids are those of its words in order. Words repeat, so their ids are kept, for ``limit`` words
-    at most. Other vocabularies encode each text as a whole.
+    ids are those of its words in order. Words repeat, so each call encodes its distinct words
+    once, and their ids are kept for later calls, for about ``limit`` words. Other vocabularies,
+    and texts that may hold a special token (``<|``), are encoded as a whole.
     """
 
-    def __init__(self, vocabulary: str, limit: int = 1 << 18):
+    def __init__(self, vocabulary: str, limit: int = 1 << 19):
         self.tokenizer, self.limit, self.ids = Tokenizer.from_str(vocabulary), limit, {}
         spaced, apart = self._encode(["A ab\n\tb, ", "a", "ab", "b", ",", " \r\n"]), slice(1, 5)
         self.by_word = spaced[0] == b"".join(spaced[apart]) and not spaced[5]
+        self.letters_pass = self._model_ids(b"ab") == spaced[2]
+        suffix = json.loads(vocabulary)["model"].get("end_of_word_suffix")
+        self.ends_word = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.ends_word[[i for token, i in self.tokenizer.get_vocab().items() if suffix and token.endswith(suffix)]] = True
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [_pack(e.ids) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    @staticmethod
-    def _parts(word: bytes) -> tuple[bytes, bytes]:
-        """A word without its last punctuation, in lower case, and that punctuation: they never share a token.
+    def _model_ids(self, word: bytes) -> bytes:
+        """Ids of a lower-case word of ASCII letters, which nothing but the model changes."""
+        return _pack([token.id for token in self.tokenizer.model.tokenize(word.decode())])
 
-        Words with ``<`` stay whole, as they may hold a special token.
-        """
-        core = word.rstrip(_PUNCTUATION)
-        if b"<" in word or not core or not (core[-1:].isalnum() or core[-4:].decode(errors="ignore")[-1:].isalpha()):
-            return word, b""
-        return core.lower(), word[len(core) :]
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """Ids of words of letters: encoded as one text, and cut where a token ends a word."""
+        (together,) = self._encode([" ".join(words)])
+        ends = (4 * np.flatnonzero(self.ends_word[np.frombuffer(together, "<u4")]) + 4).tolist()
+        if len(ends) != len(words):  # the vocabulary marks no ends, or splits one of these words
+            return self._encode(words)
+        return [together[start:end] for start, end in zip([0, *ends], ends)]
 
     def _learn(self, words: set[bytes]) -> None:
-        parts = {w: self._parts(w) for w in words}
-        new = list({p for pair in parts.values() for p in pair}.difference(self.ids))
-        self.ids.update(zip(new, self._encode([p.decode() for p in new])))
-        self.ids.update((w, self.ids[core] + self.ids[end]) for w, (core, end) in parts.items())
+        if len(self.ids) > self.limit:
+            self.ids = {w: self.ids[w] for w in words if w in self.ids}
+        new = words.difference(self.ids)
+        if self.letters_pass:
+            plain = {w for w in new if w.isalpha()}  # of bytes, so ASCII letters only
+            self.ids.update(zip(plain, map(self._model_ids, plain)))
+            new -= plain
+        new = [w.decode() for w in new]
+        letters, others = [w for w in new if w.isalpha()], [w for w in new if not w.isalpha()]
+        for start in range(0, len(letters), 4096):
+            some = letters[start : start + 4096]
+            self.ids.update(zip(map(str.encode, some), self._encode_words(some)))
+        self.ids.update(zip(map(str.encode, others), self._encode(others)))
 
     def __call__(self, texts: list[bytes | None]) -> list[bytes]:
+        texts = [t or b"" for t in texts]
         if not self.by_word:
-            return self._encode([(t or b"").decode() for t in texts])
-        return [self._by_word(t or b"") for t in texts]
-
-    def _by_word(self, text: bytes) -> bytes:
-        if len(self.ids) > self.limit:
-            self.ids.clear()
-        words = text.split()
-        new = set(words).difference(self.ids)
-        if new:
-            self._learn(new)
-        return b"".join(map(self.ids.__getitem__, words))
+            return self._encode([t.decode() for t in texts])
+        spaced = [None if b"<|" in t else _MARK.sub(r" \g<0>", t.lower().decode()).encode() for t in texts]
+        words = set()
+        for text in spaced:
+            words.update((text or b"").split())
+        self._learn(words)
+        return [
+            self._encode([t.decode()])[0] if text is None else b"".join(map(self.ids.__getitem__, text.split()))
+            for t, text in zip(texts, spaced)
+        ]
 
 
 @lru_cache(maxsize=2)
