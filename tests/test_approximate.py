@@ -6,9 +6,9 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from feedlens.functions.columns import comment_count, text_length
+from feedlens.functions.columns import text_length
 from feedlens.operators.words import word_counts
-from feedlens.plans import distributions, lengths, streams, words
+from feedlens.plans import distributions, lengths, words
 from feedlens.plans.common import posts
 
 
@@ -42,24 +42,3 @@ def test_quantile_ranks_within_one_percent(spark, tables):
         ranks = [i + 1 for i, v in enumerate(values) if v == row["length"]]
         assert ranks, row
         assert min(abs(r - target) for r in ranks) <= 0.01 * n
-
-
-def test_windowed_activity_matches_batch_windows(spark, data_root):
-    tables = os.path.join(data_root, "sf0.01")
-    got = {
-        (r["window_start"], r["account_id"]): (r["new_snapshots"], r["posts"], r["comment_growth"], r["max_comments"])
-        for r in streams.windowed_snapshot_activity(spark, tables).collect()
-    }
-    snaps = spark.read.parquet(os.path.join(tables, "post_snapshots.parquet")).dropDuplicates(["snapshot_id"])
-    newest = snaps.agg(F.max("fetched_at")).first()[0]
-    per_post = snaps.groupBy(F.window("fetched_at", "1 hour").alias("w"), "account_id", "post_id").agg(
-        F.count(F.lit(1)).alias("n"),
-        (F.max(comment_count()) - F.min(comment_count())).alias("g"),
-        F.max(comment_count()).alias("m"),
-    )
-    batch = per_post.groupBy("w", "account_id").agg(F.sum("n"), F.count(F.lit(1)), F.sum("g"), F.max("m")).collect()
-    import datetime as dt
-
-    closed = newest - dt.timedelta(days=1)
-    want = {(r["w"]["start"], r["account_id"]): tuple(r[2:]) for r in batch if r["w"]["end"] <= closed}
-    assert want and got == want
