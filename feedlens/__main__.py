@@ -33,13 +33,16 @@ JOBS = {
 def main(argv: list[str] | None = None) -> str:
     parser = argparse.ArgumentParser(prog="feedlens", description=__doc__.splitlines()[0])
     parser.add_argument("job", choices=sorted(JOBS), help="; ".join(f"{k}: {v[1]}" for k, v in JOBS.items()))
-    parser.add_argument("--tables", required=True, help="folder of <table>.parquet tables")
+    parser.add_argument("--tables", required=True, help="folder of <table>.parquet tables; responses may be JSON files in its folder feed_responses")
     parser.add_argument("--output", required=True, help="folder the job writes its outputs to")
     parser.add_argument("--resume", action="store_true", help="finish the run whose folder is --output")
+    parser.add_argument("--update", action="store_true", help="merge: start from the newest post table in --output")
     args = parser.parse_args(argv)
+    if args.update and args.job != "merge":
+        parser.error("--update is for merge")
     spark = SparkSession.builder.appName(f"feedlens-{args.job}").getOrCreate()
     job, _ = JOBS[args.job]
-    result = job(spark, args.tables, output_dir=args.output, resume=args.resume)
+    result = job(spark, args.tables, output_dir=args.output, resume=args.resume, **({"update": True} if args.update else {}))
     print(f"{args.job}: {result.count()} rows written under {args.output}")
     return args.output
 

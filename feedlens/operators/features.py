@@ -9,7 +9,7 @@ posts into vectors needs no shuffle.
 from __future__ import annotations
 
 from pyspark.ml.feature import CountVectorizerModel, MinMaxScaler, MinMaxScalerModel, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -44,13 +44,16 @@ def collect_terms(vocab: DataFrame) -> list[str]:
 
 
 def vectorizer(terms: list[str], words: str = "filtered_words", output: str = "bag_of_words") -> CountVectorizerModel:
-    if not terms:
-        raise ValueError("the vocabulary is empty: the corpus has no tokens")
     return CountVectorizerModel.from_vocabulary(terms, inputCol=words, outputCol=output)
 
 
 def bag_of_words(corpus: DataFrame, terms: list[str], words: str = "filtered_words", output: str = "bag_of_words") -> DataFrame:
-    """Per-row term counts over ``terms`` as a sparse vector; unknown tokens are ignored."""
+    """Per-row term counts over ``terms`` as a sparse vector; unknown tokens are ignored.
+
+    Without terms the vectors have length 0.
+    """
+    if not terms:
+        return corpus.withColumn(output, array_to_vector(F.array().cast("array<double>")))
     return vectorizer(terms, words, output).transform(corpus)
 
 
@@ -61,6 +64,8 @@ def as_array(column: str):
 def assemble_features(df: DataFrame, columns: list[str] | None = None, output: str = "features") -> DataFrame:
     """Assemble one feature vector from vector columns; one input passes through unchanged."""
     columns = columns or ["bag_of_words"]
+    if len(columns) == 1:
+        return df.withColumn(output, F.col(columns[0]))
     return VectorAssembler(inputCols=columns, outputCol=output, handleInvalid="error").transform(df)
 
 
@@ -112,12 +117,14 @@ def max_feature_value(df: DataFrame, column: str = "bag_of_words") -> DataFrame:
 
 
 def feature_ranges(train: DataFrame, column: str = "bag_of_words") -> DataFrame:
-    """Per feature index: least and greatest value over ``train``, implicit zeros counted.
+    """Per feature index: least and greatest value over ``train``, implicit zeros counted; no row without features.
 
     Spark ML's Summarizer is a mergeable aggregate: each task reduces its vectors to two
     vectors before the shuffle.
     """
-    summary = train.select(Summarizer.metrics("min", "max").summary(F.col(column)).alias("s"))
+    some = train.where(F.size(as_array(column)) > 0)
+    # Grouped, so that no rows give no summary instead of an error.
+    summary = some.groupBy(F.lit(1)).agg(Summarizer.metrics("min", "max").summary(F.col(column)).alias("s"))
     return summary.select(
         F.arrays_zip(vector_to_array(F.col("s.min")).alias("lo"), vector_to_array(F.col("s.max")).alias("hi")).alias("z")
     ).select(F.posexplode("z").alias("term_index", "r")).select(

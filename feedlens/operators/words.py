@@ -39,6 +39,16 @@ def corpus(df: DataFrame, column: str = "description", stop_words: list[str] | N
     return tokens(df, column).withColumn("filtered_words", remove_stop_words("words", stop_words))
 
 
+def frequent_words(df: DataFrame, words: str = "filtered_words", k: int = 100, tracked: int = 10_000) -> DataFrame:
+    """At most ``k`` (word, count) pairs with the largest estimated counts.
+
+    Spark's frequent-items sketch keeps about ``tracked`` counters a task, so no shuffle of all
+    words is needed. An estimate is off by at most 3.5 / ``tracked`` of all words.
+    """
+    top = df.select(F.explode(words).alias("word")).agg(F.expr(f"approx_top_k(word, {int(k)}, {int(tracked)})").alias("top"))
+    return top.select(F.inline("top")).select(F.col("item").alias("word"), "count")
+
+
 def word_counts(df: DataFrame, words: str = "filtered_words", keys: list[str] | None = None) -> DataFrame:
     """Occurrences of each token (the empty token included), optionally per ``keys``."""
     keys = keys or []

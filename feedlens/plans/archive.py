@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from feedlens.plans.common import CURRENT_POSTS_SQL, write_table
 from feedlens.plans.ingest import FLAT_POSTS_SQL
 from feedlens.session import job_folder
+from feedlens.sinks import latest_version
 from feedlens.sources import snapshots as S
-from feedlens.sources.responses import flatten_posts
+from feedlens.sources.responses import flatten_checked, with_validity
 from feedlens.sources.tables import read_responses, read_snapshots
 
 MERGED_POST_COLUMNS = [
@@ -68,24 +69,32 @@ def snapshot_candidates(snapshots: DataFrame) -> DataFrame:
 
 
 def response_candidates(responses: DataFrame) -> DataFrame:
-    return flatten_posts(responses).select(
+    # Copies of a response may stay here: the upsert keeps one row per post.
+    return flatten_checked(with_validity(responses)).select(
         *[c for c in MERGED_POST_COLUMNS if c != "source"],
         F.lit("response").alias("source"),
         "response_id",
     )
 
 
-def merge_feed_posts(spark: SparkSession, tables_dir: str, output_dir: str | None = None, resume: bool = False) -> DataFrame:
+def merge_feed_posts(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None, resume: bool = False, update: bool = False
+) -> DataFrame:
     """Upsert the posts of the landed feed responses into the post table of the archive.
 
     The merged table is written to ``output_dir`` (by default a new folder under the
-    checkpoint folder) and returned as written, without the helper ``response_id``.
+    checkpoint folder) and returned as written, without the helper ``response_id``. With
+    ``update``, the newest table merged into ``output_dir`` before is brought up to date: its
+    posts stay, unless a later state of them has come in.
     """
+    before = latest_version(spark, output_dir, "run-", "posts") if update and output_dir else None
     folder = job_folder(spark, "merged-posts", output_dir, resume)
     merged = upsert_posts(
         snapshot_candidates(read_snapshots(spark, tables_dir)),
         response_candidates(read_responses(spark, tables_dir)),
     )
+    if before:
+        merged = upsert_posts(spark.read.parquet(before), merged)
     return write_table(merged, folder, "posts").select(*MERGED_POST_COLUMNS)
 
 

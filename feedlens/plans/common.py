@@ -45,14 +45,17 @@ def write_tables(parts: dict[str, DataFrame], folder: str, parallelism: int = 4)
         return {name: f.result() for name, f in futures.items()}
 
 
-def materialized_posts(spark: SparkSession, tables_dir: str, folder: str) -> DataFrame:
-    """Write the current posts, with each post's earliest fetch, to ``folder/posts``.
+def materialized_posts(spark: SparkSession, tables_dir: str, folder: str, columns: list[str]) -> DataFrame:
+    """Write the ``columns`` of the current posts that a report needs to ``folder/posts``.
+
+    ``first_fetched_at``, a post's earliest fetch, is also available.
 
     Jobs with several outputs read this table instead of collapsing the archive once per
     output; writing it also cuts the lineage, so a lost executor never sends the job
     back to the raw archive.
     """
-    return write_table(posts_with_first_fetch(read_snapshots(spark, tables_dir)), folder, "posts")
+    table = posts_with_first_fetch if "first_fetched_at" in columns else current_posts
+    return write_table(table(read_snapshots(spark, tables_dir)).select(*columns), folder, "posts")
 
 
 # DuckDB: the current posts of the archive, shared by the oracle SQL of the queries.

@@ -20,7 +20,7 @@ def posting_date_parts(p: DataFrame) -> dict[str, DataFrame]:
 def posting_date_report(spark: SparkSession, tables_dir: str, output_dir: str | None = None, resume: bool = False) -> DataFrame:
     """Write posts per date, per exact created_time and per month; return posts per date."""
     folder = job_folder(spark, "posting-dates", output_dir, resume)
-    p = materialized_posts(spark, tables_dir, folder)
+    p = materialized_posts(spark, tables_dir, folder, ["post_id", "created_time"])
     return write_tables(posting_date_parts(p), folder)["posts_by_date"]
 
 

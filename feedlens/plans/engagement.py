@@ -35,7 +35,7 @@ def comment_activity_report(spark: SparkSession, tables_dir: str, output_dir: st
     session's checkpoint folder.
     """
     folder = job_folder(spark, "comment-activity", output_dir, resume)
-    p = materialized_posts(spark, tables_dir, folder)
+    p = materialized_posts(spark, tables_dir, folder, ["post_id", "created_time", "comment_count"])
     return write_tables(comment_activity_parts(p), folder)["comment_shares"]
 
 

@@ -31,14 +31,22 @@ class BagOfWords:
 
 
 def fit_bag_of_words(corpus: DataFrame, size: int = M.DEFAULT_VOCABULARY_SIZE) -> BagOfWords:
-    """Fit the vocabulary on ``corpus`` and vectorize it (one action: collecting the terms)."""
+    """Fit the vocabulary on ``corpus`` and vectorize it (one action: collecting the terms).
+
+    A corpus without words has an empty vocabulary and vectors of length 0.
+    """
     vocab = M.vocabulary(corpus, size)
     terms = M.collect_terms(vocab)
-    if not terms:
-        raise ValueError("the description corpus is empty: no post has a non-empty description")
     return BagOfWords(corpus, vocab, terms, M.bag_of_words(corpus, terms))
 
 
+def require_terms(bow: BagOfWords) -> BagOfWords:
+    """For jobs that learn from the features: fail if there are none."""
+    if not bow.terms:
+        raise ValueError("the description corpus is empty: no post has a description with words")
+    return bow
+
+
 def _bag(spark: SparkSession, tables_dir: str) -> BagOfWords:
     return fit_bag_of_words(description_corpus_of(spark, tables_dir))
 
@@ -80,13 +88,18 @@ def vector_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.vector_cells(_bag(spark, tables_dir).vectors, keep_zeros=True)
 
 
+def _both_splits(per_split: DataFrame) -> DataFrame:
+    """Add a row of nulls for a split without posts."""
+    both = per_split.sparkSession.createDataFrame([("train",), ("test",)], "split string")
+    return both.join(per_split, "split", "left")
+
+
 def split_max_feature(spark: SparkSession, tables_dir: str, seed: int = FEATURE_SEED) -> DataFrame:
     """Largest raw cell per split; both splits always appear, null for an empty one."""
     bow = _bag(spark, tables_dir)
     flagged = M.with_split(bow.vectors, seed)
     per_split = flagged.groupBy("split").agg(F.max(F.array_max(M.as_array("bag_of_words"))).alias("max_value"))
-    both = bow.corpus.sparkSession.createDataFrame([("train",), ("test",)], "split string")
-    return both.join(per_split, "split", "left")
+    return _both_splits(per_split)
 
 
 def fit_min_max_ranges(spark: SparkSession, tables_dir: str, seed: int = FEATURE_SEED) -> DataFrame:
@@ -118,7 +131,7 @@ def bag_of_words_feature_job(
 
 
 def _feature_job(corpus: DataFrame, folder: str, seed: int) -> DataFrame:
-    bow = fit_bag_of_words(corpus)
+    bow = require_terms(fit_bag_of_words(corpus))
     flagged = M.with_split(bow.vectors, seed)
     train = flagged.filter(F.col("split") == "train")
     model = M.fit_min_max(train)
@@ -132,7 +145,7 @@ def _feature_job(corpus: DataFrame, folder: str, seed: int) -> DataFrame:
     write_tables(
         {
             "matrix_shape": M.matrix_shape(bow.vectors, len(bow.terms)),
-            "split_sizes": sizes,
+            "split_sizes": _both_splits(sizes).fillna(0, ["n_rows"]),
             "vocabulary": bow.vocabulary,
         },
         folder,

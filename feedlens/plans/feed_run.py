@@ -30,7 +30,7 @@ from feedlens.operators import profile as P
 from feedlens.operators import words as W
 from feedlens.plans.dates import posting_date_parts
 from feedlens.plans.engagement import comment_activity_parts
-from feedlens.plans.features import FEATURE_SEED, fit_bag_of_words
+from feedlens.plans.features import FEATURE_SEED, fit_bag_of_words, require_terms
 from feedlens.plans.ingest import FLAT_POSTS_SQL
 from feedlens.plans.words import tokens_sql, word_cloud_records
 from feedlens.session import job_folder
@@ -123,7 +123,7 @@ def feed_analysis_run(
 
 
 def _scaled(corpus: DataFrame, seed: int) -> DataFrame:
-    bow = fit_bag_of_words(corpus)
+    bow = require_terms(fit_bag_of_words(corpus))
     flagged = M.with_split(bow.vectors, seed)
     model = M.fit_min_max(flagged.filter(F.col("split") == "train"))
     return M.scale_features(flagged, model).select(

@@ -23,7 +23,7 @@ def text_length_report(spark: SparkSession, tables_dir: str, output_dir: str | N
     histogram of lengths and the tenth post's description with both of its lengths.
     """
     folder = job_folder(spark, "text-lengths", output_dir, resume)
-    p = materialized_posts(spark, tables_dir, folder)
+    p = materialized_posts(spark, tables_dir, folder, ["post_id", "description", "first_fetched_at"])
     parts = {
         "length_stats": L.length_stats(p, "description"),
         "max_length": L.max_text_length(p, "description"),

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from feedlens.functions.text import ENGLISH_STOP_WORDS, sql_string_list
 from feedlens.operators import words as W
-from feedlens.operators.sketches import frequent_words
 from feedlens.plans.common import CURRENT_POSTS_SQL, posts, write_json_lines, write_table
 from feedlens.session import job_folder
 from feedlens.sources.tables import read_stop_words
@@ -74,7 +73,7 @@ def description_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_top_words(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
-    return frequent_words(description_corpus_of(spark, tables_dir), "filtered_words", k)
+    return W.frequent_words(description_corpus_of(spark, tables_dir), "filtered_words", k)
 
 
 _CLEAN = "lower(regexp_replace({c}, '[^a-zA-Z\\x{{0623}}-\\x{{064A}}\\x{{1F60A}}\\x{{1F603}}]', ' ', 'g'))"

@@ -62,8 +62,8 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
 
 
-def latest_version(spark: SparkSession, table: str, prefix: str = "v=") -> str | None:
-    """The committed ``<table>/v=<n>`` folder with the largest n, if any."""
+def latest_version(spark: SparkSession, table: str, prefix: str = "v=", inside: str = "") -> str | None:
+    """The committed ``<table>/v=<n>`` folder with the largest n, if any; ``inside`` is a folder within it."""
     fs, root = _path(spark, table)
     if not fs.exists(root):
         return None
@@ -72,7 +72,7 @@ def latest_version(spark: SparkSession, table: str, prefix: str = "v=") -> str |
         reverse=True,
     )
     for name in names:
-        candidate = os.path.join(table.rstrip("/"), name)
+        candidate = os.path.join(table.rstrip("/"), name, inside).rstrip("/")
         if committed(spark, candidate):
             return candidate
     return None

@@ -37,6 +37,11 @@ def current_posts(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def first_fetches(snapshots: DataFrame) -> DataFrame:
+    """Per post the earliest fetch over all its snapshots."""
+    return snapshots.groupBy("post_id").agg(F.min("fetched_at").alias("first_fetched_at"))
+
+
 def posts_with_first_fetch(snapshots: DataFrame) -> DataFrame:
     """Current posts plus ``first_fetched_at``, the earliest fetch over all snapshots of the post.
 
@@ -44,17 +49,19 @@ def posts_with_first_fetch(snapshots: DataFrame) -> DataFrame:
     per-post top-1, so neither moves more than one row per post and task; the two
     one-row-per-post sides are then joined on post_id.
     """
-    first = snapshots.groupBy("post_id").agg(F.min("fetched_at").alias("first_fetched_at"))
-    return current_posts(snapshots).join(first, "post_id")
+    return current_posts(snapshots).join(first_fetches(snapshots), "post_id")
 
 
 ARRIVAL_ORDER = ["first_fetched_at", "post_id"]
 
 
 def post_table(snapshots: DataFrame) -> DataFrame:
-    """The seven-column post table, numbered 1..N by earliest fetch, then post_id."""
-    numbered = number_rows(posts_with_first_fetch(snapshots), ARRIVAL_ORDER, "post_number")
-    return numbered.select(*POST_COLUMNS)
+    """The seven-column post table, numbered 1..N by earliest fetch, then post_id.
+
+    Only post ids and fetch times are numbered; the numbers are then joined to the posts.
+    """
+    numbers = number_rows(first_fetches(snapshots), ARRIVAL_ORDER, "post_number").select("post_id", "post_number")
+    return current_posts(snapshots).join(numbers, "post_id").select(*POST_COLUMNS)
 
 
 def first_in_arrival_order(posts: DataFrame, n: int) -> DataFrame:
@@ -72,11 +79,6 @@ def first_posts_in_arrival_order(snapshots: DataFrame, n: int) -> DataFrame:
     return first_in_arrival_order(posts_with_first_fetch(snapshots), n)
 
 
-def distinct_snapshots(snapshots: DataFrame) -> DataFrame:
-    """One row per snapshot_id: re-landed copies removed."""
-    return snapshots.dropDuplicates(["snapshot_id"])
-
-
 def duplicate_snapshot_rows(snapshots: DataFrame) -> DataFrame:
     """snapshot_ids that were landed more than once, with the number of copies."""
     return (

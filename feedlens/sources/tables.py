@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from feedlens.sinks import is_folder
+
 COMMENTS_TYPE = T.StructType(
     [T.StructField("summary", T.StructType([T.StructField("total_count", T.IntegerType())]))]
 )
@@ -90,7 +92,7 @@ def read_response_files(spark: SparkSession, path: str) -> DataFrame:
     account id comes from the body's top-level ``id`` and fetched_at/landed_at from the
     file's modification time. Files on disk carry no HTTP status, so it is 200.
     """
-    files = spark.read.option("wholetext", True).text(path)
+    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
     stamp = F.col("_metadata.file_modification_time")
     return files.select(
         F.col("_metadata.file_path").alias("response_id"),
@@ -108,6 +110,10 @@ def read_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed responses: the table ``feed_responses.parquet``, unless a folder ``feed_responses`` holds JSON files."""
+    pages = os.path.join(tables_dir, "feed_responses")
+    if is_folder(spark, pages):
+        return read_response_files(spark, pages)
     return read_table(spark, tables_dir, "feed_responses")
 
 

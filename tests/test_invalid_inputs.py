@@ -176,3 +176,20 @@ def test_random_split_and_sparse_cells(spark):
     assert train.join(test, "post_id").count() == 0
     assert M.vector_cells(df).count() == 90
     assert M.vector_cells(df, keep_zeros=False).count() == 30
+
+
+def test_feature_queries_without_descriptions(spark, scratch):
+    """Posts without a description give empty results, not errors; only the job fails."""
+    import datetime as dt
+
+    from feedlens.plans import features
+    from feedlens.sources.tables import SNAPSHOT_SCHEMA
+
+    at = dt.datetime(2024, 1, 1)
+    row = (1, "p", 1, at, at, "2024-01-01", "text", None, None, None)
+    spark.createDataFrame([row], SNAPSHOT_SCHEMA).write.parquet(f"{scratch}/post_snapshots.parquet")
+    for query in (features.bag_of_words_vectors, features.assemble_feature_vectors, features.vector_cells, features.fit_min_max_ranges):
+        assert query(spark, scratch).collect() == [], query.__name__
+    assert sorted(tuple(r) for r in features.split_max_feature(spark, scratch).collect()) == [("test", None), ("train", None)]
+    with pytest.raises(ValueError):
+        features.bag_of_words_feature_job(spark, scratch)

@@ -1,4 +1,4 @@
-"""Distributed numbering and the bounded-memory frequent-words summary, against brute force."""
+"""Distributed numbering and the frequent-words sketch, against brute force."""
 
 import collections
 import random
@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedlens.operators.numbering import number_rows
-from feedlens.operators.sketches import frequent_words
+from feedlens.operators.words import frequent_words
 
 
 @pytest.mark.parametrize("partitions", [1, 4, 8])
@@ -42,11 +42,11 @@ def test_frequent_words_error_bound(spark):
     df = spark.createDataFrame(docs, "filtered_words array<string>").repartition(6)
     exact = collections.Counter(w for (ws,) in docs for w in ws)
     total = sum(exact.values())
-    capacity = 200
-    got = {r["word"]: r["count"] for r in frequent_words(df, k=100, capacity=capacity).collect()}
+    tracked = 1000
+    got = {r["word"]: r["count"] for r in frequent_words(df, k=100, tracked=tracked).collect()}
     assert len(got) <= 100
     for word, count in exact.items():
         if count >= 0.01 * total:
             assert word in got
     for word, count in got.items():
-        assert exact[word] - total / (capacity + 1) <= count <= exact[word]
+        assert abs(count - exact[word]) <= 3.5 * total / tracked

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from feedlens.operators import profile as P
-from feedlens.plans import common, dates, engagement, words
+from feedlens.plans import common, dates, engagement, ingest, words
 from feedlens.sources.snapshots import current_posts
 from feedlens.sources.tables import read_snapshots
 
@@ -70,3 +70,17 @@ def test_distinct_estimates_use_sketches(spark, tables):
 
     text = plan(distributions.approx_distinct_text_counts(spark, tables))
     assert "hll_sketch_agg" in text and "ObjectHashAggregate" in text
+
+
+def test_reports_write_only_the_columns_they_need(spark, tables, scratch):
+    for job, name in ((engagement.comment_activity_report, "comments"), (dates.posting_date_report, "dates")):
+        folder = os.path.join(scratch, name)
+        job(spark, tables, output_dir=folder, resume=True)
+        assert not {"message", "description", "link"} & set(spark.read.parquet(os.path.join(folder, "posts")).columns)
+
+
+def test_bodies_are_not_shuffled_to_find_invalid_responses(spark, tables):
+    for query in (ingest.quarantine_invalid_responses, ingest.quarantine_invalid_posts, ingest.response_fetch_summary):
+        text = query(spark, tables)._jdf.queryExecution().executedPlan().toString()
+        below = text[text.index("Exchange hashpartitioning") :]
+        assert "parseJson" in below

@@ -1,5 +1,6 @@
 """Outputs are written once: reruns reuse them, nothing existing is removed."""
 
+import json
 import os
 
 import pytest
@@ -74,3 +75,31 @@ def test_a_second_run_sees_new_input(spark, data_root, scratch):
     first = archive.merge_feed_posts(spark, small, output_dir=scratch).count()
     assert archive.merge_feed_posts(spark, odd, output_dir=scratch).count() > first
     assert archive.merge_feed_posts(spark, small, output_dir=scratch).count() == first
+
+
+def test_merging_keeps_the_posts_of_earlier_merges(spark, data_root, scratch):
+    small, odd = (os.path.join(data_root, t) for t in ("sf0.001", "odd"))
+
+    def merge(tables):
+        return archive.merge_feed_posts(spark, tables, output_dir=scratch, update=True)
+
+    first, second = rows_of_spark(merge(small)), merge(odd)
+    alone = archive.merge_feed_posts(spark, odd)
+    ids = {r[0] for r in merge(small).select("post_id").collect()}
+    assert ids == {r[0] for r in alone.select("post_id").collect()} | {r[0] for r in archive.merge_feed_posts(spark, small).select("post_id").collect()}
+    assert first and same_rows(rows_of_spark(second), rows_of_spark(merge(odd)))[0]
+
+
+def test_ingest_starts_from_landed_json_files(spark, scratch):
+    from tests.edge_case import EDGE_POSTS
+
+    pages = os.path.join(scratch, "landed", "feed_responses", "2024-03-06")
+    os.makedirs(pages)
+    for name, posts in (("a", EDGE_POSTS[:5]), ("b", EDGE_POSTS[5:])):
+        with open(os.path.join(pages, f"{name}.json"), "w") as file:
+            json.dump({"id": "1", "posts": {"data": posts}}, file, indent=1)
+    with open(os.path.join(pages, "c.json"), "w") as file:
+        file.write('{"id": "1", "posts"')  # deliberately cut off for the test
+    out = ingest.ingest_feed_responses(spark, os.path.join(scratch, "landed"), output_dir=scratch + "/out").orderBy("post_number").collect()
+    assert [r["post_id"] for r in out] == [p["id"] for p in EDGE_POSTS]
+    assert [r["post_number"] for r in out] == list(range(1, 13))
