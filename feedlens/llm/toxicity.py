@@ -1,25 +1,28 @@
 """A convolutional text classifier for toxicity, trained in numpy.
 
-The beginnings of words, which inflected forms share, are hashed into an embedding table, filters of several widths run over the whole text,
-and each filter's largest response feeds a logistic output. Its weights are never negative, so
-words can only add to a score, and a text with little in it scores low. As filters are linear, their
-responses are sums of table rows, so scoring a word costs a few look-ups. The decision
-threshold is calibrated by language on rows kept from training; the language is guessed from
-the text's own function words, and the score is shifted so that 0.5 is the threshold.
+Whole words, and beside them their beginnings, which inflected forms share, are hashed into an
+embedding table; a word is the mean of its rows. Filters of several widths run over the whole
+text, and each filter's largest response feeds a logistic output. Its weights are never negative,
+so words can only add to a score, and a text with little in it scores low. As filters are linear,
+their responses are sums of one row for each word, and a word's row is computed once and kept. The
+decision threshold is calibrated by language on rows kept from training; the language is guessed
+from the text's own function words, and the score is shifted so that 0.5 is the threshold.
 """
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedlens.llm.texts import add_columns, plain_words, texts_of, word_hashes
 
-BUCKETS = 1 << 15
-STEM_BYTES = 4
+BUCKETS = 1 << 18
+#: Lengths in characters of the beginnings that are read beside the whole word.
+BEGINNINGS = range(3, 9)
 WIDTHS = (1, 2, 3)
 
 #: Frequent function words that tell the languages apart; other texts share one threshold.
@@ -30,11 +33,36 @@ FUNCTION_WORDS = {
     "es": "el los las y es en que una por con para del se lo como",
 }
 
+#: Chinese and Japanese characters (U+3000 to U+9FFF in UTF-8), which no spaces part into words.
+_UNSPACED = re.compile(rb"[\xe3-\xe9][\x80-\xbf]{2}")
+
+
+def words_of(text: bytes | None) -> list[bytes]:
+    """A text's plain words; each Chinese or Japanese character is a word."""
+    return plain_words(_UNSPACED.sub(rb" \g<0> ", text or b""))
+
+
+def rows_of(word: bytes) -> np.ndarray:
+    """Table rows of the whole word and of its beginnings, counted in characters; the word's end is marked."""
+    marked = word.decode(errors="replace") + ">"
+    return (word_hashes([marked, *(marked[:n] for n in BEGINNINGS if n < len(marked))]) % np.uint64(BUCKETS)).astype(np.int32)
 
-def word_buckets(text: bytes | None) -> np.ndarray:
-    """Table rows of a text's words, from 1; row 0 pads texts shorter than the widest filter."""
-    buckets = (word_hashes([w[:STEM_BYTES] for w in plain_words(text)]) % np.uint64(BUCKETS - 1) + np.uint64(1)).astype(np.int32)
-    return np.concatenate([buckets, np.zeros(max(WIDTHS) - 1 + (len(buckets) == 0), np.int32)])
+
+class Vocabulary(dict):
+    """Numbers words from 1 as they are looked up; ``rows`` has their table rows. 0 is no word."""
+
+    def __init__(self):
+        self.rows = [np.zeros(0, np.int32)]
+
+    def __missing__(self, word: bytes) -> int:
+        self[word] = number = len(self.rows)
+        self.rows.append(rows_of(word))
+        return number
+
+    def numbers(self, words: list[bytes]) -> np.ndarray:
+        """The words' numbers, then zeros, so that the widest filter fits at every word."""
+        found = np.fromiter(map(self.__getitem__, words), np.int32, len(words))
+        return np.concatenate([found, np.zeros(max(WIDTHS) - 1 + (len(found) == 0), np.int32)])
 
 
 class ConvolutionalClassifier:
@@ -42,55 +70,81 @@ class ConvolutionalClassifier:
 
     def __init__(self, size: int = 8, filters: int = 6, seed: int = 5):
         rng = np.random.default_rng(seed)
-        self.embeddings = rng.normal(0, 0.1, (BUCKETS, size)).astype(np.float32)
-        self.embeddings[0] = 0
+        self.embeddings = np.zeros((BUCKETS, size), np.float32)
         self.filters = {w: rng.normal(0, 0.5, (w, size, filters)).astype(np.float32) for w in WIDTHS}
         self.output = np.abs(rng.normal(0, 0.5, len(WIDTHS) * filters)).astype(np.float32)
         self.bias = np.float32(0)
         self.thresholds = np.zeros(len(FUNCTION_WORDS) + 1)
-        self.language = np.zeros((BUCKETS, len(FUNCTION_WORDS)), np.int32)
-        for column, words in enumerate(FUNCTION_WORDS.values()):
-            self.language[word_buckets(words.encode())[: -max(WIDTHS) + 1], column] = 1
 
-    def tables(self) -> dict[int, list[np.ndarray]]:
-        """What each word adds to the filters' responses at each place under them."""
-        return {w: [self.embeddings @ f for f in filters] for w, filters in self.filters.items()}
+    def vectors(self, word_rows: list[np.ndarray]) -> np.ndarray:
+        """The embedding of each word, given by its table rows: their mean, or 0 for no word."""
+        sizes = np.array([len(r) for r in word_rows])
+        found = np.zeros((len(word_rows), self.embeddings.shape[1]), np.float32)
+        if sizes.any():
+            starts = (np.cumsum(sizes) - sizes)[sizes > 0]
+            found[sizes > 0] = np.add.reduceat(self.embeddings[np.concatenate(word_rows)], starts) / sizes[sizes > 0, None]
+        return found
 
-    def pooled(self, words: np.ndarray, tables: dict[int, list[np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    def responses(self, vectors: np.ndarray) -> np.ndarray:
+        """What each word adds to the filters' responses, at each place under them."""
+        return vectors @ np.concatenate([place for filters in self.filters.values() for place in filters], axis=1)
+
+    def pooled(self, words: np.ndarray, responses: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Largest response of each filter over the text (at least 0), and where it is."""
-        n = len(words) - max(WIDTHS) + 1
+        n, count, column = len(words) - max(WIDTHS) + 1, self.output.size // len(WIDTHS), 0
+        rows = responses[words]
         best, places = [], []
-        for rows in tables.values():
-            response = rows[0][words[:n]]
-            for shift, row in enumerate(rows[1:], 1):
-                response = response + row[words[shift : shift + n]]
+        for width in WIDTHS:
+            response = rows[:n, column : column + count]
+            for shift in range(1, width):
+                response = response + rows[shift : shift + n, column + shift * count : column + (shift + 1) * count]
+            column += width * count
             at = response.argmax(axis=0)
             places.append(at)
-            best.append(response[at, np.arange(len(at))])
+            best.append(response[at, np.arange(count)])
         return np.maximum(np.concatenate(best), 0), np.concatenate(places)
 
-    def language_of(self, words: np.ndarray) -> int:
-        counts = self.language[words].sum(axis=0)
-        return int(counts.argmax()) if counts.max() > 0 else len(FUNCTION_WORDS)
+    def margin(self, words: np.ndarray, responses: np.ndarray) -> float:
+        return float(self.pooled(words, responses)[0] @ self.output + self.bias)
+
+    def score(self, margin: float, language: int) -> float:
+        return float(1 / (1 + np.exp(-np.clip(margin - self.thresholds[language], -30, 30))))
 
-    def margin(self, words: np.ndarray, tables: dict[int, list[np.ndarray]]) -> float:
-        return float(self.pooled(words, tables)[0] @ self.output + self.bias)
+    def _start_from_counts(self, texts: list[np.ndarray], labels: np.ndarray, word_rows: list[np.ndarray], least: float, prior: float) -> np.ndarray:
+        """Start each row at its log odds of being in toxic texts; returns which rows are in fewer than ``least`` texts.
 
-    def score(self, words: np.ndarray, tables: dict[int, list[np.ndarray]]) -> float:
-        shifted = self.margin(words, tables) - self.thresholds[self.language_of(words)]
-        return float(1 / (1 + np.exp(-np.clip(shifted, -30, 30))))
+        ``prior`` texts of the average kind are added to each row's own, which holds rare words back.
+        """
+        held = np.zeros((2, BUCKETS))
+        for text, label in zip(texts, labels):
+            held[int(label), np.unique(np.concatenate([word_rows[w] for w in np.unique(text)]))] += 1
+        share = labels.mean()
+        odds = np.log((held[1] + prior * share) / (held[0] + prior * (1 - share)) * (1 - share) / share)
+        rare = held.sum(axis=0) < least
+        odds[rare] = 0
+        self.embeddings[:, 0] = odds
+        for filters in self.filters.values():
+            filters[:, 0] = np.abs(filters[:, 0])
+        return rare
 
     def train(
-        self, texts: list[np.ndarray], labels: np.ndarray, epochs: int = 6, batch: int = 32, rate: float = 0.05, least_share: float = 0.004, seed: int = 3
+        self,
+        texts: list[np.ndarray],
+        labels: np.ndarray,
+        word_rows: list[np.ndarray],
+        epochs: int = 6,
+        batch: int = 32,
+        rate: float = 0.05,
+        least_share: float = 0.004,
+        prior: float = 10,
+        seed: int = 3,
     ) -> None:
         """Adagrad on the logistic loss; both classes weigh the same. Gradients flow through the largest responses.
 
-        Words in less than ``least_share`` of the texts say little about others: their rows stay zero.
+        ``texts`` are word numbers and ``word_rows`` has each word's table rows.
         """
         rng = np.random.default_rng(seed)
-        rare = np.bincount(np.concatenate([np.unique(t) for t in texts]), minlength=BUCKETS) < max(2, least_share * len(texts))
-        rare[0] = True
-        self.embeddings[rare] = 0
+        rare = self._start_from_counts(texts, labels, word_rows, max(2, least_share * len(texts)), prior)
         weight = np.where(labels == 1, 0.5 / max(labels.mean(), 1e-9), 0.5 / max(1 - labels.mean(), 1e-9))
         parameters = [self.embeddings, *self.filters.values(), self.output]
         squares = [np.full_like(p, 1e-3) for p in parameters]
@@ -98,13 +152,15 @@ class ConvolutionalClassifier:
         for _ in range(epochs):
             order = rng.permutation(len(texts))
             for start in range(0, len(order), batch):
-                tables = self.tables()
-                touched: list[np.ndarray] = []
-                changes: list[np.ndarray] = []
+                chosen = order[start : start + batch]
+                used, own_words = np.unique(np.concatenate([texts[i] for i in chosen]), return_inverse=True)
+                vectors = self.vectors([word_rows[w] for w in used])
+                responses = self.responses(vectors)
+                vector_steps = np.zeros_like(vectors)
                 filter_steps = {w: np.zeros_like(f) for w, f in self.filters.items()}
                 output_step, bias_step = np.zeros_like(self.output), 0.0
-                for i in order[start : start + batch]:
-                    values, places = self.pooled(texts[i], tables)
+                for i, words in zip(chosen, np.split(own_words, np.cumsum([len(texts[i]) for i in chosen])[:-1])):
+                    values, places = self.pooled(words, responses)
                     p = 1 / (1 + np.exp(-np.clip(values @ self.output + self.bias, -30, 30)))
                     error = np.float32((p - labels[i]) * weight[i] / batch)
                     output_step += error * values
@@ -113,31 +169,31 @@ class ConvolutionalClassifier:
                     for k, (w, filters) in enumerate(self.filters.items()):
                         own = slice(k * count, (k + 1) * count)
                         for shift in range(w):
-                            words = texts[i][places[own] + shift]
-                            filter_steps[w][shift] += self.embeddings[words].T * back[own]
-                            touched.append(words)
-                            changes.append(filters[shift].T * back[own, None])
-                rows, which = np.unique(np.concatenate(touched), return_inverse=True)
-                step = np.zeros((len(rows), self.embeddings.shape[1]), np.float32)
-                np.add.at(step, which, np.concatenate(changes))
-                step[rare[rows]] = 0
-                squares[0][rows] += step**2
-                self.embeddings[rows] -= rate * step / np.sqrt(squares[0][rows])
+                            at = words[places[own] + shift]
+                            filter_steps[w][shift] += vectors[at].T * back[own]
+                            np.add.at(vector_steps, at, filters[shift].T * back[own, None])
+                touched = np.flatnonzero(vector_steps.any(axis=1) & (used > 0))
+                if len(touched):
+                    changed = [word_rows[w] for w in used[touched]]
+                    sizes = np.array([len(c) for c in changed])
+                    rows, which = np.unique(np.concatenate(changed), return_inverse=True)
+                    step = np.zeros((len(rows), vectors.shape[1]), np.float32)
+                    np.add.at(step, which, np.repeat(vector_steps[touched] / sizes[:, None], sizes, axis=0))
+                    step[rare[rows]] = 0
+                    squares[0][rows] += step**2
+                    self.embeddings[rows] -= rate * step / np.sqrt(squares[0][rows])
                 for parameter, square, change in zip(parameters[1:], squares[1:], [*filter_steps.values(), output_step]):
                     square += change**2
                     parameter -= rate * change / np.sqrt(square)
                 np.maximum(self.output, 0, out=self.output)
                 self.bias -= np.float32(rate * bias_step)
 
-    def calibrate(self, texts: list[np.ndarray], labels: np.ndarray, toxic_share: float, least: int = 100) -> None:
+    def calibrate(self, margins: np.ndarray, languages: np.ndarray, labels: np.ndarray, toxic_share: float, least: int = 100) -> None:
         """Per language, the margin that gives the fewest errors; languages with few rows use the common one.
 
         ``toxic_share`` is the share of toxic documents among all, which the sample doesn't keep.
         """
         weights = np.where(labels == 1, toxic_share / max(labels.mean(), 1e-9), (1 - toxic_share) / max(1 - labels.mean(), 1e-9))
-        tables = self.tables()
-        margins = np.array([self.margin(t, tables) for t in texts])
-        languages = np.array([self.language_of(t) for t in texts])
         self.thresholds[:] = _fewest_errors(margins, labels, weights)
         for language in range(len(self.thresholds)):
             own = languages == language
@@ -145,6 +201,40 @@ class ConvolutionalClassifier:
                 self.thresholds[language] = _fewest_errors(margins[own], labels[own], weights[own])
 
 
+class Scorer:
+    """Scores texts with a trained classifier; the rows of words already seen are kept, up to ``most_words``."""
+
+    def __init__(self, model: ConvolutionalClassifier, most_words: int = 100_000):
+        self.model, self.most_words = model, most_words
+        self._forget()
+
+    def _forget(self) -> None:
+        self.vocabulary, self.done = Vocabulary(), 0
+        self.responses = np.zeros((1024, self.model.responses(self.model.embeddings[:1]).shape[1]), np.float32)
+        self.languages = np.zeros((1024, len(FUNCTION_WORDS)), np.int32)
+        for column, words in enumerate(FUNCTION_WORDS.values()):
+            self.languages[self.vocabulary.numbers(words.encode().split())[: -max(WIDTHS) + 1], column] = 1
+
+    def margin(self, text: bytes | None) -> tuple[float, int]:
+        """How toxic the text is, and its language."""
+        if len(self.vocabulary) > self.most_words:
+            self._forget()
+        words = self.vocabulary.numbers(words_of(text))
+        rows = self.vocabulary.rows
+        if self.done < len(rows):
+            if len(rows) > len(self.responses):
+                more = ((0, len(rows)), (0, 0))
+                self.responses, self.languages = np.pad(self.responses, more), np.pad(self.languages, more)
+            self.responses[self.done : len(rows)] = self.model.responses(self.model.vectors(rows[self.done :]))
+            rows[self.done :] = [None] * (len(rows) - self.done)  # no longer needed
+            self.done = len(rows)
+        counts = self.languages[words].sum(axis=0)
+        return self.model.margin(words, self.responses), int(counts.argmax()) if counts.max() > 0 else len(FUNCTION_WORDS)
+
+    def score(self, text: bytes | None) -> float:
+        return self.model.score(*self.margin(text))
+
+
 def _fewest_errors(margins: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> float:
     """The middle of the widest gap between margins among those with the fewest errors."""
     order = np.argsort(margins)
@@ -169,17 +259,20 @@ def train_toxicity_classifier(documents: DataFrame, labels: DataFrame, max_rows:
     chosen = known.where("toxic = 1").orderBy(*by_hash).limit(max_rows // 2)
     chosen = chosen.union(known.where("toxic = 0").orderBy(*by_hash).limit(max_rows // 2))
     rows = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")  # at most max_rows rows
-    fields = [T.StructField("words", T.ArrayType(T.IntegerType()))]
-    rows = add_columns(rows, fields, lambda: lambda batch: [[word_buckets(t) for t in texts_of(batch)]]).drop("text")
-    sample = sorted(rows.collect(), key=lambda r: (r["doc_id"], len(r["words"])))
-    texts, toxic = [np.array(r["words"], np.int32) for r in sample], np.array([r["toxic"] for r in sample])
+    rows = rows.withColumn("text", F.coalesce(F.col("text").cast("binary"), F.lit(b"")))
+    sample = sorted((r["doc_id"], bytes(r["text"]), r["toxic"]) for r in rows.collect())
+    toxic = np.array([label for _, _, label in sample])
     model = ConvolutionalClassifier()
-    kept = np.random.default_rng(11).random(len(texts)) < 0.2
+    kept = np.random.default_rng(11).random(len(sample)) < 0.2
     if len(set(toxic[~kept].tolist())) < 2:
         model.thresholds[:] = np.inf
         return model
-    model.train([t for t, k in zip(texts, kept) if not k], toxic[~kept])
-    model.calibrate([t for t, k in zip(texts, kept) if k], toxic[kept], counts[1] / (counts[0] + counts[1]))
+    vocabulary = Vocabulary()
+    model.train([vocabulary.numbers(words_of(text)) for (_, text, _), k in zip(sample, kept) if not k], toxic[~kept], vocabulary.rows)
+    scorer = Scorer(model)
+    found = [scorer.margin(text) for (_, text, _), k in zip(sample, kept) if k]
+    margins, languages = np.array(found).reshape(-1, 2).T
+    model.calibrate(margins, languages, toxic[kept], counts[1] / (counts[0] + counts[1]))
     return model
 
 
@@ -191,7 +284,7 @@ def score_toxicity(documents: DataFrame, model: ConvolutionalClassifier) -> Data
     sent = documents.sparkSession.sparkContext.broadcast(model)
 
     def start():
-        tables = sent.value.tables()
-        return lambda batch: [[sent.value.score(word_buckets(t), tables) for t in texts_of(batch)]]
+        scorer = Scorer(sent.value)
+        return lambda batch: [[scorer.score(t) for t in texts_of(batch)]]
 
     return add_columns(documents, [T.StructField("toxicity", T.DoubleType())], start)

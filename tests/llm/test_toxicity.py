@@ -2,7 +2,7 @@ import random
 
 import pytest
 
-from feedlens.llm.toxicity import score_toxicity, train_toxicity_classifier, word_buckets
+from feedlens.llm.toxicity import Vocabulary, score_toxicity, train_toxicity_classifier, words_of
 
 
 @pytest.fixture(scope="module")
@@ -38,4 +38,23 @@ def test_odd_texts_and_missing_labels(labelled, documents_of):
 
 
 def test_short_texts_are_padded():
-    assert len(word_buckets(b"")) == 3 and len(word_buckets(b"one two")) == 4
+    assert len(Vocabulary().numbers(words_of(b""))) == 3 and len(Vocabulary().numbers(words_of(b"one two"))) == 4
+
+
+def judged(spark, marks, count, texts):
+    """Which ``texts`` are toxic to a classifier trained on made-up documents; each holds one of its label's ``marks``."""
+    rng = random.Random(4)
+    rows = []
+    for i in range(count):
+        words = [f"w{rng.randrange(300)}" for _ in range(12)] + [marks[i % 2][i // 2 % len(marks[i % 2])]]
+        rows.append((i, " ".join(rng.sample(words, len(words))), i % 2))
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
+    asked = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    scored = score_toxicity(asked, train_toxicity_classifier(table.drop("toxic"), table.drop("text"))).collect()
+    return [r.toxicity >= 0.5 for r in sorted(scored, key=lambda r: r.doc_id)]
+
+
+def test_words_with_the_same_beginning_are_told_apart(spark):
+    clean, toxic = ["worth", "path", "idiom", "плохо", "天气"], ["worthless", "pathetic", "idiot", "плохиш", "天杀"]
+    found = judged(spark, (clean, toxic), 600, [f"w1 w2 {w} w3" for w in clean + toxic])
+    assert found == [False] * len(clean) + [True] * len(toxic)
