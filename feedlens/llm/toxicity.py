@@ -110,7 +110,7 @@ class ConvolutionalClassifier:
     def score(self, margin: float, language: int) -> float:
         return float(1 / (1 + np.exp(-np.clip(margin - self.thresholds[language], -30, 30))))
 
-    def _start_from_counts(self, texts: list[np.ndarray], labels: np.ndarray, word_rows: list[np.ndarray], least: float, prior: float) -> np.ndarray:
+    def _start_from_counts(self, texts: list[np.ndarray], labels: np.ndarray, word_rows: list[np.ndarray], least: int, prior: float) -> np.ndarray:
         """Start each row at its log odds of being in toxic texts; returns which rows are in fewer than ``least`` texts.
 
         ``prior`` texts of the average kind are added to each row's own, which holds rare words back.
@@ -135,7 +135,7 @@ class ConvolutionalClassifier:
         epochs: int = 6,
         batch: int = 32,
         rate: float = 0.05,
-        least_share: float = 0.004,
+        least: int = 2,
         prior: float = 10,
         seed: int = 3,
     ) -> None:
@@ -144,7 +144,7 @@ class ConvolutionalClassifier:
         ``texts`` are word numbers and ``word_rows`` has each word's table rows.
         """
         rng = np.random.default_rng(seed)
-        rare = self._start_from_counts(texts, labels, word_rows, max(2, least_share * len(texts)), prior)
+        rare = self._start_from_counts(texts, labels, word_rows, least, prior)
         weight = np.where(labels == 1, 0.5 / max(labels.mean(), 1e-9), 0.5 / max(1 - labels.mean(), 1e-9))
         parameters = [self.embeddings, *self.filters.values(), self.output]
         squares = [np.full_like(p, 1e-3) for p in parameters]

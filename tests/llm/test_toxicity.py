@@ -58,3 +58,9 @@ def test_words_with_the_same_beginning_are_told_apart(spark):
     clean, toxic = ["worth", "path", "idiom", "плохо", "天气"], ["worthless", "pathetic", "idiot", "плохиш", "天杀"]
     found = judged(spark, (clean, toxic), 600, [f"w1 w2 {w} w3" for w in clean + toxic])
     assert found == [False] * len(clean) + [True] * len(toxic)
+
+
+def test_insults_that_are_rare_in_a_large_sample_are_learnt(spark):
+    toxic = [f"{a}{b}zz" for a in "abcdefghijklm" for b in "nopqrstuvwxy"]  # each in about 10 of 3,000 texts
+    found = judged(spark, (["w0"], toxic), 3000, [f"w1 w2 {w} w3" for w in ["w4", *toxic]])
+    assert not found[0] and sum(found[1:]) >= 0.95 * len(toxic)
