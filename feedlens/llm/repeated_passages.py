@@ -1,10 +1,11 @@
 """Remove passages that an earlier document already holds.
 
 A window is ``width`` consecutive words. Consecutive windows that share a minimiser (the
-smallest word hash in the window) form a super-k-mer, which travels as one packed string of
+smallest hash of ``RUN`` consecutive words in the window) form a super-k-mer, which travels as one packed string of
 word codes to its minimiser's bucket, so a word is sent about three times instead of once
 for each of its windows. All copies of a window have the same minimiser and meet in one
-bucket, where sorting groups them exactly.
+bucket, where sorting groups them exactly. Windows whose minimiser is so frequent that it would
+fill a bucket travel one by one, each to the bucket of its own hash, where its copies meet too.
 
 Hot passages are reduced before they travel: of equal super-k-mers in one batch of
 documents only the smallest document's copy is sent, and the others are marked on the spot.
@@ -22,9 +23,11 @@ from pyspark.sql import types as T
 
 from feedlens.llm.decontamination import SPAN, merged_spans
 from feedlens.llm.id_filter import split_by_ids
-from feedlens.llm.texts import add_columns, spaced_words, texts_of, word_hashes
+from feedlens.llm.texts import add_columns, spaced_words, texts_of, window_hashes, word_hashes
 from feedlens.session import checkpoint_dir
 
+RUN = 3
+
 _PACKED = "bucket int, docs array<bigint>, starts array<int>, lengths array<int>, codes binary, known boolean"
 
 
@@ -46,7 +49,53 @@ def super_kmers(hashes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray,
     return minima[first], first, np.diff(np.append(first, len(minima))) + width - 1
 
 
-def _pack(batch: pa.RecordBatch, width: int, buckets: int) -> Iterator[tuple]:
+def minimised(hashes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Like ``super_kmers`` of a document's words, with minimisers over runs of ``RUN`` words."""
+    run = min(RUN, width)
+    minimiser, first, length = super_kmers(window_hashes(hashes, run), width - run + 1)
+    return minimiser, first, length + run - 1
+
+
+def dealt_strings(hashes: np.ndarray, width: int, hot: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Key, first word and number of words of what travels: super-k-mers, and single windows of ``hot`` minimisers."""
+    key, first, length = minimised(hashes, width)
+    split = np.isin(key, hot)
+    if not split.any():
+        return key, first, length
+    counts = length[split] - width + 1
+    windows = np.repeat(first[split] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+    return (
+        np.concatenate([key[~split], window_hashes(hashes, width)[windows]]),
+        np.concatenate([first[~split], windows]),
+        np.concatenate([length[~split], np.full(len(windows), width)]),
+    )
+
+
+def hot_minimisers(documents: DataFrame, width: int, buckets: int, one_in: int = 50) -> np.ndarray:
+    """Minimisers that hold over a quarter of a mean bucket's windows, judged by one document in ``one_in``.
+
+    The choice only balances the buckets: copies of a window meet whichever minimisers are chosen.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [minimised(word_hashes(spaced_words(t)), width) for t in texts_of(batch)]
+            if found:
+                keys, which = np.unique(np.concatenate([f[0] for f in found]), return_inverse=True)
+                windows = np.bincount(which, np.concatenate([f[2] for f in found]) - width + 1, len(keys)).astype(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(windows)], ["minimiser", "windows"])
+
+    sample = documents.where(F.pmod(F.xxhash64("doc_id"), F.lit(one_in)) == 0).select("text")
+    counts = sample.mapInArrow(count, "minimiser bigint, windows bigint").groupBy("minimiser").agg(F.sum("windows").alias("windows")).persist()
+    try:
+        total = counts.agg(F.sum("windows")).first()[0] or 0
+        rows = counts.where(F.col("windows") > max(10, total / (4 * buckets))).select("minimiser").collect()  # under 4 x buckets
+    finally:
+        counts.unpersist()
+    return np.array([r[0] for r in rows], np.int64).view(np.uint64)
+
+
+def _pack(batch: pa.RecordBatch, width: int, buckets: int, hot: np.ndarray) -> Iterator[tuple]:
     """The batch's super-k-mers by bucket; then the copies that are already known to repeat."""
     owner: dict[bytes, int] = {}
     found: list[list] = [[] for _ in range(buckets)]
@@ -55,8 +104,8 @@ def _pack(batch: pa.RecordBatch, width: int, buckets: int) -> Iterator[tuple]:
     for doc, text in sorted((r for r in rows if r[0] is not None), key=lambda r: r[0]):
         hashes = word_hashes(spaced_words(text))
         codes = (hashes >> np.uint64(32)).astype("<u4").tobytes()
-        minimiser, first, length = super_kmers(hashes, width)
-        for bucket, start, size in zip((minimiser % np.uint64(buckets)).tolist(), first.tolist(), length.tolist()):
+        key, first, length = dealt_strings(hashes, width, hot)
+        for bucket, start, size in zip((key % np.uint64(buckets)).tolist(), first.tolist(), length.tolist()):
             packed = codes[4 * start : 4 * (start + size)]
             if owner.setdefault(packed, doc) < doc:
                 repeated.append((doc, start, size, b""))
@@ -127,12 +176,13 @@ def repeated_spans(documents: DataFrame, width: int = 13) -> DataFrame:
     without an id are neither searched nor compared.
     """
     buckets = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot = hot_minimisers(documents, width, buckets)
     names = [f.split()[0] for f in _PACKED.split(", ")]
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         types = [pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.list_(pa.int32()), pa.binary(), pa.bool_()]
         for batch in batches:
-            for row in _pack(batch, width, buckets):
+            for row in _pack(batch, width, buckets, hot):
                 yield pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, types)], names)
 
     return (

@@ -1,6 +1,6 @@
 import numpy as np
 
-from feedlens.llm.repeated_passages import remove_repeated_passages, repeated_windows, super_kmers
+from feedlens.llm.repeated_passages import dealt_strings, hot_minimisers, minimised, remove_repeated_passages, repeated_windows, super_kmers
 
 
 def brute_force(documents, width):
@@ -47,3 +47,24 @@ def test_rows_without_an_id_lose_nothing(documents_of):
     rows = remove_repeated_passages(documents_of([(None, text), (None, text), (4, text), (9, text), (9, text)])).collect()
     assert sorted((r.doc_id or 0, r.n_removed) for r in rows) == [(0, 0), (0, 0), (4, 0), (9, 20), (9, 20)]
     assert remove_repeated_passages(documents_of([])).count() == 0
+
+
+def test_a_frequent_word_does_not_fill_a_bucket():
+    hashes = np.random.default_rng(6).integers(1 << 20, 1 << 63, 20_000).astype(np.uint64)
+    hashes[::10] = 1  # a frequent word with the smallest hash
+    _, counts = np.unique(minimised(hashes, 13)[0], return_counts=True)
+    assert counts.max() < 0.01 * counts.sum()
+
+
+def test_windows_of_a_hot_minimiser_are_dealt_one_by_one(documents_of):
+    # Made-up texts: one run of three words, in ever new surroundings.
+    texts = [" ".join(f"a{i}_{j} b{i}_{j} c{i}_{j} the same run" for j in range(30)) for i in range(300)]
+    hot = hot_minimisers(documents_of(enumerate(texts)), 13, 8, one_in=1)
+    assert len(hot) > 0
+    hashes = np.random.default_rng(7).integers(0, 1 << 60, 200).astype(np.uint64)
+    keys, first, length = minimised(hashes, 13)
+    split = dealt_strings(hashes, 13, keys[::2])
+    windows = [w for start, size in zip(*split[1:]) for w in range(start, start + size - 12)]
+    assert sorted(windows) == list(range(188)) and len(split[0]) > len(keys)
+    rows = remove_repeated_passages(documents_of(enumerate([*texts, texts[5]]))).collect()
+    assert [(r.doc_id, r.n_removed) for r in rows if r.n_removed] == [(300, 180)]
