@@ -22,9 +22,9 @@ _BASE_KEYWORDS = {"cc", "general", "reserved"}
 _VERSION = "(?: version)? v? ?"
 _LATER = "(?: or(?: at your option)?(?: any)? later(?: version)?)"
 
-#: Label, priority, keyword and signature. Signatures run over lower-case words with one space
+#: Label, priority, keyword and signature. A signature's every match holds the keyword. Signatures run over lower-case words with one space
 #: between them, so "Apache License, Version 2.0" reads "apache license version 2 0".
-SIGNATURES = (
+_STATEMENTS = (
     ("apache-1.0", 30, "apache", f"apache(?: software)? licen[cs]e{_VERSION}1 0"),
     ("apache-1.1", 30, "apache", f"apache(?: software)? licen[cs]e{_VERSION}1 1"),
     ("apache-2.0", 30, "apache", f"apache(?: software)? licen[cs]e{_VERSION}2(?: 0)?"),
@@ -39,7 +39,8 @@ SIGNATURES = (
     ("x11", 30, "x11", "x11 licen[cs]e"),
     ("isc", 30, "isc", "isc licen[cs]e"),
     ("isc", 20, "permission", "permission to use copy modify and or distribute this software for any purpose with or without fee"),
-    ("0bsd", 40, "bsd", "(?:zero clause bsd|bsd zero clause|0bsd)(?: licen[cs]e)?"),
+    ("0bsd", 40, "bsd", "(?:zero clause bsd|bsd zero clause)(?: licen[cs]e)?"),
+    ("0bsd", 40, "0bsd", "0bsd(?: licen[cs]e)?"),
     ("bsd-2-clause", 30, "bsd", "(?:simplified|freebsd|2 clause|two clause) bsd(?: licen[cs]e)?"),
     ("bsd-2-clause", 30, "bsd", "bsd 2 clause(?: licen[cs]e)?"),
     ("bsd-3-clause", 30, "bsd", "(?:new|modified|revised|3 clause|three clause) bsd(?: licen[cs]e)?"),
@@ -53,7 +54,8 @@ SIGNATURES = (
     ("agpl-3.0", 50, "affero", f"(?:gnu )?affero general public licen[cs]e{_VERSION}3(?: 0)?"),
     ("agpl", 40, "affero", "(?:gnu )?affero general public licen[cs]e"),
     ("agpl-3.0", 50, "agpl", f"agpl{_VERSION}3(?: 0)?"),
-    ("lgpl-2.0", 50, "lesser", f"(?:gnu )?(?:lesser|library) general public licen[cs]e{_VERSION}2(?: 0)?"),
+    ("lgpl-2.0", 50, "lesser", f"(?:gnu )?lesser general public licen[cs]e{_VERSION}2(?: 0)?"),
+    ("lgpl-2.0", 50, "library", f"(?:gnu )?library general public licen[cs]e{_VERSION}2(?: 0)?"),
     ("lgpl-2.1", 55, "lesser", f"(?:gnu )?lesser general public licen[cs]e{_VERSION}2 1"),
     ("lgpl-3.0", 50, "lesser", f"(?:gnu )?lesser general public licen[cs]e{_VERSION}3(?: 0)?"),
     ("lgpl", 40, "lesser", "(?:gnu )?lesser general public licen[cs]e"),
@@ -68,6 +70,16 @@ SIGNATURES = (
     ("gpl-any", 20, "general", "(?:gnu )?general public licen[cs]e"),
     ("gpl-2.0", 30, "gpl", f"(?:gnu )?gpl{_VERSION}2(?: 0)?"),
     ("gpl-3.0", 30, "gpl", f"(?:gnu )?gpl{_VERSION}3(?: 0)?"),
+    ("gpl-any", 20, "gpl", "(?:gnu )?gpl"),
+    ("lgpl", 20, "lgpl", "(?:gnu )?lgpl"),
+    ("agpl", 20, "agpl", "(?:gnu )?agpl"),
+    ("mpl", 20, "mpl", "under(?: the)?(?: terms of)?(?: the)? mpl"),
+    ("epl", 20, "epl", "under(?: the)?(?: terms of)?(?: the)? epl"),
+    ("mpl-1.0", 56, "mpl", f"(?:under(?: the)?(?: terms of)?(?: the)? )?mpl{_VERSION}1 0"),
+    ("mpl-1.1", 56, "mpl", f"(?:under(?: the)?(?: terms of)?(?: the)? )?mpl{_VERSION}1 1"),
+    ("mpl-2.0", 56, "mpl", f"(?:under(?: the)?(?: terms of)?(?: the)? )?mpl{_VERSION}2(?: 0)?"),
+    ("epl-1.0", 56, "epl", f"(?:under(?: the)?(?: terms of)?(?: the)? )?epl{_VERSION}1(?: 0)?"),
+    ("epl-2.0", 56, "epl", f"(?:under(?: the)?(?: terms of)?(?: the)? )?epl{_VERSION}2(?: 0)?"),
     ("gpl-2.0", 30, "gplv2", "gplv2"),
     ("gpl-3.0", 30, "gplv3", "gplv3"),
     ("lgpl-3.0", 30, "lgplv3", "lgplv3"),
@@ -143,13 +155,52 @@ SIGNATURES = (
     ("cc-by-nc-nd", 60, "creative", "creative commons attribution non ?commercial no ?deriv(?:ative)?s?"),
     ("cc-by", 40, "creative", "creative commons attribution"),
     ("creative-commons", 10, "creative", "creative commons(?: licen[cs]e)?"),
-    ("no-reuse", 30, "reproduced", "(?:may|must) not be (?:copied|reproduced)(?: or \\S+){0,3} without(?: prior)?(?: written)? (?:permission|consent)"),
+    ("no-reuse", 30, "reproduced", "(?:may|must) not be reproduced(?: or \\S+){0,3} without(?: prior)?(?: written)? (?:permission|consent)"),
+    ("no-reuse", 30, "copied", "(?:may|must) not be copied(?: or \\S+){0,3} without(?: prior)?(?: written)? (?:permission|consent)"),
     ("no-reuse", 30, "unauthorized", "unauthorized (?:copying|use|reproduction|distribution)"),
     ("proprietary", 20, "proprietary", "(?:proprietary and confidential|confidential and proprietary)"),
     ("copyright", 10, "copyright", "copyright(?: c)? (?:19|20)[0-9]{2}"),
     ("spdx", 10, "spdx", "spdx license identifier \\S+(?: [0-9]+)*"),
 )
 
+#: SPDX identifiers, found after "SPDX-License-Identifier:".
+SPDX_IDS = """
+    0BSD AFL-1.1 AFL-1.2 AFL-2.0 AFL-2.1 AFL-3.0 AGPL-1.0 AGPL-1.0-only AGPL-1.0-or-later AGPL-3.0 AGPL-3.0-only AGPL-3.0-or-later
+    Apache-1.0 Apache-1.1 Apache-2.0 APSL-1.0 APSL-1.1 APSL-1.2 APSL-2.0 Artistic-1.0 Artistic-1.0-Perl Artistic-1.0-cl8 Artistic-2.0
+    Beerware BlueOak-1.0.0 BSD-1-Clause BSD-2-Clause BSD-2-Clause-Patent BSD-2-Clause-Views BSD-3-Clause BSD-3-Clause-Attribution
+    BSD-3-Clause-Clear BSD-3-Clause-LBNL BSD-4-Clause BSD-4-Clause-UC BSD-Protection BSD-Source-Code BSL-1.0 BUSL-1.1 bzip2-1.0.6
+    CAL-1.0 CATOSL-1.1 CC0-1.0 CC-BY-1.0 CC-BY-2.0 CC-BY-2.5 CC-BY-3.0 CC-BY-4.0 CC-BY-NC-1.0 CC-BY-NC-2.0 CC-BY-NC-2.5 CC-BY-NC-3.0
+    CC-BY-NC-4.0 CC-BY-NC-ND-1.0 CC-BY-NC-ND-2.0 CC-BY-NC-ND-2.5 CC-BY-NC-ND-3.0 CC-BY-NC-ND-4.0 CC-BY-NC-SA-1.0 CC-BY-NC-SA-2.0
+    CC-BY-NC-SA-2.5 CC-BY-NC-SA-3.0 CC-BY-NC-SA-4.0 CC-BY-ND-1.0 CC-BY-ND-2.0 CC-BY-ND-2.5 CC-BY-ND-3.0 CC-BY-ND-4.0 CC-BY-SA-1.0
+    CC-BY-SA-2.0 CC-BY-SA-2.5 CC-BY-SA-3.0 CC-BY-SA-4.0 CDDL-1.0 CDDL-1.1 CDLA-Permissive-1.0 CDLA-Permissive-2.0 CDLA-Sharing-1.0
+    CECILL-1.0 CECILL-1.1 CECILL-2.0 CECILL-2.1 CECILL-B CECILL-C ClArtistic CPAL-1.0 CPL-1.0 CUA-OPL-1.0 curl ECL-1.0 ECL-2.0 EFL-1.0
+    EFL-2.0 Elastic-2.0 EPL-1.0 EPL-2.0 EUDatagrid EUPL-1.0 EUPL-1.1 EUPL-1.2 Fair FSFAP FTL GFDL-1.1 GFDL-1.1-only GFDL-1.1-or-later
+    GFDL-1.2 GFDL-1.2-only GFDL-1.2-or-later GFDL-1.3 GFDL-1.3-only GFDL-1.3-or-later GPL-1.0 GPL-1.0-only GPL-1.0-or-later GPL-2.0
+    GPL-2.0-only GPL-2.0-or-later GPL-3.0 GPL-3.0-only GPL-3.0-or-later HPND ICU IJG ImageMagick Intel IPA IPL-1.0 ISC JSON LGPL-2.0
+    LGPL-2.0-only LGPL-2.0-or-later LGPL-2.1 LGPL-2.1-only LGPL-2.1-or-later LGPL-3.0 LGPL-3.0-only LGPL-3.0-or-later Libpng libpng-2.0
+    LPL-1.0 LPL-1.02 LPPL-1.0 LPPL-1.1 LPPL-1.2 LPPL-1.3a LPPL-1.3c MirOS MIT MIT-0 MIT-CMU MIT-Modern-Variant MPL-1.0 MPL-1.1 MPL-2.0
+    MPL-2.0-no-copyleft-exception MS-PL MS-RL MulanPSL-1.0 MulanPSL-2.0 NASA-1.3 NCSA NPL-1.0 NPL-1.1 NTP ODbL-1.0 ODC-By-1.0 OFL-1.0
+    OFL-1.1 OLDAP-2.8 OpenSSL OSL-1.0 OSL-1.1 OSL-2.0 OSL-2.1 OSL-3.0 PDDL-1.0 PHP-3.0 PHP-3.01 PostgreSQL PSF-2.0 Python-2.0 QPL-1.0
+    RPL-1.1 RPL-1.5 Ruby SISSL Sleepycat SPL-1.0 SSPL-1.0 TCL Unicode-3.0 Unicode-DFS-2015 Unicode-DFS-2016 Unlicense UPL-1.0 Vim W3C
+    WTFPL X11 Xnet Zend-2.0 Zlib zlib-acknowledgement ZPL-1.1 ZPL-2.0 ZPL-2.1
+""".split()
+
+#: Families whose identifiers are also found on their own, as in "MPL-2.0".
+_FAMILIES = "afl agpl apsl busl cddl cecill cpal epl eupl gfdl gpl lgpl lppl mpl odbl ofl osl sspl zpl".split()
+
+
+def _spdx_signatures() -> tuple[tuple[str, int, str, str], ...]:
+    rows = []
+    for label in map(str.lower, SPDX_IDS):
+        words = label.replace("-", " ").replace(".", " ")
+        rows.append((label, 90, "spdx", f"spdx license identifier {words}"))
+        if words.split()[0] in _FAMILIES:
+            rows.append((label, 56, words.split()[0], words))
+    return tuple(rows)
+
+
+SIGNATURES = (*_STATEMENTS, *_spdx_signatures())
+
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _WORD_IN_ANY_CASE = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"

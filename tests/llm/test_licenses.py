@@ -48,3 +48,36 @@ def test_every_signature_holds_its_keyword():
 def test_no_python_on_the_executors(documents_of):
     plan = scan_licenses(documents_of(TEXTS.items()))._jdf.queryExecution().executedPlan().toString()
     assert not re.search("Python|Arrow|Pandas", plan)
+
+
+def examples(signature):
+    """Texts that a signature matches, with every alternative and with and without each optional part."""
+    if part := re.search(r"\(\?:([^()]*)\)(\?|\*|\{0,3\})?", signature):
+        choices = [*part[1].split("|"), *([""] if part[2] else [])]
+    elif part := re.search(r"([a-z ])\?", signature):
+        choices = [part[1], ""]
+    else:
+        plain = signature.replace("[cs]", "s").replace("[0-9]{2}", "20").replace("[0-9]+", "1").replace(r"\S+", "x")
+        return {plain}
+    return set().union(*(examples(signature[: part.start()] + c + signature[part.end() :]) for c in choices))
+
+
+def test_every_alternative_passes_its_gate():
+    for _, _, keyword, signature in SIGNATURES:
+        for text in examples(signature):
+            assert re.fullmatch(signature, text), (signature, text)
+            assert keyword in text.split(), (keyword, text)
+
+
+def test_short_names_and_identifiers(documents_of):
+    expected = {
+        "Released as 0BSD.": "0bsd",
+        "It may not be copied without permission": "no-reuse",
+        "GNU Library General Public License version 2": "lgpl-2.0",
+        "SPDX-License-Identifier: MIT": "mit",
+        "SPDX-License-Identifier: GPL-2.0-or-later": "gpl-2.0-or-later",
+        "released under the GPL": "gpl-any",
+        "under MPL-2.0": "mpl-2.0",
+    }
+    found = {r.text: [x.label for x in r.licenses] for r in scan_licenses(documents_of(enumerate(expected))).collect()}
+    assert found == {text: [label] for text, label in expected.items()}
