@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.llm.decontamination import find_benchmark_passages, hit_words
+from feedlens.llm.lexical_packing import pack_similar_documents
 from feedlens.llm.licenses import scan_licenses
 from feedlens.llm.neighbours import nearest_neighbours
 from feedlens.llm.packing import pack_documents
@@ -140,3 +141,8 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of each document without the passages that earlier documents hold."""
     cleaned = remove_repeated_passages(_texts(spark, tables_dir))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def similar_packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The place of every document in full training sequences, beside documents that share its words."""
+    return pack_similar_documents(_texts(spark, tables_dir))
