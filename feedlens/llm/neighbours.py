@@ -97,7 +97,7 @@ def nearest_neighbours(
     every: int = 20,
     k: int = 20,
     share: float = 0.5,
-    least: int = 2000,
+    extra: int = 200,
     centroids: int = 64,
     sample_rows: int = 20_000,
     block_rows: int = 16_384,
@@ -106,7 +106,7 @@ def nearest_neighbours(
 
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``, computed in double
     precision on the original vectors; ties go to the smaller ``vec_id``. For each query the
-    nearest ``share`` of the entries is ranked, and ``least`` at least. Vectors without clusters
+    nearest ``share`` of the entries is ranked, and ``extra`` more. Vectors without clusters
     need about half for a recall of 0.9; clustered ones need a few hundredths. The centroids
     are fitted on ``sample_rows`` vectors. Rows whose id or vector is null, whose vector is zero, holds
     a null or non-finite component, or differs in length from most others, take no part.
@@ -139,7 +139,7 @@ def nearest_neighbours(
 
     def with_radius(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            radius = [index.radius(q, max(least, int(share * count))) for q in _matrix(batch.column("query"))]
+            radius = [index.radius(q, extra + int(share * count)) for q in _matrix(batch.column("query"))]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(radius, pa.float64())], ["point", "query", "radius"])
 
     def rank(probes: pa.Table, found: pa.Table) -> pa.Table:

@@ -19,7 +19,7 @@ def test_exact_when_all_entries_are_ranked(spark):
     rows += [(i, rows[20][1]) for i in range(200, 260)]  # a very common vector
     odd = [(300, None), (320, [0.0] * 8), (340, [float("nan")] * 8), (360, [None] * 8), (380, [1.0, 2.0]), (400, [float("inf")] * 8), (None, [1.0] * 8)]
     table = spark.createDataFrame([(i, v, 1) for i, v in rows + odd], SCHEMA).repartition(4)
-    found = sorted(map(tuple, nearest_neighbours(table, k=20, block_rows=50).collect()))
+    found = sorted(map(tuple, nearest_neighbours(table, k=20, share=1, block_rows=50).collect()))
     assert [f[:3] for f in found] == [e[:3] for e in sorted(brute_force(rows, 20, 20))]
     np.testing.assert_allclose([f[3] for f in found], [e[3] for e in sorted(brute_force(rows, 20, 20))], rtol=1e-12)
 
@@ -29,7 +29,7 @@ def test_recall_with_part_of_the_entries(spark):
     centres = rng.normal(size=(12, 16))
     rows = [(i, (centres[i % 12] + 0.4 * rng.normal(size=16)).tolist()) for i in range(3000)]
     table = spark.createDataFrame([(i, v, 1) for i, v in rows], SCHEMA)
-    found = {(r.query_id, r.vec_id) for r in nearest_neighbours(table, every=50, share=0.2, least=100).collect()}
+    found = {(r.query_id, r.vec_id) for r in nearest_neighbours(table, every=50, share=0.2, extra=20).collect()}
     exact = {(q, i) for q, _, i, _ in brute_force(rows, 50, 20)}
     assert len(found & exact) >= 0.9 * len(exact)
 
@@ -48,3 +48,14 @@ def test_few_or_no_vectors(spark):
     assert nearest_neighbours(spark.createDataFrame([], SCHEMA)).count() == 0
     two = spark.createDataFrame([(0, [1.0, 0.0], 1), (1, [0.5, 0.5], 1)], SCHEMA)
     assert [tuple(r) for r in nearest_neighbours(two).collect()] == [(0, 1, 1, 0.5)]
+
+
+def test_recall_with_default_settings(spark):
+    """Vectors without clusters, the hardest case, in more than one table size."""
+    rng = np.random.default_rng(6)
+    for count in (400, 5000):
+        rows = [(i, rng.normal(size=32).tolist()) for i in range(count)]
+        table = spark.createDataFrame([(i, v, 1) for i, v in rows], SCHEMA)
+        found = {(r.query_id, r.vec_id) for r in nearest_neighbours(table).collect()}
+        exact = {(q, i) for q, _, i, _ in brute_force(rows, 20, 20)}
+        assert 0.9 * len(exact) <= len(found & exact)
