@@ -188,17 +188,17 @@ class ConvolutionalClassifier:
                 np.maximum(self.output, 0, out=self.output)
                 self.bias -= np.float32(rate * bias_step)
 
-    def calibrate(self, margins: np.ndarray, languages: np.ndarray, labels: np.ndarray, toxic_share: float, least: int = 100) -> None:
-        """Per language, the margin that gives the fewest errors; languages with few rows use the common one.
+    def calibrate(self, margins: np.ndarray, languages: np.ndarray, labels: np.ndarray, toxic_share: float, shared: float = 100) -> None:
+        """Per language, the margin that gives the fewest errors.
+
+        All rows together count for each language as ``shared`` rows of its own, so a threshold moves
+        away from the common one as a language gets rows.
 
         ``toxic_share`` is the share of toxic documents among all, which the sample doesn't keep.
         """
         weights = np.where(labels == 1, toxic_share / max(labels.mean(), 1e-9), (1 - toxic_share) / max(1 - labels.mean(), 1e-9))
-        self.thresholds[:] = _fewest_errors(margins, labels, weights)
         for language in range(len(self.thresholds)):
-            own = languages == language
-            if own.sum() >= least and 0 < labels[own].sum() < own.sum():
-                self.thresholds[language] = _fewest_errors(margins[own], labels[own], weights[own])
+            self.thresholds[language] = _fewest_errors(margins, labels, weights * ((languages == language) + shared / max(len(labels), 1)))
 
 
 class Scorer:
