@@ -21,8 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.llm.texts import blocks, texts_of
-from feedlens.llm.token_ids import read_vocabulary, text_encoder
+from feedlens.llm.token_ids import encoded_blocks, read_vocabulary
 from feedlens.session import run_folder
 
 SKETCH = 16  # tokens kept of each document to choose its shard by
@@ -120,9 +119,9 @@ def _encoded(documents: DataFrame, end_id: int, vocabulary: str) -> DataFrame:
     sent = documents.sparkSession.sparkContext.broadcast(vocabulary)
 
     def encode_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end, distinct = text_encoder(sent.value), end_id.to_bytes(4, "little"), Distinct()
-        for batch in blocks(batches):
-            ids, sketches = [text + end for text in encode(texts_of(batch))], []
+        end, distinct = end_id.to_bytes(4, "little"), Distinct()
+        for batch, texts in encoded_blocks(batches, sent.value):
+            ids, sketches = [text + end for text in texts], []
             for text in ids:
                 terms = distinct(np.frombuffer(text, "<u4")[:-1])
                 if len(terms) > SKETCH:

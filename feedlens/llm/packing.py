@@ -18,8 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedlens.llm.texts import blocks, texts_of
-from feedlens.llm.token_ids import read_vocabulary, text_encoder
+from feedlens.llm.token_ids import encoded_blocks, read_vocabulary
 from feedlens.session import checkpoint_dir
 
 
@@ -79,10 +78,10 @@ def token_pieces(documents: DataFrame, capacity: int, end_id: int, vocabulary: s
     sent = documents.sparkSession.sparkContext.broadcast(read_vocabulary(vocabulary))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = text_encoder(sent.value), end_id.to_bytes(4, "little")
-        for batch in blocks(batches):
+        end = end_id.to_bytes(4, "little")
+        for batch, texts in encoded_blocks(batches, sent.value):
             rows = []
-            for doc, ids in zip(batch.column("doc_id").to_pylist(), encode(texts_of(batch))):
+            for doc, ids in zip(batch.column("doc_id").to_pylist(), texts):
                 ids += end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at : at + 4 * capacity]

@@ -31,8 +31,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedlens.llm.texts import blocks, texts_of
-from feedlens.llm.token_ids import read_vocabulary, text_encoder
+from feedlens.llm.token_ids import encoded_blocks, read_vocabulary
 
 _SCHEMA = {
     "part": pa.int32(), "start": pa.int64(), "n_ids": pa.int64(), "id_bytes": pa.int32(), "ids": pa.binary(),
@@ -84,7 +83,7 @@ def write_token_files(documents: DataFrame, folder: str, end_id: int, vocabulary
     sent = documents.sparkSession.sparkContext.broadcast(text)
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = text_encoder(sent.value), end_id.to_bytes(4, "little")
+        end = end_id.to_bytes(4, "little")
         part, start, docs, ids, ends = TaskContext.get().partitionId(), 0, [], [], []
 
         def segment() -> pa.RecordBatch:
@@ -93,8 +92,8 @@ def write_token_files(documents: DataFrame, folder: str, end_id: int, vocabulary
             row = (part, start, len(whole), packed.itemsize, packed.tobytes(), docs, *EliasFano.encode(np.array(ends)))
             return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, _SCHEMA.values())], list(_SCHEMA))
 
-        for batch in blocks(batches):
-            for doc, coded in zip(batch.column("doc_id").to_pylist(), encode(texts_of(batch))):
+        for batch, texts in encoded_blocks(batches, sent.value):
+            for doc, coded in zip(batch.column("doc_id").to_pylist(), texts):
                 coded += end
                 if ids and ends[-1] + len(coded) // 4 > segment_ids:
                     yield segment()

@@ -6,11 +6,15 @@ import json
 import os
 import re
 import struct
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
+from feedlens.llm.texts import blocks, texts_of
+
 #: ASCII punctuation right after a letter or digit; the two never share a token.
 _MARK = re.compile(r"[!-/:-@\[-`{-~](?<=[^\W_].)")
 
@@ -34,7 +38,7 @@ class TextEncoder:
     and texts that may hold a special token (``<|``), are encoded as a whole.
     """
 
-    def __init__(self, vocabulary: str, limit: int = 1 << 19):
+    def __init__(self, vocabulary: str, limit: int = 1 << 18):
         self.tokenizer, self.limit, self.ids = Tokenizer.from_str(vocabulary), limit, {}
         spaced, apart = self._encode(["A ab\n\tb, ", "a", "ab", "b", ",", " \r\n"]), slice(1, 5)
         self.by_word = spaced[0] == b"".join(spaced[apart]) and not spaced[5]
@@ -71,7 +75,9 @@ class TextEncoder:
         for start in range(0, len(letters), 4096):
             some = letters[start : start + 4096]
             self.ids.update(zip(map(str.encode, some), self._encode_words(some)))
-        self.ids.update(zip(map(str.encode, others), self._encode(others)))
+        for start in range(0, len(others), 4096):
+            some = others[start : start + 4096]
+            self.ids.update(zip(map(str.encode, some), self._encode(some)))
 
     def __call__(self, texts: list[bytes | None]) -> list[bytes]:
         texts = [t or b"" for t in texts]
@@ -88,7 +94,17 @@ class TextEncoder:
         ]
 
 
-@lru_cache(maxsize=2)
-def text_encoder(vocabulary: str) -> TextEncoder:
-    """The worker's encoder for a vocabulary; it lives as long as the worker, over many tasks."""
-    return TextEncoder(vocabulary)
+_of_worker = lru_cache(maxsize=1)(TextEncoder)
+
+
+def encoded_blocks(batches: Iterator[pa.RecordBatch], vocabulary: str) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
+    """A task's batches in blocks of bounded size, each with the ids of its texts.
+
+    The vocabulary stays loaded for the worker's later tasks; the ids of words seen don't.
+    """
+    encoder = _of_worker(vocabulary)
+    try:
+        for batch in blocks(batches):
+            yield batch, encoder(texts_of(batch))
+    finally:
+        encoder.ids = {}
