@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedlens.llm.texts import add_columns, plain_words, texts_of
+from feedlens.session import checkpoint_dir
 
 SPAN = T.StructType([T.StructField("start", T.LongType()), T.StructField("end", T.LongType())])
 _WORD = re.compile("[^\\x00-\\x2f\\x3a-\\x40\\x5b-\\x60\\x7b-\\x7f]+")  # as in plain_words, in any case
@@ -191,27 +192,48 @@ def _blocks(benchmark: DataFrame, block_words: int) -> Iterator[list[tuple[str |
     yield block
 
 
-def find_benchmark_passages(
-    documents: DataFrame, benchmark: DataFrame, window: int = 10, shard_words: int = 1 << 20, block_words: int = 1 << 22
-) -> DataFrame:
-    """``documents`` with the passages they share with ``benchmark`` (``item_id``, ``text``).
+def _merged(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Sorted ranges that cover the same words and don't touch."""
+    merged = []
+    for start, end in sorted(ranges):
+        if merged and start <= merged[-1][1]:
+            start, end = merged[-1][0], max(merged.pop()[1], end)
+        merged.append((start, end))
+    return merged
 
-    A passage is ``window`` consecutive words of an item, or the whole of a shorter item.
-    Adds ``n_words``, ``hit_spans`` (merged word ranges, end exclusive, in order) and
-    ``hit_items`` (sorted distinct ids, as strings). A null or empty text has no words and no
-    hits; items without words match nothing; an item without an id marks its spans but is not
-    listed; repeated items count once. Columns of these names are replaced, others are kept.
+
+def _without(text: str, spans: list[tuple[int, int]]) -> str:
+    """The text with each range of words cut to one space."""
+    words = [m.span() for m in _WORD.finditer(text)]
+    starts = [0, *(words[end - 1][1] for _, end in spans)]
+    ends = [*(words[start][0] for start, _ in spans), len(text)]
+    return " ".join(text[a:b] for a, b in zip(starts, ends))
+
+
+def _find(documents: DataFrame, benchmark: DataFrame, window: int, shard_words: int, block_words: int, cut: bool) -> DataFrame:
+    """``documents`` with ``n_words``, ``hit_spans`` and ``hit_items``; with ``cut``, hits are cut out of ``text``.
+
+    Each block of benchmark items has a pass of its own; its result is checkpointed and the block
+    freed before the next one starts.
     """
+    checkpoint_dir(documents.sparkSession)
+    sc = documents.sparkSession.sparkContext
     fields = [
         T.StructField("n_words", T.LongType()),
         T.StructField("hit_spans", T.ArrayType(SPAN)),
         T.StructField("hit_items", T.ArrayType(T.StringType())),
     ]
-    found = documents
-    for number, block in enumerate(_blocks(benchmark, block_words)):
-        phrases = documents.sparkSession.sparkContext.broadcast(Phrases(block, window))
-
-        def start(phrases=phrases):
+    found, phrases, coming = documents, None, _blocks(benchmark, block_words)
+    block = next(coming)
+    while block is not None:
+        following = next(coming, None)
+        last, again = following is None, phrases is not None
+        if again:
+            found = found.checkpoint()
+            phrases.destroy()
+        phrases = sc.broadcast(Phrases(block, window))
+
+        def start(phrases=phrases, last=last, again=again):
             def compute(batch: pa.RecordBatch) -> list:
                 spans, items, counts, shard, size = [], [], [], [], 0
                 for text in [*texts_of(batch), False]:
@@ -224,49 +246,50 @@ def find_benchmark_passages(
                         shard.append(words)
                         counts.append(len(words))
                         size += len(words)
-                return [counts, [[{"start": a, "end": b} for a, b in s] for s in spans], items]
+                if again:
+                    earlier = batch.column("_earlier_spans").to_pylist()
+                    spans = [_merged([*own, *((s["start"], s["end"]) for s in before)]) for own, before in zip(spans, earlier)]
+                    items = [sorted({*own, *before}) for own, before in zip(items, batch.column("_earlier_items").to_pylist())]
+                columns = [counts, [[{"start": a, "end": b} for a, b in s] for s in spans], items]
+                if cut and last:
+                    columns.append([_without(t.as_py(), s) if s else t.as_py() for t, s in zip(batch.column("text"), spans)])
+                return columns
 
             return compute
 
-        earlier = found
-        if number:
-            earlier = found.withColumnsRenamed({"hit_spans": "_earlier_spans", "hit_items": "_earlier_items"})
-        found = add_columns(earlier, fields, start)
-        if number:
-            found = found.withColumns(
-                {
-                    "hit_spans": merged_spans(F.concat("_earlier_spans", "hit_spans")),
-                    "hit_items": F.array_sort(F.array_union("_earlier_items", "hit_items")),
-                }
-            ).drop("_earlier_spans", "_earlier_items")
+        earlier = found.withColumnsRenamed({"hit_spans": "_earlier_spans", "hit_items": "_earlier_items"}) if again else found
+        text = [T.StructField("text", T.StringType())] if cut and last else []
+        found = add_columns(earlier, [*fields, *text], start)
+        if again:
+            found = found.drop("_earlier_spans", "_earlier_items")
+        block = following
     return found
 
 
-def remove_benchmark_passages(documents: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
+def find_benchmark_passages(
+    documents: DataFrame, benchmark: DataFrame, window: int = 10, shard_words: int = 1 << 18, block_words: int = 1 << 22
+) -> DataFrame:
+    """``documents`` with the passages they share with ``benchmark`` (``item_id``, ``text``).
+
+    A passage is ``window`` consecutive words of an item, or the whole of a shorter item.
+    Adds ``n_words``, ``hit_spans`` (merged word ranges, end exclusive, in order) and
+    ``hit_items`` (sorted distinct ids, as strings). A null or empty text has no words and no
+    hits; items without words match nothing; an item without an id marks its spans but is not
+    listed; repeated items count once. Columns of these names are replaced, others are kept.
+    """
+    return _find(documents, benchmark, window, shard_words, block_words, cut=False)
+
+
+def remove_benchmark_passages(
+    documents: DataFrame, benchmark: DataFrame, window: int = 10, shard_words: int = 1 << 18, block_words: int = 1 << 22
+) -> DataFrame:
     """``documents`` without the passages they share with ``benchmark``, each cut to one space.
 
     Documents without hits stay as they are, empty ones included. A document of which no word
     is left is dropped.
     """
-    kept = documents.columns
-
-    def start():
-        def compute(batch: pa.RecordBatch) -> list:
-            texts = []
-            for text, spans in zip(batch.column("text").to_pylist(), batch.column("hit_spans").to_pylist()):
-                if spans:
-                    words = [m.span() for m in _WORD.finditer(text)]
-                    starts = [0, *(words[s["end"] - 1][1] for s in spans)]
-                    ends = [*(words[s["start"]][0] for s in spans), len(text)]
-                    text = " ".join(text[a:b] for a, b in zip(starts, ends))
-                texts.append(text)
-            return [texts]
-
-        return compute
-
-    found = find_benchmark_passages(documents, benchmark, window)
-    left = found.where((F.size("hit_spans") == 0) | (hit_words("hit_spans") < F.col("n_words")))
-    return add_columns(left, [T.StructField("text", T.StringType())], start).select(*kept)
+    found = _find(documents, benchmark, window, shard_words, block_words, cut=True)
+    return found.where((F.size("hit_spans") == 0) | (hit_words("hit_spans") < F.col("n_words"))).select(*documents.columns)
 
 
 def merged_spans(spans):

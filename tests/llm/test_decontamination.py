@@ -4,7 +4,7 @@ import re
 import numpy as np
 import pytest
 
-from feedlens.llm.decontamination import FMIndex, Phrases, find_benchmark_passages
+from feedlens.llm.decontamination import FMIndex, Phrases, find_benchmark_passages, remove_benchmark_passages
 
 WORD = re.compile("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+")
 
@@ -65,3 +65,12 @@ def test_empty_tables_and_clashing_columns(spark, documents_of):
 
 def test_repeated_items_are_one(spark):
     assert Phrases([(b"1", b"a b"), (b"2", b"A, b")], 10).items == [[b"1", b"2"]]
+
+
+@pytest.mark.parametrize("block_words", [1 << 20, 5])
+def test_passages_are_cut_out(spark, documents_of, block_words):
+    benchmark = spark.createDataFrame([(1, "b c d"), (2, "x y"), (3, "D e")], "item_id bigint, text string")
+    texts = {1: "A b, C  d! e f.", 2: "x Y", 3: "nothing here", 4: None, 5: "", 6: "x y? and (X y)"}
+    clean = remove_benchmark_passages(documents_of(texts.items()), benchmark, block_words=block_words)
+    assert {r.doc_id: r.text for r in clean.collect()} == {1: "A   f.", 3: "nothing here", 4: None, 5: "", 6: " ? and ( )"}
+    assert clean.columns == documents_of([]).columns
