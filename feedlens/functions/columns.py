@@ -36,6 +36,16 @@ def post_date(created_time: str | Column = "created_time") -> Column:
     return F.when(well_formed, head.try_cast("date"))
 
 
+def created_at(created_time: str | Column = "created_time") -> Column:
+    """The instant that an API creation time states, written exactly as ``yyyy-mm-ddThh:mm:ss+hhmm``.
+
+    The offset may be at most 18 hours; an impossible date or any other form gives null.
+    """
+    c = _col(created_time)
+    written = c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}[+-][0-9]{4}\z")
+    return F.when(written, F.concat(F.substring(c, 1, 22), F.lit(":"), F.substring(c, 23, 2)).try_cast("timestamp"))
+
+
 def text_length(text: str | Column) -> Column:
     """Length in Unicode code points; null text counts as 0."""
     return F.length(F.coalesce(_col(text), F.lit(""))).cast("int")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 # Characters that survive cleaning (Java and RE2 syntax alike).
 KEPT_CHARACTERS = r"a-zA-Z\x{0623}-\x{064A}\x{1F60A}\x{1F603}"
 CLEANING_PATTERN = f"[^{KEPT_CHARACTERS}]"
+LETTER_BREAK_PATTERN = r"[^a-zA-Z\x{0623}-\x{064A}]+"
 ARABIC_LETTER_PATTERN = r"[\x{0623}-\x{064A}]"
 
 # Spark's default English stop-word list (pyspark.ml.feature.StopWordsRemover,
@@ -56,6 +57,11 @@ def tokenize(cleaned: str | Column, keep_empty: bool = True) -> Column:
     return words
 
 
+def letter_words(*texts: str | Column) -> Column:
+    """The longest runs of Latin (a-z) and Arabic letters in the texts, in order, with A-Z lower-cased."""
+    return F.array_remove(F.split(F.lower(F.regexp_replace(F.concat_ws(" ", *texts), LETTER_BREAK_PATTERN, " ")), " "), "")
+
+
 def remove_stop_words(words: str | Column, stop_words: list[str] | None = None) -> Column:
     """Drop stop words from a token array, keeping order and repeats."""
     stop = ENGLISH_STOP_WORDS if stop_words is None else list(stop_words)

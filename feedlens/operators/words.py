@@ -123,3 +123,61 @@ def arabic_word_counts(tokenized: DataFrame, stop_list: DataFrame, words: str =
     exploded = tokenized.select(F.explode(words).alias("word")).filter(has_arabic_letter("word"))
     counts = exploded.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
     return counts.join(stop_list, "word", "left_anti")
+
+
+def trending_words(df: DataFrame, k: int = 10, words: str = "filtered_words") -> DataFrame:
+    """Per month, the ``k`` words whose share of the posts rose most since the calendar month before.
+
+    ``df`` has ``date``; posts without one are left out, and so are months that follow one without
+    posts. Within a month all shares have the same two denominators, so gains are compared as whole
+    numbers, without rounding. Ties go to the first word in code-point order.
+    """
+    month = (F.year("date") * 12 + F.month("date") - 1).alias("month")
+    dated = df.where(F.col("date").isNotNull()).select(month, F.array_remove(F.array_distinct(words), "").alias("words"))
+    sizes = dated.groupBy("month").agg(F.count(F.lit(1)).alias("size"))
+    counts = dated.select("month", F.explode("words").alias("word")).groupBy("month", "word").agg(F.count(F.lit(1)).alias("posts"))
+    # Each count serves its own month and, as the earlier one, the next.
+    own = counts.select("month", "word", "posts", F.lit(0).cast("long").alias("earlier"))
+    as_earlier = counts.select((F.col("month") + 1).alias("month"), "word", F.lit(0).cast("long").alias("posts"), F.col("posts").alias("earlier"))
+    both = own.unionByName(as_earlier).groupBy("month", "word").agg(F.sum("posts").alias("posts"), F.sum("earlier").alias("earlier"))
+    known = sizes.join(sizes.select((F.col("month") + 1).alias("month"), F.col("size").alias("earlier_size")), "month")
+
+    def product(a: str, b: str):
+        return F.col(a).cast("decimal(18,0)") * F.col(b).cast("decimal(18,0)")
+
+    order = Window.partitionBy("month").orderBy(F.desc("gain"), "word")
+    return (
+        both.join(known, "month")
+        .withColumn("gain", product("posts", "earlier_size") - product("earlier", "size"))
+        .where("gain > 0")
+        .withColumn("rank", F.row_number().over(order).cast("int"))
+        .where(F.col("rank") <= k)
+        .select(
+            F.floor(F.col("month") / 12).cast("int").alias("year"),
+            (F.col("month") % 12 + 1).cast("int").alias("month"),
+            "rank",
+            "word",
+            "posts",
+            (F.col("posts") / F.col("size")).alias("share"),
+            (F.col("earlier") / F.col("earlier_size")).alias("previous_share"),
+        )
+    )
+
+
+def word_pair_scores(df: DataFrame, words: str = "filtered_words") -> DataFrame:
+    """How often each word is followed by each other one, against what chance would give.
+
+    ``expected`` is the number of pairs if words were followed by others at random, and ``score`` the
+    difference in standard deviations. Empty tokens are no words. Pairs are counted before
+    they are joined with the totals of their words, so frequent words move once for each pair.
+    """
+    kept = df.select(F.array_remove(words, "").alias("w")).where(F.size("w") > 1)
+    pairs = F.arrays_zip(F.slice("w", 1, F.size("w") - 1).alias("first_word"), F.slice("w", 2, F.size("w") - 1).alias("second_word"))
+    counts = kept.select(F.inline(pairs)).toDF("first_word", "second_word").groupBy("first_word", "second_word").agg(F.count(F.lit(1)).alias("pair_count"))
+    first = counts.groupBy("first_word").agg(F.sum("pair_count").alias("as_first"))
+    second = counts.groupBy("second_word").agg(F.sum("pair_count").alias("as_second"))
+    total = counts.agg(F.sum("pair_count")).scalar()
+    expected = F.col("as_first").cast("double") * F.col("as_second") / total
+    return counts.join(first, "first_word").join(second, "second_word").select(
+        "first_word", "second_word", "pair_count", expected.alias("expected"), ((F.col("pair_count") - expected) / F.sqrt("pair_count")).alias("score")
+    )

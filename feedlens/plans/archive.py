@@ -37,6 +37,15 @@ def description_edits(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.description_edits(read_snapshots(spark, tables_dir))
 
 
+def post_state_history(spark: SparkSession, tables_dir: str, output_dir: str | None = None, resume: bool = False) -> DataFrame:
+    """Write every state of every post with the time it was valid, and return the table as written.
+
+    :func:`feedlens.sources.snapshots.posts_as_of` gives the post table of any time from it.
+    """
+    folder = job_folder(spark, "post-states", output_dir, resume)
+    return write_table(S.post_states(read_snapshots(spark, tables_dir)), folder, "post_states")
+
+
 def upsert_posts(existing: DataFrame, incoming: DataFrame) -> DataFrame:
     """Upsert ``incoming`` posts into ``existing`` by post_id: the latest fetched_at wins.
 
@@ -121,6 +130,19 @@ FROM candidates
 QUALIFY row_number() OVER (PARTITION BY post_id
                            ORDER BY fetched_at DESC, (source = 'response') DESC, response_id DESC NULLS LAST) = 1"""
 
+POST_STATE_HISTORY_SQL = """
+WITH seen AS (
+  SELECT post_id, fetched_at, account_id, created_time, message, description, link,
+         CAST(COALESCE(comments.summary.total_count, 0) AS INTEGER) AS comment_count
+  FROM post_snapshots QUALIFY row_number() OVER (PARTITION BY post_id, fetched_at ORDER BY snapshot_id DESC) = 1),
+marked AS (
+  SELECT *, row(account_id, created_time, message, description, link, comment_count) AS state,
+         row_number() OVER w AS nth, lag(row(account_id, created_time, message, description, link, comment_count)) OVER w AS before
+  FROM seen WINDOW w AS (PARTITION BY post_id ORDER BY fetched_at))
+SELECT post_id, fetched_at AS valid_from, lead(fetched_at) OVER (PARTITION BY post_id ORDER BY fetched_at) AS valid_to,
+       account_id, created_time, message, description, link, comment_count
+FROM (SELECT * FROM marked WHERE nth = 1 OR state IS DISTINCT FROM before)"""
+
 DESCRIPTION_EDITS_SQL = """
 WITH obs AS (SELECT DISTINCT ON (snapshot_id) post_id, snapshot_id, fetched_at, description FROM post_snapshots),
 ranked AS (

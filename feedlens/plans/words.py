@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from feedlens.functions.text import ENGLISH_STOP_WORDS, sql_string_list
 from feedlens.operators import words as W
-from feedlens.plans.common import CURRENT_POSTS_SQL, posts, write_json_lines, write_table
+from feedlens.operators.dates import with_date
+from feedlens.plans.common import CURRENT_POSTS_SQL, POST_DATE_SQL, posts, write_json_lines, write_table
 from feedlens.session import job_folder
 from feedlens.sources.tables import read_stop_words
 
@@ -76,6 +77,16 @@ def approx_top_words(spark: SparkSession, tables_dir: str, k: int = 100) -> Data
     return W.frequent_words(description_corpus_of(spark, tables_dir), "filtered_words", k)
 
 
+def trending_words(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The description words that gained most in each month, against the month before."""
+    return W.trending_words(with_date(description_corpus_of(spark, tables_dir)), k)
+
+
+def word_pair_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How strongly neighbouring description words belong together."""
+    return W.word_pair_scores(description_corpus_of(spark, tables_dir))
+
+
 _CLEAN = "lower(regexp_replace({c}, '[^a-zA-Z\\x{{0623}}-\\x{{064A}}\\x{{1F60A}}\\x{{1F603}}]', ' ', 'g'))"
 _STOP = sql_string_list(ENGLISH_STOP_WORDS)
 
@@ -137,3 +148,22 @@ DESCRIPTION_TOKEN_COUNTS_SQL = _over_corpus("""
 SELECT post_id, CAST(len(words) AS INTEGER) AS tokens, CAST(len(filtered_words) AS INTEGER) AS kept,
        CAST(len(list_filter(words, lambda w: w = '')) AS INTEGER) AS empty_tokens
 FROM corpus""")
+
+TRENDING_WORDS_SQL = _over_corpus(f"""
+SELECT m // 12 AS year, m % 12 + 1 AS month, CAST(rank AS INTEGER) AS rank, word, posts, posts / size AS share, earlier / earlier_size AS previous_share
+FROM (SELECT c.m, c.word, c.posts, s.size, COALESCE(b.posts, 0) AS earlier, e.size AS earlier_size,
+             row_number() OVER (PARTITION BY c.m ORDER BY c.posts * e.size - COALESCE(b.posts, 0) * s.size DESC, c.word) AS rank,
+             c.posts * e.size > COALESCE(b.posts, 0) * s.size AS rose
+      FROM counted c JOIN sizes s ON s.m = c.m JOIN sizes e ON e.m = c.m - 1 LEFT JOIN counted b ON b.m = c.m - 1 AND b.word = c.word)
+WHERE rose AND rank <= 10""", extra_ctes=f"""
+dated AS (SELECT post_id, year(d) * 12 + month(d) - 1 AS m FROM (SELECT post_id, {POST_DATE_SQL} AS d FROM posts) WHERE d IS NOT NULL),
+sizes AS (SELECT m, count(*) AS size FROM dated JOIN corpus USING (post_id) GROUP BY m),
+counted AS (SELECT m, word, count(DISTINCT post_id) AS posts
+            FROM (SELECT post_id, unnest(filtered_words) AS word FROM corpus) JOIN dated USING (post_id) WHERE word <> '' GROUP BY m, word)""")
+
+WORD_PAIR_SCORES_SQL = _over_corpus("""
+SELECT a AS first_word, b AS second_word, n AS pair_count, e AS expected, (n - e) / sqrt(n) AS score
+FROM (SELECT a, b, n, sum(n) OVER (PARTITION BY a) * sum(n) OVER (PARTITION BY b) / sum(n) OVER () AS e FROM pairs)""", extra_ctes="""
+pairs AS (SELECT w[i] AS a, w[i + 1] AS b, count(*) AS n
+          FROM (SELECT w, unnest(range(1, len(w))) AS i FROM (SELECT list_filter(filtered_words, lambda x: x <> '') AS w FROM corpus))
+          GROUP BY a, b)""")

@@ -40,7 +40,8 @@ def write_once(df: DataFrame, path: str, fmt: str = "parquet") -> bool:
     if fs.exists(target):
         raise FileExistsError(f"{path} exists but holds no committed output; write to another folder")
     parent, name = os.path.split(path)
-    staging = os.path.join(parent, f"_staging-{name}-{uuid.uuid4().hex[:12]}")
+    # Readers of the parent folder skip names that begin with "_", but not those with "=" in them.
+    staging = os.path.join(parent, f"_staging-{name.replace('=', '-')}-{uuid.uuid4().hex[:12]}")
     df.write.format(fmt).mode("errorifexists").save(staging)
     fs.mkdirs(target.getParent())
     _, staged = _path(spark, staging)
@@ -51,6 +52,18 @@ def write_once(df: DataFrame, path: str, fmt: str = "parquet") -> bool:
     return True
 
 
+def save_model_once(model, path: str) -> None:
+    """Save a Spark ML model to ``path`` unless one is there; like tables, models are renamed into place."""
+    spark = SparkSession.active()
+    fs, target = _path(spark, path)
+    if fs.exists(target):
+        return
+    staging = f"{os.path.dirname(path)}/_staging-{os.path.basename(path)}-{uuid.uuid4().hex[:12]}"
+    model.write().save(staging)
+    if not fs.rename(_path(spark, staging)[1], target) and not fs.exists(target):
+        raise OSError(f"could not move {staging} to {path}")
+
+
 def write_batch_once(batch: DataFrame, path: str) -> None:
     """Write a streaming batch once; run a replayed one without writing, so that Spark saves its state."""
     if not write_once(batch, path):
@@ -62,8 +75,11 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
 
 
-def latest_version(spark: SparkSession, table: str, prefix: str = "v=", inside: str = "") -> str | None:
-    """The committed ``<table>/v=<n>`` folder with the largest n, if any; ``inside`` is a folder within it."""
+def latest_version(spark: SparkSession, table: str, prefix: str = "v=", inside: str = "", before: str | None = None) -> str | None:
+    """The committed ``<table>/v=<n>`` folder with the largest n, if any; ``inside`` is a folder within it.
+
+    With ``before``, the path of a version, only earlier ones count.
+    """
     fs, root = _path(spark, table)
     if not fs.exists(root):
         return None
@@ -72,6 +88,8 @@ def latest_version(spark: SparkSession, table: str, prefix: str = "v=", inside:
         reverse=True,
     )
     for name in names:
+        if before and name >= os.path.basename(before):
+            continue
         candidate = os.path.join(table.rstrip("/"), name, inside).rstrip("/")
         if committed(spark, candidate):
             return candidate

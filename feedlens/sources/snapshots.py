@@ -152,3 +152,32 @@ def description_edits(snapshots: DataFrame) -> DataFrame:
         F.length(F.col("last.description")).cast("int").alias("last_length"),
         F.coalesce(F.col("last.description").endswith(" (edited)"), F.lit(False)).alias("marked_edited"),
     )
+
+
+STATE_VALUES = ["account_id", "created_time", "message", "description", "link", "comment_count"]
+
+
+def post_states(snapshots: DataFrame) -> DataFrame:
+    """Every state of every post with the time it was valid: ``valid_from`` included, ``valid_to`` not.
+
+    A state lasts from the first snapshot that shows its values to the first that shows others,
+    and a post's last one has no end. Of snapshots with the same fetch time, the largest
+    snapshot_id counts. Runs of equal states are found on digests of the values, so texts are not
+    sorted by post, and a post with very many snapshots stays small.
+    """
+    values = snapshots.withColumn("comment_count", comment_count("comments"))
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*STATE_VALUES)), 256))
+    seen = values.groupBy("post_id", "fetched_at").agg(F.max(F.struct("snapshot_id", digest.alias("digest"))).alias("s"))
+    in_time = Window.partitionBy("post_id").orderBy("fetched_at")
+    starts = seen.withColumn("before", F.lag("s.digest").over(in_time)).where(~F.col("s.digest").eqNullSafe(F.col("before")))
+    states = starts.select("post_id", F.col("fetched_at").alias("valid_from"), F.lead("fetched_at").over(in_time).alias("valid_to"), "s.snapshot_id")
+    return states.join(values.select("snapshot_id", *STATE_VALUES).dropDuplicates(["snapshot_id"]), "snapshot_id").select(
+        "post_id", "valid_from", "valid_to", *STATE_VALUES
+    )
+
+
+def posts_as_of(states: DataFrame, time) -> DataFrame:
+    """The post table as it stood at ``time`` (a timestamp, or a column), from :func:`post_states`."""
+    time = F.lit(time).cast("timestamp")
+    valid = (F.col("valid_from") <= time) & (F.col("valid_to").isNull() | (time < F.col("valid_to")))
+    return states.where(valid).drop("valid_from", "valid_to")
