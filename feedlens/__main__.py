@@ -14,7 +14,8 @@ import argparse
 
 from pyspark.sql import SparkSession
 
-from feedlens.plans import archive, dates, engagement, features, feed_run, ingest, lengths, profile, words
+from feedlens.plans import archive, coordination, dates, engagement, features, feed_run, ingest, lengths
+from feedlens.plans import prediction, profile, sentiment, topics, words
 
 JOBS = {
     "run": (feed_run.feed_analysis_run, "landed responses to post table, reports, word counts and scaled features"),
@@ -26,6 +27,11 @@ JOBS = {
     "length-report": (lengths.text_length_report, "description length statistics, longest posts, histogram"),
     "profile": (profile.post_profile_report, "column types and null counts, shapes, missing messages"),
     "word-counts": (words.description_word_count_job, "description word counts and word-cloud records"),
+    "history": (archive.post_state_history, "every state of every post with the time it was valid"),
+    "sentiment": (sentiment.sentiment_analysis_job, "learn sentiment from emojis and score every post"),
+    "comment-prediction": (prediction.comment_prediction_job, "learn which description words draw comments"),
+    "topics": (topics.post_topics_job, "group posts into topics by their words"),
+    "coordinated-pages": (coordination.coordinated_pages_job, "groups of pages that post the same messages at the same time"),
     "features": (features.bag_of_words_feature_job, "bag-of-words vectors, hash split and min-max scaling"),
 }
 
