@@ -292,26 +292,6 @@ def remove_benchmark_passages(
     return found.where((F.size("hit_spans") == 0) | (hit_words("hit_spans") < F.col("n_words"))).select(*documents.columns)
 
 
-def merged_spans(spans):
-    """Sorted, non-touching ranges that cover the same words as an array of ranges."""
-    return F.aggregate(
-        F.array_sort(spans),
-        F.array().cast(T.ArrayType(SPAN)),
-        lambda done, s: F.when(
-            (F.size(done) > 0) & (F.element_at(done, -1)["end"] >= s["start"]),
-            F.concat(
-                F.slice(done, 1, F.size(done) - 1),
-                F.array(
-                    F.struct(
-                        F.element_at(done, -1)["start"].alias("start"),
-                        F.greatest(F.element_at(done, -1)["end"], s["end"]).alias("end"),
-                    )
-                ),
-            ),
-        ).otherwise(F.concat(done, F.array(s))),
-    )
-
-
 def hit_words(spans):
     """Number of words in an array of merged ranges."""
     return F.aggregate(spans, F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])

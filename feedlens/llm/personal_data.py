@@ -29,8 +29,12 @@ FOUND = T.ArrayType(
 _IDENTIFIER_CUES = {
     "iban": "iban",
     "account": "account", "acct": "account", "konto": "account", "cuenta": "account", "compte": "account",
-    "token": "secret", "password": "secret", "secret": "secret", "api_key": "secret", "apikey": "secret",
-}
+    "token": "secret", "secret": "secret", "api_key": "secret", "apikey": "secret", "api-key": "secret", "api key": "secret",
+    "password": "password", "passwort": "password", "passwd": "password",
+}
+
+#: Beginnings of access keys that name themselves, and what follows them.
+_KEYS = {"AKIA": "[0-9A-Z]{16}", "ASIA": "[0-9A-Z]{16}", "ghp_": "[0-9A-Za-z]{36}", "xoxb-": "[0-9A-Za-z-]{20,}"}
 
 _LOCAL_PART = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
@@ -41,6 +45,9 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _IBAN = re.compile(r"[ :#=]{1,3}([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30})(?![A-Za-z0-9])")
 _ACCOUNT = re.compile(r"(?: (?:number|no\.?|nr\.?))?[ :#=]{1,3}([0-9](?:[ -]?[0-9]){5,17})(?![A-Za-z0-9])")
 _SECRET = re.compile(r"[ ]?[=:][ ]?[\"']?([A-Za-z0-9_+/-]{16,}={0,2})(?![A-Za-z0-9])")
+#: Passwords may be short, so only those with a digit are told from other words.
+_PASSWORD = re.compile(r"[ ]?[=:][ ]?[\"']?((?=[^\s\"'<>,;]*[0-9])[^\s\"'<>,;]{6,})")
+_KEY = {beginning: re.compile(rest + "(?![0-9A-Za-z])") for beginning, rest in _KEYS.items()}
 _WEB = re.compile(r"[^\s/?#\"'<>]+\.[^\s\"'<>]*[^\s\"'<>.,;:!?)\]]")
 
 
@@ -58,6 +65,8 @@ def _automaton() -> ahocorasick.Automaton:
     anchors = ahocorasick.Automaton()
     for sign, parser in {"@": "email", "+": "phone", "://": "web", **dict.fromkeys("0123456789", "digits")}.items():
         anchors.add_word(sign, parser)
+    for beginning in _KEYS:
+        anchors.add_word(beginning, beginning)
     for cue, kind in _IDENTIFIER_CUES.items():
         for form in {cue, cue.upper(), cue.title()}:
             anchors.add_word(form, kind)
@@ -98,15 +107,23 @@ def _expand(text: str, anchors: ahocorasick.Automaton) -> Iterator[tuple[int, in
             start = at - 2
             while start > free["web"] and text[start - 1].isascii() and text[start - 1].isalpha():
                 start -= 1
-            match = _WEB.match(text, at + 1)
-            if match and start < at - 2 and start >= free["web"]:
+            match = _WEB.match(text, at + 1) if free["web"] <= start < at - 2 else None
+            if match:
                 free["web"] = match.end()
                 yield start, 7, match.end()
+        elif parser in _KEY:
+            start = at + 1 - len(parser)
+            match = _KEY[parser].match(text, at + 1) if start >= free["secret"] and not text[start - 1 : start].isalnum() else None
+            if match:
+                free["secret"] = match.end()
+                yield start, KINDS.index("secret"), match.end()
         else:
-            match = {"iban": _IBAN, "account": _ACCOUNT, "secret": _SECRET}[parser].match(text, at + 1)
-            if match and match.start(1) >= free[parser] and (parser != "iban" or _iban_checks(match[1])):
-                free[parser] = match.end(1)
-                yield match.start(1), KINDS.index(parser), match.end(1)
+            kind = "secret" if parser == "password" else parser
+            if at >= free[kind]:
+                match = {"iban": _IBAN, "account": _ACCOUNT, "secret": _SECRET, "password": _PASSWORD}[parser].match(text, at + 1)
+                if match and (parser != "iban" or _iban_checks(match[1])):
+                    free[kind] = match.end(1)
+                    yield match.start(1), KINDS.index(kind), match.end(1)
 
 
 def find_personal_data(documents: DataFrame) -> DataFrame:
@@ -139,19 +156,18 @@ def mask_personal_data(documents: DataFrame) -> DataFrame:
     Overlapping spans are replaced together, under the kind of the first. Texts without
     personal data, nulls included, stay as they are.
     """
-    found = find_personal_data(documents)
-    start = F.struct(F.lit("").alias("text"), F.lit(0).cast("long").alias("end"))
-
-    def replace(done: Column, span: Column) -> Column:
-        before = F.substring("text", (done["end"] + 1).cast("int"), (span["start"] - done["end"]).cast("int"))
-        masked = F.concat(done["text"], before, F.lit("<"), span["kind"], F.lit(">"))
-        inside = span["start"] < done["end"]
-        return F.struct(
-            F.when(inside, done["text"]).otherwise(masked).alias("text"), F.greatest(done["end"], span["end"]).alias("end")
-        )
-
-    def finish(done: Column) -> Column:
-        return F.concat(done["text"], F.substring("text", (done["end"] + 1).cast("int"), F.lit(2**31 - 1)))
-
-    masked = F.when(F.size("personal_data") > 0, F.aggregate("personal_data", start, replace, finish)).otherwise(F.col("text"))
-    return found.withColumn("text", masked).drop("personal_data")
+
+    def start():
+        anchors = _automaton()
+
+        def masked(text: str | None) -> str | None:
+            parts, end = [], 0
+            for begin, kind, stop in sorted(_expand(text, anchors)) if text else ():
+                if begin >= end:
+                    parts += [text[end:begin], f"<{KINDS[kind]}>"]
+                end = max(end, stop)
+            return "".join([*parts, text[end:]]) if parts else text
+
+        return lambda batch: [[masked(text.as_py()) for text in batch.column("text")]]
+
+    return add_columns(documents, [T.StructField("text", T.StringType())], start).select(*documents.columns)

@@ -17,11 +17,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedlens.llm.decontamination import SPAN, merged_spans
+from feedlens.llm.decontamination import SPAN
 from feedlens.llm.id_filter import split_by_ids
 from feedlens.llm.texts import add_columns, spaced_words, texts_of, window_hashes, word_hashes
 from feedlens.session import checkpoint_dir
@@ -185,14 +185,19 @@ def repeated_spans(documents: DataFrame, width: int = 13) -> DataFrame:
             for row in _pack(batch, width, buckets, hot):
                 yield pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, types)], names)
 
-    return (
+    found = (
         documents.select(F.col("doc_id").cast("long"), "text")
         .mapInArrow(pack, _PACKED)
         .repartitionById(buckets, "bucket")
         .mapInArrow(lambda batches: _count(batches, width), "doc_id bigint, start bigint, end bigint")
-        .groupBy("doc_id")
-        .agg(merged_spans(F.collect_list(F.struct("start", "end"))).alias("spans"))
     )
+    # Ranges that touch or overlap an earlier one continue it; the others start a new one.
+    in_order = Window.partitionBy("doc_id").orderBy("start", "end")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    apart = found.withColumn("new", F.coalesce(F.col("start") > reached, F.lit(True)).cast("int"))
+    runs = apart.withColumn("run", F.sum("new").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+    merged = runs.groupBy("doc_id", "run").agg(F.min("start").alias("start"), F.max("end").alias("end"))
+    return merged.groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("spans"))
 
 
 def remove_repeated_passages(documents: DataFrame, width: int = 13) -> DataFrame:
