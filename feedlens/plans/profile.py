@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from feedlens.operators import profile as P
 from feedlens.plans.common import posts, with_posts, write_table, write_tables
 from feedlens.session import job_folder
-from feedlens.sources.snapshots import POST_COLUMNS, first_posts_in_arrival_order, post_table
+from feedlens.sources.snapshots import POST_COLUMNS, first_posts_in_arrival_order, numbered_posts, post_table, without_texts
 from feedlens.sources.tables import read_snapshots
 
 
@@ -17,15 +17,21 @@ def post_profile_report(spark: SparkSession, tables_dir: str, output_dir: str |
 
     Also written: shape before and after dropping rows with any null, and the rows with a
     null message with their count.
+
+    Everything but those rows is counted on a table with emptied texts (``presence``). The
+    texts of the rows without a message are then read from the snapshots they come from.
     """
     folder = job_folder(spark, "post-profile", output_dir, resume)
-    table = write_table(post_table(read_snapshots(spark, tables_dir)), folder, "post_table")
-    missing = P.missing_rows(table, "message")
+    snapshots = read_snapshots(spark, tables_dir)
+    presence = write_table(numbered_posts(without_texts(snapshots)).select(*POST_COLUMNS, "snapshot_id"), folder, "presence")
+    table = presence.select(*POST_COLUMNS)
+    missing = P.missing_rows(presence, "message").select("snapshot_id", "post_number", "comment_count")
+    texts = P.missing_rows(snapshots, "message").select("snapshot_id", "post_id", "created_time", "message", "description", "link")
     parts = {
         "column_profile": P.column_profile(table),
         "shape": P.shape(table),
         "complete_shape": P.shape(P.complete_rows(table)),
-        "missing_message_rows": missing,
+        "missing_message_rows": texts.join(missing, "snapshot_id").dropDuplicates(["snapshot_id"]).select(*POST_COLUMNS),
         "missing_message_count": missing.agg(F.count(F.lit(1)).alias("n_rows")),
     }
     return write_tables(parts, folder)["column_profile"]

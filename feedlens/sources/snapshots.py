@@ -55,13 +55,24 @@ def posts_with_first_fetch(snapshots: DataFrame) -> DataFrame:
 ARRIVAL_ORDER = ["first_fetched_at", "post_id"]
 
 
-def post_table(snapshots: DataFrame) -> DataFrame:
-    """The seven-column post table, numbered 1..N by earliest fetch, then post_id.
+def numbered_posts(snapshots: DataFrame) -> DataFrame:
+    """Current posts with ``post_number``, 1..N by earliest fetch, then post_id.
 
     Only post ids and fetch times are numbered; the numbers are then joined to the posts.
     """
     numbers = number_rows(first_fetches(snapshots), ARRIVAL_ORDER, "post_number").select("post_id", "post_number")
-    return current_posts(snapshots).join(numbers, "post_id").select(*POST_COLUMNS)
+    return current_posts(snapshots).join(numbers, "post_id")
+
+
+def post_table(snapshots: DataFrame) -> DataFrame:
+    """The seven columns of the numbered post table."""
+    return numbered_posts(snapshots).select(*POST_COLUMNS)
+
+
+def without_texts(snapshots: DataFrame) -> DataFrame:
+    """Snapshots whose texts are emptied: enough to tell which values are missing, and small to shuffle."""
+    texts = ("created_time", "message", "description", "link")
+    return snapshots.withColumns({c: F.when(F.col(c).isNotNull(), F.lit("")) for c in texts})
 
 
 def first_in_arrival_order(posts: DataFrame, n: int) -> DataFrame:
@@ -130,27 +141,31 @@ def comment_count_history(snapshots: DataFrame) -> DataFrame:
 def description_edits(snapshots: DataFrame) -> DataFrame:
     """Posts whose description changed between their first and last observation.
 
-    Copies are removed first; each post's first and latest description (by fetched_at,
-    then snapshot_id) come from one partially-aggregated pass keyed by post_id. Only the
-    description lengths and a flag for an appended " (edited)" mark are reported, so the
-    long texts travel through the shuffle once, inside the min/max structs.
+    Descriptions are compared by hash and length, so no text leaves the task that reads it:
+    copies are removed on these fixed-width columns, and each post's first and latest
+    observation (by fetched_at, then snapshot_id) come from one partially-aggregated pass.
     """
-    observations = snapshots.select("post_id", "snapshot_id", "fetched_at", "description").dropDuplicates(["snapshot_id"])
-    order = ["fetched_at", "snapshot_id"]
+    observations = snapshots.select(
+        "post_id",
+        "snapshot_id",
+        "fetched_at",
+        F.xxhash64("description").alias("hash"),
+        F.length("description").cast("int").alias("length"),
+        F.coalesce(F.col("description").endswith(" (edited)"), F.lit(False)).alias("marked"),
+    ).distinct()
+    values = F.struct("fetched_at", "snapshot_id", "hash", "length", "marked")
     per_post = observations.groupBy("post_id").agg(
-        F.count(F.lit(1)).alias("snapshots"),
-        F.min(F.struct(*order, "description")).alias("first"),
-        F.max(F.struct(*order, "description")).alias("last"),
+        F.count(F.lit(1)).alias("snapshots"), F.min(values).alias("first"), F.max(values).alias("last")
     )
-    changed = ~F.col("first.description").eqNullSafe(F.col("last.description"))
-    return per_post.filter(changed).select(
+    same = (F.col("first.hash") == F.col("last.hash")) & F.col("first.length").eqNullSafe(F.col("last.length"))
+    return per_post.filter(~same).select(
         "post_id",
         "snapshots",
         F.col("first.fetched_at").alias("first_fetched_at"),
         F.col("last.fetched_at").alias("last_fetched_at"),
-        F.length(F.col("first.description")).cast("int").alias("first_length"),
-        F.length(F.col("last.description")).cast("int").alias("last_length"),
-        F.coalesce(F.col("last.description").endswith(" (edited)"), F.lit(False)).alias("marked_edited"),
+        F.col("first.length").alias("first_length"),
+        F.col("last.length").alias("last_length"),
+        F.col("last.marked").alias("marked_edited"),
     )
 
 

@@ -5,9 +5,10 @@ import os
 import pytest
 
 from feedlens.operators import profile as P
-from feedlens.plans import common, dates, engagement, ingest, words
-from feedlens.sources.snapshots import current_posts
+from feedlens.plans import common, dates, engagement, ingest, profile, words
+from feedlens.sources.snapshots import current_posts, description_edits, post_table
 from feedlens.sources.tables import read_snapshots
+from tests.compare import rows_of_spark, same_rows
 
 
 def plan(df):
@@ -84,3 +85,21 @@ def test_bodies_are_not_shuffled_to_find_invalid_responses(spark, tables):
         text = query(spark, tables)._jdf.queryExecution().executedPlan().toString()
         below = text[text.index("Exchange hashpartitioning") :]
         assert "parseJson" in below
+
+
+def test_profile_counts_nulls_without_texts(spark, tables, scratch):
+    snapshots = read_snapshots(spark, tables)
+    profile.post_profile_report(spark, tables, output_dir=scratch, resume=True)
+    written = {name: spark.read.parquet(os.path.join(scratch, name)) for name in ("presence", "shape", "complete_shape", "missing_message_rows", "missing_message_count")}
+    assert written["presence"].where("length(concat_ws('', created_time, message, description, link)) > 0").isEmpty()
+    table = post_table(snapshots)
+    expected = rows_of_spark(P.missing_rows(table, "message"))
+    assert same_rows(rows_of_spark(written["missing_message_rows"]), expected) == (True, "")
+    assert written["missing_message_count"].first().n_rows == len(expected)
+    assert written["shape"].first() == (table.count(), 7)
+    assert written["complete_shape"].first() == (P.complete_rows(table).count(), 7)
+
+
+def test_description_edits_shuffle_no_texts(spark, tables):
+    text = plan(description_edits(read_snapshots(spark, tables)))
+    assert "description" not in text[: text.index("Exchange hashpartitioning")]
