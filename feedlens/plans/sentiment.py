@@ -11,8 +11,8 @@ from feedlens.operators import sentiment as S
 from feedlens.operators.features import with_split
 from feedlens.plans.common import CURRENT_POSTS_SQL, POST_DATE_SQL, posts, write_table, write_tables
 from feedlens.plans.ingest import FLAT_POSTS_SQL
-from feedlens.plans.streams import _run
-from feedlens.session import job_folder, run_folder
+from feedlens.plans.streams import _run, stream_folder
+from feedlens.session import job_folder
 from feedlens.sinks import committed, is_folder
 from feedlens.streaming import sentiment as stream
 from feedlens.streaming.sources import table_stream
@@ -49,7 +49,7 @@ def stream_page_sentiment(spark: SparkSession, tables_dir: str, output_dir: str
 
     The model is learned from the post archive on the first run with an ``output_dir`` and kept there.
     """
-    folder = output_dir or run_folder(spark, "stream-page-sentiment")
+    folder = stream_folder(spark, "stream-page-sentiment", tables_dir, output_dir)
     model = os.path.join(folder, "learned", "model")
     if committed(spark, os.path.join(model, "totals")):
         learned = S.load_sentiment_model(spark, model)
