@@ -21,7 +21,7 @@ from feedlens.llm.repeated_passages import remove_repeated_passages
 from feedlens.llm.similar_documents import similar_document_components
 from feedlens.llm.token_files import read_token_files, write_token_files
 from feedlens.llm.toxicity import score_toxicity, train_toxicity_classifier
-from feedlens.llm.url_rules import PATTERN_RULES, judge_urls, site_rule
+from feedlens.llm.url_rules import judge_urls, read_pattern_rules, site_rule
 from feedlens.session import run_folder
 
 #: Verdicts for top-level domains and language sections of sites; the longest that fits decides.
@@ -60,7 +60,7 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each page's URL is allowed or blocked, and the site rule that decided, if one did."""
-    judged = judge_urls(_table(spark, tables_dir, "pages", "page_id", "url"), (*SITE_RULES, *PATTERN_RULES))
+    judged = judge_urls(_table(spark, tables_dir, "pages", "page_id", "url"), (*SITE_RULES, *read_pattern_rules()))
     by_site = F.col("rule").isin(*(r.name for r in SITE_RULES))
     return judged.select(
         "page_id", "host", "path", F.when(by_site, F.col("rule")).alias("rule"), "verdict", F.when(~by_site, F.col("rule")).alias("pattern")

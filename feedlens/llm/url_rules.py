@@ -8,6 +8,8 @@ regular expressions, so the cost hardly grows with the number of rules.
 
 from __future__ import annotations
 
+import csv
+import os
 import re
 from collections.abc import Iterable
 from dataclasses import dataclass
@@ -44,16 +46,19 @@ def site_rule(verdict: str, host: str, path: str = "/") -> UrlRule:
     return UrlRule(host + path, verdict, rf"\A(?:[^/]*\.)?{re.escape(host)}{re.escape(path)}", tokens, len(host + path))
 
 
-#: Hosts that carry mass-produced or unsafe pages.
-PATTERN_RULES = (
-    UrlRule("casino", "block", r"\A[^/]*\bcasino\b", ("casino",)),
-    UrlRule("betting", "block", r"\A[^/]*\bbetting\b", ("betting",)),
-    UrlRule("pills", "block", r"\A[^/]*\b(?:cheap|online|buy)-pills\b", ("pills",)),
-    UrlRule("spam", "block", r"\A[^/]*\bspam\b", ("spam",)),
-    UrlRule("adult", "block", r"\A[^/]*\b(?:xxx|porn)\b", ()),
-    UrlRule("free download", "block", r"\A[^/]*\bfree-downloads?\b", ("free",)),
-    UrlRule("login page", "block", r"/(?:wp-login|login|signin)(?:\.php)?/?\Z", ()),
-)
+def read_pattern_rules(path: str | None = None) -> tuple[UrlRule, ...]:
+    """Rules from a CSV file with the columns name, verdict, tokens (separated by spaces) and pattern.
+
+    Other columns, such as an example, are for readers. Without a path, the library's own list of
+    mass-produced, unsafe and contentless pages is read. A rule without tokens raises, as it would
+    run on every URL.
+    """
+    with open(path or os.path.join(os.path.dirname(__file__), "url_rules.csv"), encoding="utf-8", newline="") as file:
+        rules = tuple(UrlRule(r["name"], r["verdict"], r["pattern"], tuple(r["tokens"].split())) for r in csv.DictReader(file))
+    for rule in rules:
+        if not rule.tokens:
+            raise ValueError(f"rule {rule.name!r} has no token to be found by")
+    return rules
 
 
 def split_url(url: bytes | None) -> tuple[bytes, bytes]:

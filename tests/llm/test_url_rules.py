@@ -1,4 +1,10 @@
-from feedlens.llm.url_rules import RuleIndex, UrlRule, judge_urls, site_rule, split_url
+import csv
+import os
+
+import pytest
+
+from feedlens.llm import url_rules
+from feedlens.llm.url_rules import RuleIndex, UrlRule, judge_urls, read_pattern_rules, site_rule, split_url
 
 RULES = (site_rule("allow", "org"), site_rule("block", "example.org", "/es/"), site_rule("block", "example.org", "/en/1"))
 SPAM = UrlRule("spam", "block", r"\A[^/]*\bspam\b", ("spam",))
@@ -33,3 +39,18 @@ def test_longest_site_rule_then_patterns(spark):
 def test_rules_are_filed_under_their_rarest_token():
     index = RuleIndex((*RULES, SPAM), {"org": 90, "example": 80, "es": 7, "en": 60})
     assert sorted(index.by_token) == [b"en", b"es", b"org", b"spam"]
+
+
+def test_every_rule_of_the_list_is_found_by_its_token(scratch):
+    rules = read_pattern_rules()
+    with open(os.path.join(os.path.dirname(url_rules.__file__), "url_rules.csv"), newline="") as file:
+        examples = [r["example"].encode().partition(b"/") for r in csv.DictReader(file)]
+    for rule, (host, slash, path) in zip(rules, examples, strict=True):
+        assert RuleIndex([rule], {}).judge(host, slash + path) == rule
+        assert RuleIndex(rules, {}).judge(host, slash + path).name == rule.name
+    assert RuleIndex(rules, {}).judge(b"news.example", b"/2024/login-problems-solved") is None
+    own = os.path.join(scratch, "rules.csv")
+    with open(own, "w") as file:
+        file.write("name,verdict,tokens,pattern\nanything,block,,x\n")
+    with pytest.raises(ValueError, match="no token"):
+        read_pattern_rules(own)
