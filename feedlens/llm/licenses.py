@@ -15,6 +15,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedlens.llm.names import free_names
+
 #: Phrases that are always reported, wherever their words stand one after the other.
 BASE_PHRASES = (("cc by", "cc-by"), ("general public license", "gpl"), ("all rights reserved", "reserved"))
 _BASE_KEYWORDS = {"cc", "general", "reserved"}
@@ -276,7 +278,6 @@ def scan_licenses(documents: DataFrame) -> DataFrame:
 
     nothing = F.array().cast("array<struct<label:string,priority:int,start:bigint,end:bigint>>")
     scanned = documents.withColumns({"n_words": F.regexp_count(text, F.lit(_WORD_IN_ANY_CASE)).cast("long")})
-    scanned = scanned.withColumn("_found", _with(words, lambda w: F.when(w.isNotNull(), scan(w))))
-    return scanned.withColumns(
-        {"base": F.coalesce("_found.base", nothing), "licenses": F.coalesce("_found.licenses", nothing)}
-    ).drop("_found")
+    (found,) = free_names(documents, "found")
+    scanned = scanned.withColumn(found, _with(words, lambda w: F.when(w.isNotNull(), scan(w))))
+    return scanned.withColumns({c: F.coalesce(f"{found}.{c}", nothing) for c in ("base", "licenses")}).drop(found)

@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 
 from feedlens.llm.decontamination import SPAN
 from feedlens.llm.id_filter import split_by_ids
+from feedlens.llm.names import free_names
 from feedlens.llm.texts import add_columns, spaced_words, texts_of, window_hashes, word_hashes
 from feedlens.session import checkpoint_dir
 
@@ -212,8 +213,9 @@ def remove_repeated_passages(documents: DataFrame, width: int = 13) -> DataFrame
     checkpoint_dir(documents.sparkSession)
     spans = repeated_spans(documents, width).checkpoint()
     maybe, others = split_by_ids(documents.drop("removed_spans"), spans)
-    found = spans.select(F.col("doc_id").alias("_spans_of"), F.col("spans").alias("removed_spans"))
-    joined = maybe.join(found, F.col("doc_id").cast("long") == F.col("_spans_of"), "left").drop("_spans_of")
+    (owner,) = free_names(maybe, "spans_of")
+    found = spans.select(F.col("doc_id").alias(owner), F.col("spans").alias("removed_spans"))
+    joined = maybe.join(found, F.col("doc_id").cast("long") == F.col(owner), "left").drop(owner)
     joined = joined.unionByName(others.withColumn("removed_spans", F.lit(None).cast(T.ArrayType(SPAN))))
 
     def start():

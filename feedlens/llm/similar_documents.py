@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from feedlens.llm.components import connected_components
 from feedlens.llm.id_filter import split_by_ids
+from feedlens.llm.names import free_names
 from feedlens.llm.texts import blocks, spaced_words, texts_of, window_hashes, word_hashes
 from feedlens.session import checkpoint_dir
 
@@ -165,8 +166,9 @@ def _early_shingles(sets: DataFrame, percent: int) -> DataFrame:
     marks the shorter prefix that is enough where the partner is no smaller.
     """
     rows = sets.select("node", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
-    frequency = F.count(F.lit(1)).over(Window.partitionBy("shingle"))  # a set holds a shingle once, so no key is hot
-    shared = rows.withColumn("frequency", frequency).where("frequency > 1")
+    # Counted in every task before the shuffle, so a shingle of very many sets gathers no rows in one task.
+    frequency = rows.groupBy("shingle").agg(F.count(F.lit(1)).alias("frequency")).where("frequency > 1")
+    shared = rows.join(frequency, "shingle")
     by_node = Window.partitionBy("node")
     placed = shared.withColumn("place", F.row_number().over(by_node.orderBy("frequency", "shingle")) - 1)
     placed = placed.withColumn("place", F.col("size") - F.count(F.lit(1)).over(by_node) + F.col("place"))
@@ -268,3 +270,27 @@ def similar_document_components(documents: DataFrame, width: int = 5, percent: i
         F.when(F.size("shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"),
     )
     return alone.unionByName(linked)
+
+
+def one_of_each_group(documents: DataFrame) -> DataFrame:
+    """``documents`` with one row of each group of near-duplicates: the smallest ``doc_id``, nulls last.
+
+    Rows are told apart by id and text, so rows that share an id or have none are judged one by
+    one, and of rows equal in both a single one stays. Texts without words are nobody's copies.
+    """
+    checkpoint_dir(documents.sparkSession)
+    row = F.xxhash64("doc_id", "text")
+    groups = similar_document_components(documents.select(row.alias("doc_id"), "text")).where("n_shingles > 0")
+    ids = documents.select(row.alias("row"), "doc_id").distinct()
+    found = groups.groupBy(F.col("doc_id").alias("row"), "component_id").agg(F.count(F.lit(1)).alias("copies"))
+    found = found.join(ids, "row").checkpoint()
+    first = found.groupBy("component_id").agg(F.min_by("row", F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first"))
+    judged = found.join(first, "component_id").where("row != first or copies > 1").select("row", (F.col("row") == F.col("first")).alias("stays"))
+    judged = judged.checkpoint()
+    (own,) = free_names(documents, "row")
+    judged = judged.withColumnRenamed("row", own)
+    maybe, others = split_by_ids(documents.withColumn(own, row), judged, own)
+    kept = maybe.join(judged.where("not stays").select(own).hint("shuffle_hash"), own, "left_anti")
+    repeated = judged.where("stays").select(own)
+    kept = kept.join(repeated, own, "left_anti").unionByName(kept.join(repeated, own, "left_semi").dropDuplicates([own]))
+    return others.unionByName(kept).select(*documents.columns)

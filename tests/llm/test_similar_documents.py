@@ -1,7 +1,7 @@
 import random
 
 from feedlens.llm.components import connected_components
-from feedlens.llm.similar_documents import similar_document_components
+from feedlens.llm.similar_documents import one_of_each_group, similar_document_components
 
 
 def shingles(text):
@@ -51,3 +51,15 @@ def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame(list(zip(order, order[1:])) + [(500, 501), (502, 501), (7, 7)], "a bigint, b bigint")
     found = {r.node: r.component for r in connected_components(links).collect()}
     assert found == {**{n: 0 for n in range(200)}, 500: 500, 501: 500, 502: 500}
+
+
+def test_one_row_of_each_group_stays(spark):
+    text, other = " ".join(f"a{i}" for i in range(40)), " ".join(f"b{i}" for i in range(40))
+    rows = [(5, text), (5, text), (5, other), (None, text), (None, "alone"), (7, text + " more"), (8, None), (8, None), (9, " "), (4, "alone too")]
+    schema = "doc_id bigint, text string, row int, _word int, Bits int"
+    documents = spark.createDataFrame([(*r, 1, 2, 3) for r in rows], schema).repartition(3)
+    kept = one_of_each_group(documents)
+    assert kept.columns == documents.columns
+    found = sorted((r[:2] for r in kept.collect()), key=str)
+    assert found == sorted([(5, text), (5, other), (None, "alone"), (8, None), (8, None), (9, " "), (4, "alone too")], key=str)
+    assert one_of_each_group(documents.limit(0)).count() == 0
