@@ -13,10 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.llm.decontamination import remove_benchmark_passages
-from feedlens.llm.id_filter import split_by_ids
 from feedlens.llm.packing import pack_documents
 from feedlens.llm.personal_data import mask_personal_data
-from feedlens.llm.similar_documents import similar_document_components
+from feedlens.llm.similar_documents import one_of_each_group
 from feedlens.llm.toxicity import score_toxicity, train_toxicity_classifier
 from feedlens.session import run_folder
 
@@ -39,13 +38,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates, the one with the smallest ``doc_id``.
-
-    Rows without an id stay; rows that repeat an id are one document.
-    """
-    copies = similar_document_components(docs).where("doc_id != component_id").select("doc_id").checkpoint()
-    maybe, others = split_by_ids(docs, copies)
-    return others.unionByName(maybe.join(copies.hint("shuffle_hash"), "doc_id", "left_anti").select(*docs.columns))
+    """One document of each group of near-duplicates, the one with the smallest ``doc_id``."""
+    return one_of_each_group(docs)
 
 
 def remove_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
