@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -58,6 +59,14 @@ def blocks(batches: Iterator[pa.RecordBatch], most_bytes: int = 1 << 23) -> Iter
             yield batch.slice(start, end - start)
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system, so that a reused Python worker doesn't hold its last task's peak."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # the GNU C library has it
+    if trim:
+        trim(0)
+
+
 def add_columns(
     df: DataFrame, fields: list[T.StructField], start: Callable[[], Callable[[pa.RecordBatch], list]]
 ) -> DataFrame:
@@ -75,9 +84,13 @@ def add_columns(
         from pyspark.sql.pandas.types import to_arrow_type
 
         types = [to_arrow_type(f.dataType) for f in fields]
-        compute = start()
-        for batch in batches:
-            added = [pa.array(v, t) if not isinstance(v, pa.Array) else v.cast(t) for v, t in zip(compute(batch), types)]
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), *added], [f.name for f in schema])
+        compute, batch, added = start(), None, None
+        try:
+            for batch in batches:
+                added = [pa.array(v, t) if not isinstance(v, pa.Array) else v.cast(t) for v, t in zip(compute(batch), types)]
+                yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), *added], [f.name for f in schema])
+        finally:
+            del compute, batch, added
+            release_memory()
 
     return df.mapInArrow(run, schema)

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from feedlens.llm.texts import blocks, texts_of
+from feedlens.llm.texts import blocks, release_memory, texts_of
 
 #: ASCII punctuation right after a letter or digit; the two never share a token.
 _MARK = re.compile(r"[!-/:-@\[-`{-~](?<=[^\W_].)")
@@ -108,3 +108,4 @@ def encoded_blocks(batches: Iterator[pa.RecordBatch], vocabulary: str) -> Iterat
             yield batch, encoder(texts_of(batch))
     finally:
         encoder.ids = {}
+        release_memory()
