@@ -10,6 +10,7 @@ shuffled and no Python runs on the executors.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -203,6 +204,10 @@ def _spdx_signatures() -> tuple[tuple[str, int, str, str], ...]:
 
 SIGNATURES = (*_STATEMENTS, *_spdx_signatures())
 
+#: Values that are added up or compared one by one, so that time stays near linear in a text's detections.
+_BLOCK = 64
+_RULES = "array<struct<label:string,priority:int,keyword:string,signature:string>>"
+
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _WORD_IN_ANY_CASE = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -217,6 +222,31 @@ def _spaces(text: Column) -> Column:
     return F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit("")))
 
 
+def _blocks(values: Column) -> Column:
+    """``values`` cut into arrays of ``_BLOCK``; an empty array is one empty block."""
+
+    def cut(values: Column) -> Column:
+        starts = F.sequence(F.lit(0), F.greatest(F.size(values) - 1, F.lit(0)), F.lit(_BLOCK))
+        return F.transform(starts, lambda i: F.slice(values, i + 1, _BLOCK))
+
+    return _with(values, cut)
+
+
+def _running_sums(values: Column) -> Column:
+    """The sum of each value and all before it: those of its block one by one, earlier blocks by their sums."""
+
+    def total(part: Column) -> Column:
+        return F.aggregate(part, F.lit(0), lambda n, x: n + x)
+
+    def of_block(block: Column, before: Column) -> Column:
+        return F.transform(block, lambda _, i: before + total(F.slice(block, 1, i + 1)))
+
+    def of_blocks(blocks: Column, totals: Column) -> Column:
+        return F.flatten(F.transform(blocks, lambda block, b: _with(total(F.slice(totals, 1, b)), lambda before: of_block(block, before))))
+
+    return _with(_blocks(values), lambda blocks: _with(F.transform(blocks, total), lambda totals: of_blocks(blocks, totals)))
+
+
 def _places(words: Column, signature: Column) -> Column:
     """First word and end of each match; ``words`` has a space before and after every word."""
     pattern = F.concat(F.lit(" "), signature, F.lit("(?= )"))
@@ -224,12 +254,13 @@ def _places(words: Column, signature: Column) -> Column:
     matched = F.transform(F.regexp_extract_all(words, pattern, F.lit(0)), _spaces)
 
     def places(between: Column, matched: Column) -> Column:
-        def place(size: Column, i: Column) -> Column:
-            before = F.aggregate(F.slice(between, 1, i + 1), F.lit(0), lambda n, x: n + x)
-            start = F.aggregate(F.slice(matched, 1, i), before, lambda n, x: n + x)
+        # Each match starts after the text before it and after all earlier texts and matches.
+        starts = _running_sums(F.zip_with(between, F.concat(F.array(F.lit(0)), matched), lambda b, m: b + m))
+
+        def place(start: Column, size: Column) -> Column:
             return F.struct(start.cast("long").alias("start"), (start + size).cast("long").alias("end"))
 
-        return F.transform(matched, place)
+        return F.zip_with(F.slice(starts, 1, F.size(matched)), matched, place)
 
     return _with(between, lambda b: _with(matched, lambda m: places(b, m)))
 
@@ -245,12 +276,27 @@ def _detections(words: Column, rules: Column) -> Column:
 
 
 def _unsuppressed(found: Column) -> Column:
+    """Detections, by place, that no containing one outranks by priority or, at equal priority, by length."""
+
     def outranks(other: Column, own: Column) -> Column:
         longer = (other["end"] - other["start"]) > (own["end"] - own["start"])
         inside = (other["start"] <= own["start"]) & (own["end"] <= other["end"])
         return inside & ((other["priority"] > own["priority"]) | ((other["priority"] == own["priority"]) & longer))
 
-    return F.filter(found, lambda own: ~F.exists(found, lambda other: outranks(other, own)))
+    # In this order a detection stands behind all that outrank it, so its own block and those
+    # earlier blocks that reach into it are all it has to be compared with.
+    order = F.transform(found, lambda d: F.struct(d["start"], -d["end"], -d["priority"], d.alias("found")))
+    ordered = F.transform(F.array_sort(order), lambda d: d["found"])
+
+    def of_block(blocks: Column, reach: Column, block: Column, b: Column) -> Column:
+        near = F.filter(F.slice(blocks, 1, b + 1), lambda _, i: F.get(reach, i) > block[0]["start"])
+        return _with(F.flatten(near), lambda near: F.filter(block, lambda own: ~F.exists(near, lambda other: outranks(other, own))))
+
+    def of_blocks(blocks: Column) -> Column:
+        reach = F.transform(blocks, lambda block: F.array_max(F.transform(block, lambda d: d["end"])))
+        return _with(reach, lambda reach: F.flatten(F.transform(blocks, lambda block, b: of_block(blocks, reach, block, b))))
+
+    return F.when(F.size(found) > 0, _with(_blocks(ordered), of_blocks)).otherwise(found)
 
 
 def scan_licenses(documents: DataFrame) -> DataFrame:
@@ -268,7 +314,7 @@ def scan_licenses(documents: DataFrame) -> DataFrame:
     plain = F.regexp_replace(F.translate(text, _UPPER, _LOWER), _BETWEEN_WORDS, " ")
     words = F.when(text.rlike(f"(?i)(?<![A-Za-z0-9])(?:{one_of})(?![A-Za-z0-9])"), F.concat(F.lit(" "), F.trim(plain), F.lit(" ")))
     names = ("label", "priority", "keyword", "signature")
-    rules = F.array(*(F.struct(*(F.lit(v).alias(n) for n, v in zip(names, rule))) for rule in SIGNATURES))
+    rules = F.from_json(F.lit(json.dumps([dict(zip(names, rule)) for rule in SIGNATURES])), _RULES)
     phrases = F.array(*(F.struct(F.lit(label).alias("label"), F.lit(100).alias("priority"), F.lit(p).alias("signature")) for p, label in BASE_PHRASES))
 
     def scan(words: Column) -> Column:

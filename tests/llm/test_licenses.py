@@ -1,5 +1,8 @@
+import random
 import re
 
+from pyspark.sql import Row
+
 from feedlens.llm.licenses import BASE_PHRASES, SIGNATURES, scan_licenses
 
 TEXTS = {
@@ -81,3 +84,23 @@ def test_short_names_and_identifiers(documents_of):
     }
     found = {r.text: [x.label for x in r.licenses] for r in scan_licenses(documents_of(enumerate(expected))).collect()}
     assert found == {text: [label] for text, label in expected.items()}
+
+
+def test_many_statements_in_one_text(documents_of):
+    def outranks(other, own):
+        inside = other.start <= own.start and own.end <= other.end
+        return inside and (other.priority, other.end - other.start) > (own.priority, own.end - own.start)
+
+    parts = ["Apache License, Version 2.0", "GNU General Public License version 3", "cc by-nc 4.0", "all rights reserved", "plain words"]
+    text = ". ".join(random.Random(3).choices(parts, k=700))
+    (row,) = scan_licenses(documents_of([(1, text)])).collect()
+    words = re.findall("[a-z0-9]+", text.lower())
+    spaced, found = f" {' '.join(words)} ", []
+    for label, priority, _, signature in SIGNATURES:
+        for match in re.finditer(f" {signature}(?= )", spaced):
+            start = spaced.count(" ", 0, match.start())
+            found.append(Row(label=label, priority=priority, start=start, end=start + match[0].count(" ")))
+    expected = [own for own in found if not any(outranks(other, own) for other in found)]
+    assert len(expected) > 400
+    assert sorted(row.licenses) == sorted(expected)
+    assert [x.start for x in row.licenses] == sorted(x.start for x in expected)
