@@ -262,7 +262,8 @@ def _places(words: Column, signature: Column) -> Column:
 
         return F.zip_with(F.slice(starts, 1, F.size(matched)), matched, place)
 
-    return _with(between, lambda b: _with(matched, lambda m: places(b, m)))
+    nowhere = F.array().cast("array<struct<start:bigint,end:bigint>>")
+    return _with(matched, lambda m: F.when(F.size(m) > 0, _with(between, lambda b: places(b, m))).otherwise(nowhere))
 
 
 def _detections(words: Column, rules: Column) -> Column:
