@@ -13,6 +13,7 @@ documents only the smallest document's copy is sent, and the others are marked o
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,6 +29,8 @@ from feedlens.llm.texts import add_columns, spaced_words, texts_of, window_hashe
 from feedlens.session import checkpoint_dir
 
 RUN = 3
+#: Windows that a bucket holds on average at most; a task sorts one bucket at a time in memory.
+BUCKET_WINDOWS = 1 << 21
 
 _PACKED = "bucket int, docs array<bigint>, starts array<int>, lengths array<int>, codes binary, known boolean"
 
@@ -72,10 +75,13 @@ def dealt_strings(hashes: np.ndarray, width: int, hot: np.ndarray) -> tuple[np.n
     )
 
 
-def hot_minimisers(documents: DataFrame, width: int, buckets: int, one_in: int = 50) -> np.ndarray:
-    """Minimisers that hold over a quarter of a mean bucket's windows, judged by one document in ``one_in``.
+def plan_buckets(
+    documents: DataFrame, width: int, partitions: int, one_in: int = 50, bucket_windows: int = BUCKET_WINDOWS
+) -> tuple[int, np.ndarray]:
+    """Number of buckets, and the minimisers that hold over a quarter of a mean bucket's windows.
 
-    The choice only balances the buckets: copies of a window meet whichever minimisers are chosen.
+    Both are judged by one document in ``one_in``. They only balance the buckets: copies of a
+    window meet whatever is chosen. Each partition gets the same number of buckets.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,16 +96,17 @@ def hot_minimisers(documents: DataFrame, width: int, buckets: int, one_in: int =
     counts = sample.mapInArrow(count, "minimiser bigint, windows bigint").groupBy("minimiser").agg(F.sum("windows").alias("windows")).persist()
     try:
         total = counts.agg(F.sum("windows")).first()[0] or 0
+        buckets = partitions * max(1, -(-total * one_in // (partitions * bucket_windows)))
         rows = counts.where(F.col("windows") > max(10, total / (4 * buckets))).select("minimiser").collect()  # under 4 x buckets
     finally:
         counts.unpersist()
-    return np.array([r[0] for r in rows], np.int64).view(np.uint64)
+    return buckets, np.array([r[0] for r in rows], np.int64).view(np.uint64)
 
 
 def _pack(batch: pa.RecordBatch, width: int, buckets: int, hot: np.ndarray) -> Iterator[tuple]:
     """The batch's super-k-mers by bucket; then the copies that are already known to repeat."""
     owner: dict[bytes, int] = {}
-    found: list[list] = [[] for _ in range(buckets)]
+    found: dict[int, list] = defaultdict(list)
     repeated = []
     rows = zip(batch.column("doc_id").to_pylist(), texts_of(batch))
     for doc, text in sorted((r for r in rows if r[0] is not None), key=lambda r: r[0]):
@@ -112,10 +119,9 @@ def _pack(batch: pa.RecordBatch, width: int, buckets: int, hot: np.ndarray) -> I
                 repeated.append((doc, start, size, b""))
             else:
                 found[bucket].append((doc, start, size, packed))
-    for bucket, rows in enumerate(found):
-        if rows:
-            docs, starts, lengths, codes = zip(*rows)
-            yield bucket, docs, starts, lengths, b"".join(codes), False
+    for bucket, rows in found.items():
+        docs, starts, lengths, codes = zip(*rows)
+        yield bucket, docs, starts, lengths, b"".join(codes), False
     if repeated:
         docs, starts, lengths, _ = zip(*repeated)
         yield docs[0] % buckets, docs, starts, lengths, b"", True
@@ -141,43 +147,48 @@ def repeated_windows(codes: np.ndarray, docs: np.ndarray, lengths: np.ndarray, w
     return place, string[place]
 
 
-def _count(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    """Removed word ranges of one bucket."""
-    docs, starts, lengths, codes = [], [], [], []
+def _ranges(doc: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(v, pa.int64()) for v in (doc, start, end)], ["doc_id", "start", "end"])
+
+
+def _repeats(strings: list[tuple], width: int) -> Iterator[pa.RecordBatch]:
+    """Removed word ranges of one bucket's strings."""
+    if strings:
+        docs, starts, lengths, codes = (np.concatenate(x) for x in zip(*strings))
+        docs, starts, lengths = (x.astype(np.int64) for x in (docs, starts, lengths))
+        place, string = repeated_windows(codes, docs, lengths, width)
+        if len(place):
+            new = np.concatenate([[True], (np.diff(place) > 1) | (np.diff(string) > 0)])
+            first, last = place[new], place[np.append(np.flatnonzero(new)[1:], len(place)) - 1]
+            offset = (starts - (np.cumsum(lengths) - lengths))[string[new]]
+            yield _ranges(docs[string[new]], first + offset, last + offset + width)
 
-    def result(doc, start, end):
-        return pa.RecordBatch.from_arrays(
-            [pa.array(doc, pa.int64()), pa.array(start, pa.int64()), pa.array(end, pa.int64())], ["doc_id", "start", "end"]
-        )
 
+def _count(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    """Removed word ranges of buckets that follow one another."""
+    current, strings = None, []
     for batch in batches:
         for row in range(batch.num_rows):
+            bucket = batch.column("bucket")[row].as_py()
+            if bucket != current:
+                yield from _repeats(strings, width)
+                current, strings = bucket, []
             doc, start, length = (batch.column(c)[row].values.to_numpy() for c in ("docs", "starts", "lengths"))
             if batch.column("known")[row].as_py():
-                yield result(doc, start, start + length)
+                yield _ranges(doc, start, start + length)
             else:
-                docs.append(doc)
-                starts.append(start)
-                lengths.append(length)
-                codes.append(np.frombuffer(batch.column("codes")[row].as_py(), "<u4"))
-    if docs:
-        docs, starts, lengths = (np.concatenate(x).astype(np.int64) for x in (docs, starts, lengths))
-        place, string = repeated_windows(np.concatenate(codes), docs, lengths, width)
-        if len(place):
-            new = np.concatenate([[True], (np.diff(place) > 1) | (np.diff(string) > 0)])
-            first, last = place[new], place[np.append(np.flatnonzero(new)[1:], len(place)) - 1]
-            offset = (starts - (np.cumsum(lengths) - lengths))[string[new]]
-            yield result(docs[string[new]], first + offset, last + offset + width)
+                strings.append((doc, start, length, np.frombuffer(batch.column("codes")[row].as_py(), "<u4")))
+    yield from _repeats(strings, width)
 
 
-def repeated_spans(documents: DataFrame, width: int = 13) -> DataFrame:
+def repeated_spans(documents: DataFrame, width: int = 13, bucket_windows: int = BUCKET_WINDOWS) -> DataFrame:
     """Word ranges (``doc_id``, ``spans``) covered by windows that a smaller ``doc_id`` also holds.
 
     One row per document with such a window; ranges are merged, in order, end exclusive. Rows
     without an id are neither searched nor compared.
     """
-    buckets = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hot = hot_minimisers(documents, width, buckets)
+    partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets, hot = plan_buckets(documents, width, partitions, bucket_windows=bucket_windows)
     names = [f.split()[0] for f in _PACKED.split(", ")]
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -189,7 +200,8 @@ def repeated_spans(documents: DataFrame, width: int = 13) -> DataFrame:
     found = (
         documents.select(F.col("doc_id").cast("long"), "text")
         .mapInArrow(pack, _PACKED)
-        .repartitionById(buckets, "bucket")
+        .repartitionById(partitions, F.col("bucket") % partitions)
+        .sortWithinPartitions("bucket")
         .mapInArrow(lambda batches: _count(batches, width), "doc_id bigint, start bigint, end bigint")
     )
     # Ranges that touch or overlap an earlier one continue it; the others start a new one.

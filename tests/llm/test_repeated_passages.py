@@ -1,6 +1,14 @@
 import numpy as np
 
-from feedlens.llm.repeated_passages import dealt_strings, hot_minimisers, minimised, remove_repeated_passages, repeated_windows, super_kmers
+from feedlens.llm.repeated_passages import (
+    dealt_strings,
+    minimised,
+    plan_buckets,
+    remove_repeated_passages,
+    repeated_spans,
+    repeated_windows,
+    super_kmers,
+)
 
 
 def brute_force(documents, width):
@@ -59,8 +67,8 @@ def test_a_frequent_word_does_not_fill_a_bucket():
 def test_windows_of_a_hot_minimiser_are_dealt_one_by_one(documents_of):
     # Made-up texts: one run of three words, in ever new surroundings.
     texts = [" ".join(f"a{i}_{j} b{i}_{j} c{i}_{j} the same run" for j in range(30)) for i in range(300)]
-    hot = hot_minimisers(documents_of(enumerate(texts)), 13, 8, one_in=1)
-    assert len(hot) > 0
+    buckets, hot = plan_buckets(documents_of(enumerate(texts)), 13, 8, one_in=1)
+    assert buckets == 8 and len(hot) > 0
     hashes = np.random.default_rng(7).integers(0, 1 << 60, 200).astype(np.uint64)
     keys, first, length = minimised(hashes, 13)
     split = dealt_strings(hashes, 13, keys[::2])
@@ -68,3 +76,11 @@ def test_windows_of_a_hot_minimiser_are_dealt_one_by_one(documents_of):
     assert sorted(windows) == list(range(188)) and len(split[0]) > len(keys)
     rows = remove_repeated_passages(documents_of(enumerate([*texts, texts[5]]))).collect()
     assert [(r.doc_id, r.n_removed) for r in rows if r.n_removed] == [(300, 180)]
+
+
+def test_more_buckets_than_partitions_find_the_same(documents_of, invented_texts):
+    documents = documents_of(enumerate(invented_texts * 3))
+    buckets, _ = plan_buckets(documents, 13, 8, one_in=1, bucket_windows=200)
+    assert buckets > 80 and buckets % 8 == 0
+    few, many = (sorted(map(tuple, repeated_spans(documents, bucket_windows=n).collect())) for n in (1 << 21, 4))
+    assert few and few == many
