@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 # Characters that survive cleaning (Java and RE2 syntax alike).
 KEPT_CHARACTERS = r"a-zA-Z\x{0623}-\x{064A}\x{1F60A}\x{1F603}"
-CLEANING_PATTERN = f"[^{KEPT_CHARACTERS}]"
+# A space would only be replaced by itself; without it, most texts have few matches.
+CLEANING_PATTERN = f"[^{KEPT_CHARACTERS} ]"
 LETTER_BREAK_PATTERN = r"[^a-zA-Z\x{0623}-\x{064A}]+"
 ARABIC_LETTER_PATTERN = r"[\x{0623}-\x{064A}]"
 
@@ -50,8 +51,12 @@ def tokenize(cleaned: str | Column, keep_empty: bool = True) -> Column:
     Text of only spaces gives no tokens. With ``keep_empty=False`` the empty tokens that
     leading or repeated spaces produce are dropped as well.
     """
-    trimmed = F.rtrim(_col(cleaned))
-    words = F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, " "))
+
+    def split(trimmed: Column) -> Column:
+        return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, " "))
+
+    # As the argument of a function the text is cleaned once, not for the condition and again for its words.
+    words = F.transform(F.array(F.rtrim(_col(cleaned))), split)[0]
     if not keep_empty:
         words = F.filter(words, lambda w: w != "")
     return words

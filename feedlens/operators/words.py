@@ -49,10 +49,18 @@ def frequent_words(df: DataFrame, words: str = "filtered_words", k: int = 100, t
     return top.select(F.inline("top")).select(F.col("item").alias("word"), "count")
 
 
+def exploded_words(df: DataFrame, words: str = "filtered_words", keys: list[str] | None = None) -> DataFrame:
+    """One row for each ``word`` of each row, with ``keys``.
+
+    Before a plain explode Spark looks for rows without words, which tokenizes every text twice.
+    """
+    return df.select(*(keys or []), F.explode_outer(words).alias("word")).where(F.col("word").isNotNull())
+
+
 def word_counts(df: DataFrame, words: str = "filtered_words", keys: list[str] | None = None) -> DataFrame:
     """Occurrences of each token (the empty token included), optionally per ``keys``."""
     keys = keys or []
-    exploded = df.select(*keys, F.explode(words).alias("word"))
+    exploded = exploded_words(df, words, keys)
     return exploded.groupBy(*keys, "word").agg(F.count(F.lit(1)).alias("count"))
 
 
@@ -171,9 +179,11 @@ def word_pair_scores(df: DataFrame, words: str = "filtered_words") -> DataFrame:
     difference in standard deviations. Empty tokens are no words. Pairs are counted before
     they are joined with the totals of their words, so frequent words move once for each pair.
     """
-    kept = df.select(F.array_remove(words, "").alias("w")).where(F.size("w") > 1)
-    pairs = F.arrays_zip(F.slice("w", 1, F.size("w") - 1).alias("first_word"), F.slice("w", 2, F.size("w") - 1).alias("second_word"))
-    counts = kept.select(F.inline(pairs)).toDF("first_word", "second_word").groupBy("first_word", "second_word").agg(F.count(F.lit(1)).alias("pair_count"))
+    kept = df.select(F.array_remove(words, "").alias("w"))
+    size = F.greatest(F.size("w") - 1, F.lit(0))
+    pairs = F.arrays_zip(F.slice("w", 1, size).alias("first_word"), F.slice("w", 2, size).alias("second_word"))
+    found = kept.select(F.inline_outer(pairs)).toDF("first_word", "second_word").where(F.col("first_word").isNotNull())  # see exploded_words
+    counts = found.groupBy("first_word", "second_word").agg(F.count(F.lit(1)).alias("pair_count"))
     first = counts.groupBy("first_word").agg(F.sum("pair_count").alias("as_first"))
     second = counts.groupBy("second_word").agg(F.sum("pair_count").alias("as_second"))
     total = counts.agg(F.sum("pair_count")).scalar()

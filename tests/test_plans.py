@@ -103,3 +103,9 @@ def test_profile_counts_nulls_without_texts(spark, tables, scratch):
 def test_description_edits_shuffle_no_texts(spark, tables):
     text = plan(description_edits(read_snapshots(spark, tables)))
     assert "description" not in text[: text.index("Exchange hashpartitioning")]
+
+
+def test_word_pairs_clean_each_text_once(spark, tables):
+    text = plan(words.word_pair_scores(spark, tables).select("first_word", "pair_count"))
+    assert "regexp_replace" in text
+    assert not [line for line in text.splitlines() if "Filter" in line and "regexp_replace" in line]
