@@ -1,8 +1,9 @@
 """Alerts for posts whose comments surge, while snapshots of the archive stream in.
 
-Snapshots may come in any order, so a post's observations stay in the state, 20 bytes each. More
+Snapshots may come in any order, so a post's observations stay in the state, without texts. More
 of them can only move a post's first surge forward in time or raise it. So an alert is revised by a
-later one with an earlier surge or a greater rise, and repeated rows change nothing.
+later one with an earlier surge or a greater rise, and repeated rows change nothing. Spark keeps the
+observations itself; Python only sees posts whose comments differ by enough for a surge.
 """
 
 from __future__ import annotations
@@ -11,17 +12,19 @@ import os
 from collections import deque
 from collections.abc import Iterator
 
-import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from feedlens.functions.columns import comment_count, created_at
 from feedlens.sinks import is_folder, write_batch_once
 from feedlens.streaming.jobs import StreamJob, _trigger
 
 _SURGE = "post_id string, snapshot_id bigint, account_id bigint, surge_at bigint, comment_count int, rise bigint"
+_SURGE_TYPES = {
+    "post_id": pa.string(), "snapshot_id": pa.int64(), "account_id": pa.int64(),
+    "surge_at": pa.int64(), "comment_count": pa.int32(), "rise": pa.int64(),
+}
 
 
 def first_surge(observations: list[tuple[int, int, int, int]], least: int, within: int) -> tuple | None:
@@ -51,30 +54,32 @@ def start_comment_surges(
     snapshots: DataFrame, folder: str, checkpoint: str, least: int = 100, within_seconds: int = 86_400, available_now: bool = True
 ) -> StreamJob:
     """Write an alert to ``folder/batch=<id>`` whenever a post's first surge is found or revised."""
-    seen = snapshots.select(
-        "post_id", "snapshot_id", "account_id", F.unix_micros("fetched_at").alias("at"), comment_count("comments").alias("n"),
-        F.coalesce(F.unix_micros(created_at("created_time")), F.lit(-(1 << 62))).alias("created"),
-    )
-
-    def alert(key: tuple[str], batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        known = set(zip(*map(tuple, state.get))) if state.exists else set()
-        before = first_surge(known, least, within_seconds * 1_000_000)
-        for batch in batches:
-            columns = [batch[c].to_numpy().tolist() for c in ("at", "snapshot_id", "n", "account_id")]
-            known |= set(zip(*columns)) | {(at, -1, 0, 0) for at in batch["created"].unique().tolist() if at > -(1 << 62)}
-        state.update(tuple(map(list, zip(*known))))
-        surge = first_surge(known, least, within_seconds * 1_000_000)
-        if surge and surge != before:
-            at, snapshot, comments, account, rise = surge
-            yield pd.DataFrame([(key[0], snapshot, account, at, comments, rise)], columns=[f.split()[0] for f in _SURGE.split(", ")]).astype({"comment_count": np.int32})
+    within = within_seconds * 1_000_000
+    seen = F.struct(F.unix_micros("fetched_at").alias("at"), "snapshot_id", comment_count("comments").alias("n"), "account_id")
+    created = F.unix_micros(created_at("created_time"))
+    made = F.when(created.isNotNull(), F.struct(created.alias("at"), F.lit(-1).cast("bigint").alias("snapshot_id"), F.lit(0).alias("n"), F.lit(0).cast("bigint").alias("account_id")))
+    observed = snapshots.groupBy("post_id").agg(F.collect_set(seen).alias("seen"), F.collect_set(made).alias("made"))
 
-    kept = "at array<bigint>, snapshot_id array<bigint>, n array<bigint>, account_id array<bigint>"
-    alerts = seen.groupBy("post_id").applyInPandasWithState(alert, _SURGE, kept, "update", GroupStateTimeout.NoTimeout)
+    def surges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for post, *columns in zip(*(batch.column(c).to_pylist() for c in ("post_id", "at", "snapshot_id", "n", "account_id"))):
+                if surge := first_surge(list(zip(*columns)), least, within):
+                    at, snapshot, comments, account, rise = surge
+                    found.append((post, snapshot, account, at, comments, rise))
+            columns = zip(*found) if found else [[]] * len(_SURGE_TYPES)
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, _SURGE_TYPES.values())], list(_SURGE_TYPES))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch_once(batch, os.path.join(folder, f"batch={batch_id:012d}"))
-
-    writer = alerts.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
+        all_seen = batch.select("post_id", F.concat("seen", "made").alias("o"))
+        # Without such a difference a post has no surge, and most posts have none.
+        rose = all_seen.where(F.array_max("o.n").cast("bigint") - F.array_min("o.n") >= least)
+        found = rose.select("post_id", "o.at", "o.snapshot_id", "o.n", "o.account_id").mapInArrow(surges, _SURGE)
+        if is_folder(batch.sparkSession, folder):
+            found = found.subtract(batch.sparkSession.read.schema(_SURGE).parquet(folder).select(*_SURGE_TYPES))
+        write_batch_once(found, os.path.join(folder, f"batch={batch_id:012d}"))
+
+    writer = observed.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
     return StreamJob(_trigger(writer, available_now).start(), folder)
 
 

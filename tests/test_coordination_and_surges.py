@@ -11,6 +11,8 @@ import pytest
 from feedlens.operators.coordination import connected_groups
 from feedlens.plans import coordination, streams, topics
 from feedlens.sources.tables import SNAPSHOT_SCHEMA
+from feedlens.streaming.sources import table_stream
+from feedlens.streaming.surges import start_comment_surges
 
 START = datetime(2024, 3, 1, tzinfo=timezone.utc)
 
@@ -93,6 +95,13 @@ def test_surges_equal_brute_force_whatever_the_order(spark, scratch, busy_posts)
     assert surges() == expected and len(os.listdir(os.path.join(scratch, "out", "alerts"))) == batches
 
 
+def test_surges_keep_their_state_without_python(spark, scratch, busy_posts):
+    archive(spark, scratch, busy_posts)
+    job = start_comment_surges(table_stream(spark, scratch, "post_snapshots"), os.path.join(scratch, "alerts"), os.path.join(scratch, "checkpoint"))
+    job.query.awaitTermination()
+    assert [o["operatorName"] for o in job.query.lastProgress["stateOperators"]] == ["stateStoreSave"]
+
+
 def test_topics_are_stable_and_tell_subjects_apart(spark):
     rng = np.random.default_rng(5)
     rows = [(f"p{i}", sorted(set((i % 3 * 20 + rng.integers(0, 20, 9)).tolist()))) for i in range(600)]
