@@ -10,6 +10,7 @@ import pytest
 
 from feedlens.operators.coordination import connected_groups
 from feedlens.plans import coordination, streams, topics
+from feedlens.session import checkpoint_dir
 from feedlens.sources.tables import SNAPSHOT_SCHEMA
 from feedlens.streaming.sources import table_stream
 from feedlens.streaming.surges import start_comment_surges
@@ -102,6 +103,14 @@ def test_surges_keep_their_state_without_python(spark, scratch, busy_posts):
     assert [o["operatorName"] for o in job.query.lastProgress["stateOperators"]] == ["stateStoreSave"]
 
 
+def test_learning_topics_writes_no_posts(spark):
+    table = spark.createDataFrame([(f"p{i}", [i % 7, 7 + i % 2], [1, 2]) for i in range(50)], "post_id string, terms array<int>, times array<int>")
+    folder = checkpoint_dir(spark).removeprefix("file:")
+    before = set(os.listdir(folder)) if os.path.isdir(folder) else set()
+    assert topics.learn_topics(table, 3, 9).count() == 50
+    assert not os.path.isdir(folder) or set(os.listdir(folder)) == before
+
+
 def test_topics_are_stable_and_tell_subjects_apart(spark):
     rng = np.random.default_rng(5)
     rows = [(f"p{i}", sorted(set((i % 3 * 20 + rng.integers(0, 20, 9)).tolist()))) for i in range(600)]
