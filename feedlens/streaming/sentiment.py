@@ -28,6 +28,9 @@ _SEEN = "fetched_at bigint, response_id string, position int"
 #: What is counted for it. Dates travel as text, since pandas has no null date in a column of dates.
 _COUNTED = "account_id bigint, date string, sentiment string"
 _CHANGES = f"{_COUNTED}, posts bigint"
+#: Posts share their state with others of the same hash, as a call of Python costs more than a post.
+#: A stream's checkpoint depends on this number.
+_GROUPS = 20_000
 _COLUMNS = [field.split()[0] for field in f"{_SEEN}, {_COUNTED}".split(", ")]
 
 
@@ -52,27 +55,30 @@ def start_scoring(responses: DataFrame, model: SentimentModel, folder: str, avai
     return StreamJob(_trigger(writer, available_now).start(), os.path.join(folder, "scored"))
 
 
-def _changes(key: tuple[str], batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """A post's changes to the counts: what it counted for before is taken back."""
-    before = tuple(state.get) if state.exists else None
-    rows = (row for batch in batches for row in batch[_COLUMNS].itertuples(index=False, name=None))
-    latest = tuple(None if pd.isna(v) else v for v in max(rows, key=lambda row: row[:3]))
-    if before is not None and before[:3] >= latest[:3]:
-        return
-    state.update(latest)
-    changes = [(*latest[3:], 1)]
-    if before is not None:
-        changes.append((*before[3:], -1))
-    yield pd.DataFrame(changes, columns=["account_id", "date", "sentiment", "posts"]).astype({"account_id": "Int64"})
+def _changes(key: tuple[int], batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """The changes that a group of posts makes to the counts: what a post counted for before is taken back."""
+    known = dict(zip(state.get[0], zip(*state.get[1:]))) if state.exists else {}
+    before = {}
+    for batch in batches:
+        columns = [batch[c].astype(object).where(batch[c].notna(), None).tolist() for c in ["post_id", *_COLUMNS]]
+        for post, *values in zip(*columns):
+            old = known.get(post)
+            if old is None or old[:3] < tuple(values[:3]):
+                before.setdefault(post, old)
+                known[post] = tuple(values)
+    if before:
+        state.update((list(known), *map(list, zip(*known.values()))))
+        changes = [(*known[post][3:], 1) for post in before] + [(*old[3:], -1) for old in before.values() if old]
+        yield pd.DataFrame(changes, columns=["account_id", "date", "sentiment", "posts"]).astype({"account_id": "Int64"})
 
 
 def start_page_counts(spark: SparkSession, folder: str, available_now: bool = True) -> StreamJob:
     """Turn the posts scored in ``folder`` into changes of the daily counts, in ``folder/changes``."""
     schema = f"post_id string, {_SEEN}, {_COUNTED}"
     scored = spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(os.path.join(folder, "scored"))
-    changes = scored.groupBy("post_id").applyInPandasWithState(
-        _changes, _CHANGES, f"{_SEEN}, {_COUNTED}", "update", GroupStateTimeout.NoTimeout
-    )
+    kept = ", ".join(f"{name} array<{kind}>" for name, kind in (field.split() for field in schema.split(", ")))
+    grouped = scored.withColumn("group", F.pmod(F.xxhash64("post_id"), F.lit(_GROUPS))).groupBy("group")
+    changes = grouped.applyInPandasWithState(_changes, _CHANGES, kept, "update", GroupStateTimeout.NoTimeout)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         added = batch.groupBy("account_id", "date", "sentiment").agg(F.sum("posts").alias("posts")).where("posts != 0")

@@ -99,3 +99,13 @@ def test_posts_as_of_a_day(spark):
     assert sorted((r.valid_from.day, r.valid_to and r.valid_to.day, r.message) for r in states.collect()) == [(1, 3, "x"), (3, 4, None), (4, None, "x")]
     assert [r.message for r in posts_as_of(states, datetime(2024, 1, 3, 12)).collect()] == [None]
     assert posts_as_of(states, date(2023, 12, 31)).count() == 0
+
+
+def test_posts_share_the_state_of_page_sentiment(spark, scratch, monkeypatch):
+    monkeypatch.setattr(sentiment, "_GROUPS", 10)
+    columns = ["concat('p', id) AS post_id", "id AS fetched_at", "'r' AS response_id", "0 AS position", "id % 2 AS account_id", "'2024-01-05' AS date", "'neutral' AS sentiment"]
+    spark.range(500).selectExpr(*columns).write.parquet(os.path.join(scratch, "scored", "batch=0"))
+    job = sentiment.start_page_counts(spark, scratch)
+    job.query.awaitTermination()
+    assert job.query.lastProgress["stateOperators"][0]["numRowsTotal"] == 10
+    assert sorted((r.account_id, r.posts, r.neutral) for r in sentiment.read_page_sentiment(spark, scratch).collect()) == [(0, 250, 250), (1, 250, 250)]
