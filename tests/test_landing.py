@@ -79,6 +79,17 @@ def test_files_are_taken_in_once(spark, scratch):
     assert [(r.file, r.position, r.reason) for r in spark.read.parquet(os.path.join(out, "invalid_posts")).collect()] == [("1.json", 2, "missing_id")]
 
 
+def test_many_files_are_looked_up_in_few_tasks(spark, scratch, monkeypatch):
+    landing, runs = os.path.join(scratch, "landing"), []
+    for i in range(150):
+        land(landing, f"{i}.json", page(post(f"p{i}")), "2024-01-05")
+    monkeypatch.setattr(streams, "_run", lambda job: (runs.append(str(job.query.runId)), run(job)))
+    assert streams.refresh_posts_from_files(spark, landing, os.path.join(scratch, "out")).count() == 150
+    tracker = spark.sparkContext.statusTracker()
+    stages = [s for job in tracker.getJobIdsForGroup(runs[0]) for s in tracker.getJobInfo(job).stageIds]
+    assert 0 < max(tracker.getStageInfo(s).numTasks for s in stages if tracker.getStageInfo(s)) <= 100
+
+
 def test_repeated_names_count_by_their_last_value(spark, scratch):
     body = '{"posts": 1, "posts": {"data": [{"id": "x", "id": "a", "created_time": "2024-01-05", "message": "one", "message": "two words", "description": "first", "description": "last"}]}}'
     spark.createDataFrame([response("r1", body)], RESPONSE_SCHEMA).write.parquet(os.path.join(scratch, "feed_responses.parquet"))
