@@ -99,8 +99,12 @@ def vector_cells(df: DataFrame, column: str = "bag_of_words", key: str = "post_i
 
     With ``keep_zeros=True`` every cell is emitted (rows x vector size); with False only
     the stored non-zero cells, which is the form to use at scale.
+
+    The vectors are dealt evenly over a few tasks per core first. They are small, but each becomes
+    very many rows, so tasks sized by their input would leave cores idle at the end.
     """
-    cells = df.select(key, F.posexplode(as_array(column)).alias("term_index", "value"))
+    dealt = df.select(key, column).repartition(8 * df.sparkSession.sparkContext.defaultParallelism)
+    cells = dealt.select(key, F.posexplode(as_array(column)).alias("term_index", "value"))
     if not keep_zeros:
         cells = cells.filter(F.col("value") != 0.0)
     return cells.select(key, F.col("term_index").cast("int"), "value")

@@ -3,8 +3,10 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from feedlens.operators import profile as P
+from feedlens.operators.features import bag_of_words, vector_cells
 from feedlens.plans import common, dates, engagement, ingest, profile, words
 from feedlens.sources.snapshots import current_posts, description_edits, post_table
 from feedlens.sources.tables import read_snapshots
@@ -109,3 +111,11 @@ def test_word_pairs_clean_each_text_once(spark, tables):
     text = plan(words.word_pair_scores(spark, tables).select("first_word", "pair_count"))
     assert "regexp_replace" in text
     assert not [line for line in text.splitlines() if "Filter" in line and "regexp_replace" in line]
+
+
+def test_vector_cells_use_all_cores(spark):
+    """Few vectors make many cells, so one task of vectors is dealt over all cores."""
+    words = spark.range(1000).coalesce(1).selectExpr("cast(id as string) AS post_id", "array('a', 'b') AS filtered_words")
+    cells = vector_cells(bag_of_words(words, ["a", "b", "c"]))
+    tasks = cells.groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) >= spark.sparkContext.defaultParallelism and sum(t["count"] for t in tasks) == 3000
