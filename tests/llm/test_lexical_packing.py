@@ -6,7 +6,14 @@ from zlib import crc32
 import numpy as np
 from tokenizers import Tokenizer
 
-from feedlens.llm.lexical_packing import Distinct, LexicalIndex, pack_similar_documents, powers_of_two
+from feedlens.llm.lexical_packing import (
+    Distinct,
+    LexicalIndex,
+    _document_frequencies,
+    _encoded,
+    pack_similar_documents,
+    powers_of_two,
+)
 from feedlens.llm.token_ids import read_vocabulary
 
 
@@ -69,6 +76,25 @@ def test_bm25_scores():
     np.testing.assert_allclose(LexicalIndex(documents, idf, mean).scores(np.array(query)), expected)
 
 
+def test_bm25_scores_of_rare_and_common_terms():
+    rng = np.random.default_rng(4)
+    documents = [np.concatenate([rng.integers(0, 9, 20), rng.integers(9, 900, 5)]).astype(np.uint32) for _ in range(60)]
+    index = LexicalIndex(documents, np.ones(900), 25)
+    assert 0 < len(index.rows) < 20
+    query = np.unique(documents[7])
+    expected = [sum(c[t] * 2.2 / (c[t] + 1.2) for t in query.tolist()) for c in (Counter(d.tolist()) for d in documents)]
+    np.testing.assert_allclose(index.scores(query), expected)
+
+
+def test_document_frequencies(documents_of, spark, scratch):
+    texts = ["some words", 'some " quotes', None, "words words"]
+    _encoded(documents_of(enumerate(texts), 3), 1, read_vocabulary()).write.parquet(f"{scratch}/encoded")
+    tokenizer = Tokenizer.from_str(read_vocabulary())
+    expected = Counter(t for text in texts for t in {1, *tokenizer.encode(text or "", add_special_tokens=False).ids})
+    found = _document_frequencies(spark.read.parquet(f"{scratch}/encoded"))
+    assert {int(t): int(found[t]) for t in np.flatnonzero(found)} == expected
+
+
 def test_small_parts():
     assert powers_of_two(2047) == [1 << b for b in range(10, -1, -1)] and powers_of_two(0) == []
     assert sorted(Distinct()(np.array([5, 70_000, 5, 1, 70_000], np.uint32)).tolist()) == [1, 5, 70_000]

@@ -4,6 +4,7 @@ from functools import cache
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -11,7 +12,7 @@ from tokenizers import Tokenizer
 
 from feedlens.llm.packing import fullest_combination, pack_documents, plan_sequences
 from feedlens.llm.token_files import EliasFano, read_token_files, write_token_files
-from feedlens.llm.token_ids import TextEncoder, read_vocabulary
+from feedlens.llm.token_ids import TextEncoder, encoded_blocks, read_vocabulary
 
 
 @pytest.fixture(scope="module")
@@ -37,6 +38,20 @@ def test_words_encode_as_in_whole_texts(text):
     assert encode([text.encode(), None]) == [packed(whole), b""]
 
 
+def test_words_stay_right_when_others_are_forgotten(tokenizer):
+    encode = TextEncoder(read_vocabulary(), limit=3)
+    for text in ("one two, two", "two three four É", "one İ two five", "", "Kelvin K two ᄀ\u1161"):
+        assert encode([text.encode()]) == [packed(tokenizer.encode(text, add_special_tokens=False).ids)]
+
+
+def test_later_tasks_know_the_words_of_earlier_ones(monkeypatch):
+    batch, vocabulary = pa.RecordBatch.from_pydict({"text": ["some words, and more words"]}), read_vocabulary()
+    (first,) = [ids for _, ids in encoded_blocks([batch], vocabulary)]
+    monkeypatch.setattr(TextEncoder, "_encode", None)
+    monkeypatch.setattr(TextEncoder, "_encode_letters", None)
+    assert [ids for _, ids in encoded_blocks([batch], vocabulary)] == [first]
+
+
 def test_vocabularies_with_spaces_encode_whole_texts():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
         encode = TextEncoder(file.read())
