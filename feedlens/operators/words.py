word_pair_scores: count pairs once for all totals

Symptom: word_pair_scores shuffled about 15 times its input: 481 MB written and 805 MB read for 87 MB of snapshots.
Fix: Every use of the counts now has the same filter, so they share one shuffle of the pairs, and the grand total is the sum of the totals by first word. Joins stay as they were, so nothing more is broadcast.
Effect: at 1 GB of input CPU 788 -> 541 s, shuffle 3.56 -> 2.62 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.65 GB, longest task 21 -> 19 s, peak JVM execution memory of a task 445 -> 445 MB; at 6 GB of input CPU 3214 -> 2079 s, shuffle 20.14 -> 14.16 GB, spill 0.00 -> 0.00 GB, read 3.98 -> 3.98 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 437 -> 437 MB; with hot keys, at 1 GB of input CPU 759 -> 602 s, shuffle 3.56 -> 2.62 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.65 GB, longest task 24 -> 20 s, peak JVM execution memory of a task 478 -> 478 MB.

@@ -183,10 +183,13 @@ def word_pair_scores(df: DataFrame, words: str = "filtered_words") -> DataFrame:
     size = F.greatest(F.size("w") - 1, F.lit(0))
     pairs = F.arrays_zip(F.slice("w", 1, size).alias("first_word"), F.slice("w", 2, size).alias("second_word"))
     found = kept.select(F.inline_outer(pairs)).toDF("first_word", "second_word").where(F.col("first_word").isNotNull())  # see exploded_words
-    counts = found.groupBy("first_word", "second_word").agg(F.count(F.lit(1)).alias("pair_count"))
+    # A null after a word makes a pair that only the totals count. It is kept as '' because the joins
+    # would filter nulls out of some uses of the counts, and Spark only shares a shuffle between equal ones.
+    counts = found.fillna("", "second_word").groupBy("first_word", "second_word").agg(F.count(F.lit(1)).alias("pair_count"))
     first = counts.groupBy("first_word").agg(F.sum("pair_count").alias("as_first"))
-    second = counts.groupBy("second_word").agg(F.sum("pair_count").alias("as_second"))
-    total = counts.agg(F.sum("pair_count")).scalar()
+    of_words = F.when(F.col("second_word") != "", F.col("pair_count"))
+    second = counts.groupBy("second_word").agg(F.sum(of_words).alias("as_second")).where(F.col("as_second").isNotNull())
+    total = first.agg(F.sum("as_first")).scalar()
     expected = F.col("as_first").cast("double") * F.col("as_second") / total
     return counts.join(first, "first_word").join(second, "second_word").select(
         "first_word", "second_word", "pair_count", expected.alias("expected"), ((F.col("pair_count") - expected) / F.sqrt("pair_count")).alias("score")

@@ -193,3 +193,10 @@ def test_feature_queries_without_descriptions(spark, scratch):
     assert sorted(tuple(r) for r in features.split_max_feature(spark, scratch).collect()) == [("test", None), ("train", None)]
     with pytest.raises(ValueError):
         features.bag_of_words_feature_job(spark, scratch)
+
+
+def test_pairs_with_null_and_empty_words(spark):
+    """A null word ends no pair that is returned, but its predecessor was followed by something."""
+    rows = [["a", "", "b", "a"], ["a", None, "b"], ["a", "b"], ["a"], [None], [], None]
+    found = W.word_pair_scores(spark.createDataFrame([(r,) for r in rows], "filtered_words array<string>")).collect()
+    assert sorted(tuple(r)[:4] for r in found) == [("a", "b", 2, 1.5), ("b", "a", 1, 0.25)]

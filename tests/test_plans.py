@@ -1,6 +1,7 @@
 """Physical plans: pruned scans, no Python evaluation, top-k without a full sort, skew-safe top-1."""
 
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -113,6 +114,13 @@ def test_word_pairs_clean_each_text_once(spark, tables):
     assert not [line for line in text.splitlines() if "Filter" in line and "regexp_replace" in line]
 
 
+def test_word_pairs_are_shuffled_for_counting_once(spark, tables):
+    """Spark shares the shuffle of the pairs between the uses of their counts only if all filter the pairs alike."""
+    lines = [re.sub(r"#\d+", "", line).lstrip(" :+-") for line in plan(words.word_pair_scores(spark, tables)).splitlines()]
+    above = [line for line, below in zip(lines, lines[1:]) if below.startswith("Generate inline")]
+    assert len(above) > 1 and len(set(above)) == 1
+
+
 def test_vector_cells_use_all_cores(spark):
     """Few vectors make many cells, so one task of vectors is dealt over all cores."""
     words = spark.range(1000).coalesce(1).selectExpr("cast(id as string) AS post_id", "array('a', 'b') AS filtered_words")
