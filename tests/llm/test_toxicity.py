@@ -1,8 +1,11 @@
 import random
 
+import numpy as np
 import pytest
 
-from feedlens.llm.toxicity import Vocabulary, score_toxicity, train_toxicity_classifier, words_of
+from feedlens.llm import toxicity
+from feedlens.llm.texts import word_hashes
+from feedlens.llm.toxicity import BUCKETS, ConvolutionalClassifier, Scorer, Vocabulary, rows_of, score_toxicity, train_toxicity_classifier, words_of
 
 
 @pytest.fixture(scope="module")
@@ -41,6 +44,28 @@ def test_short_texts_are_padded():
     assert len(Vocabulary().numbers(words_of(b""))) == 3 and len(Vocabulary().numbers(words_of(b"one two"))) == 4
 
 
+def test_table_rows_of_words_and_their_beginnings():
+    """The last word is no valid UTF-8; it is made up for the test."""
+    parts = [["a>"], ["ab>"], ["abc>", "abc"], ["longest>", "lon", "long", "longe", "longes", "longest"], ["été>", "été"], ["\ufffdbc>", "\ufffdbc"]]
+    found = rows_of([b"a", b"ab", b"abc", b"longest", "été".encode(), b"\xffbc"]).to_pylist()
+    assert found == [(word_hashes(p) % np.uint64(BUCKETS)).tolist() for p in parts]
+    assert rows_of([]).to_pylist() == []
+
+
+def test_new_words_of_many_texts_are_hashed_together(monkeypatch):
+    """Made-up texts, null and empty ones among them, score the same alone, together and after words were forgotten."""
+    model = ConvolutionalClassifier()
+    model.embeddings[:] = np.random.default_rng(3).normal(size=model.embeddings.shape)
+    texts = [None, b"", b"!", *(b"the w%d of x%d" % (i, i % 7) for i in range(200))]
+    alone = [Scorer(model).scores([t])[0] for t in texts]
+    forgetful = Scorer(model, most_words=30)
+    np.testing.assert_allclose([forgetful.scores([t])[0] for t in texts], alone, rtol=1e-6)
+    calls = []
+    monkeypatch.setattr(toxicity, "word_hashes", lambda words: calls.append(len(words)) or word_hashes(words))
+    np.testing.assert_allclose(Scorer(model).scores(texts), alone, rtol=1e-6)
+    assert len(calls) < 10 and len(Scorer(model).scores([])) == 0
+
+
 def judged(spark, marks, count, texts):
     """Which ``texts`` are toxic to a classifier trained on made-up documents; each holds one of its label's ``marks``."""
     rng = random.Random(4)
