Embedding neighbours query: rank only entries that can be among the best

Symptom: op5_embedding_neighbours used 1,636 CPU seconds a GB over 0.02 GB, 1,291 of 1,799 task seconds a GB in Python.
Evidence: The tasks that rank entries took 24 s of task time. For every query they copied half of a block's vectors to add up exact scores, though only 21 entries are kept.
Fix: Matrix products of 32 queries at a time give rough scores. Entries that rounding could put among the best are then scored exactly as before, so ids, ranks and scores stay the same. The index and its heap are unchanged.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 256 -> 161 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 19 -> 5 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 5674 -> 1067 s, shuffle 1.48 -> 1.48 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.77 GB, longest task 366 -> 43 s, peak JVM execution memory of a task 310 -> 310 MB; with hot keys, at 0.6 GB of input CPU 213 -> 151 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 14 -> 4 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -92,6 +92,13 @@ def best_entries(query: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int
     return ids[order], scores[order]
 
 
+def likely_entries(rough: np.ndarray, k: int, error: float) -> np.ndarray:
+    """Places of all scores that can be among the ``k`` best if each is off by at most ``error``."""
+    if len(rough) <= k:
+        return np.arange(len(rough))
+    return np.flatnonzero(~(rough < np.partition(rough, -k)[-k] - 2 * error))
+
+
 def nearest_neighbours(
     embeddings: DataFrame,
     every: int = 20,
@@ -147,8 +154,15 @@ def nearest_neighbours(
         rows, best, scores = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0)]
         if len(queries) and found.num_rows:
             vectors, ids, cells = _matrix(found.column("embedding").combine_chunks()), found.column("vec_id").to_numpy(), found.column("cell").to_numpy()
-            for row, (query, radius) in enumerate(zip(_matrix(queries), probes.column("radius").to_pylist())):
-                near = index.within(query, radius, cells)
+            asked, radii = _matrix(queries), probes.column("radius").to_numpy()
+            # Matrix products are quick but round otherwise than a sum, so the likely entries are scored again.
+            longest = np.sqrt(np.einsum("ij,ij->i", vectors, vectors).max())
+            errors = 4 * vectors.shape[1] * np.finfo(float).eps * longest * np.linalg.norm(asked, axis=1)
+            for row, query in enumerate(asked):
+                if row % 32 == 0:
+                    products = asked[row : row + 32] @ vectors.T
+                near = index.within(query, radii[row], cells)
+                near = near[likely_entries(products[row % 32][near], k + 1, errors[row])]
                 own = best_entries(query, vectors[near], ids[near], k + 1)
                 rows.append(np.full(len(own[0]), row))
                 best.append(own[0])

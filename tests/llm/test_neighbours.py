@@ -1,6 +1,6 @@
 import numpy as np
 
-from feedlens.llm.neighbours import MultiIndex, nearest_neighbours
+from feedlens.llm.neighbours import MultiIndex, best_entries, likely_entries, nearest_neighbours
 
 SCHEMA = "vec_id bigint, embedding array<float>, label int"
 
@@ -59,3 +59,17 @@ def test_recall_with_default_settings(spark):
         found = {(r.query_id, r.vec_id) for r in nearest_neighbours(table).collect()}
         exact = {(q, i) for q, _, i, _ in brute_force(rows, 20, 20)}
         assert 0.9 * len(exact) <= len(found & exact)
+
+
+def test_rough_scores_leave_few_entries_and_all_of_the_best():
+    rng = np.random.default_rng(2)
+    vectors = rng.normal(size=(4000, 16))
+    vectors[100:140] = vectors[99]  # ties at the edge of the best
+    query, ids = vectors[99], np.arange(4000)
+    exact = (vectors * query).sum(axis=1)
+    k = int((exact > exact[99]).sum()) + 5
+    likely = likely_entries(exact + rng.uniform(-1e-9, 1e-9, 4000), k, 1e-9)
+    assert k <= len(likely) < k + 50
+    for found, expected in zip(best_entries(query, vectors[likely], ids[likely], k), best_entries(query, vectors, ids, k)):
+        assert found.tolist() == expected.tolist()
+    assert likely_entries(exact[:3], 5, 0.0).tolist() == [0, 1, 2]
